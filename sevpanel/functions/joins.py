@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` has at most ``max_rows``.
+
+    Used for dimension-like sides whose size is bounded by the calendar or by
+    a fixed list rather than by the panel's size. Counting such a side is a
+    cheap job; above the limit Spark is left to plan a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

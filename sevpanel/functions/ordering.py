@@ -65,3 +65,57 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "position"
     """
     best = df.orderBy(*order).limit(n)
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def with_running_total(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: str,
+    before: str = "cum_before",
+    through: str = "cum_through",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add running totals of ``weight`` over a total order, computed in parallel.
+
+    ``before`` is the total of all earlier rows and ``through`` includes the
+    row itself. As in :func:`with_position`, rows are range-partitioned and
+    sorted; each task then adds up its own partition with pandas, and the
+    totals of earlier partitions (one number per partition, collected) are
+    added afterwards.
+    """
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    spark = df.sparkSession
+    if num_partitions is None:
+        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
+              .withColumn(_PID, F.spark_partition_id()))
+    ranged = materialize(ranged)
+    sums = {row[_PID]: row["s"] or 0 for row in
+            ranged.groupBy(_PID).agg(F.sum(weight).cast("long").alias("s")).collect()}
+    parts = max(sums, default=-1) + 1
+    offsets, total = [], 0
+    for pid in range(parts):
+        offsets.append(total)
+        total += sums.get(pid, 0)
+
+    schema = StructType(ranged.schema.fields + [
+        StructField(before, LongType(), False), StructField(through, LongType(), False)])
+
+    def cumulate(batches):
+        carry = 0
+        for pdf in batches:
+            run = pdf[weight].astype("int64").cumsum() + carry
+            pdf[through] = run
+            pdf[before] = run - pdf[weight].astype("int64")
+            if len(run):
+                carry = int(run.iloc[-1])
+            yield pdf
+
+    local = ranged.mapInPandas(cumulate, schema)
+    if offsets:
+        start = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
+    else:
+        start = F.lit(0).cast("long")
+    return (local.withColumn(before, F.col(before) + start)
+            .withColumn(through, F.col(through) + start).drop(_PID))

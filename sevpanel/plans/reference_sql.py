@@ -34,3 +34,427 @@ SELECT area_id, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT
   sum(area_pct * {WEIGHT}) / 100.0 AS severity_index
 FROM clean GROUP BY 1, 2, 3, 4
 """)
+
+# The raw columns with the week key read as a date, before cap and dedupe.
+PARSED = """
+SELECT area_id, state_abb,
+  CASE WHEN map_date BETWEEN 10000000 AND 99999999
+       THEN CAST(try_strptime(CAST(map_date AS VARCHAR), '%Y%m%d') AS DATE) END AS obs_date,
+  drought_lvl, area_pct, area_total, pop_pct, pop_total
+FROM drought_long
+"""
+
+NON_BASELINE = "SELECT * FROM clean WHERE drought_lvl IS NOT NULL AND drought_lvl <> 'None'"
+DROUGHT_ROWS = "SELECT * FROM clean WHERE drought_lvl IN ('D0', 'D1', 'D2', 'D3', 'D4')"
+
+
+def _with_rows(body: str, rows: str = NON_BASELINE) -> str:
+    return _with_clean(f", rows AS ({rows})\n{body}")
+
+
+DROP_UNUSED_COLUMNS = """
+SELECT area_id, state_abb, map_date, drought_lvl, area_pct, area_total, pop_pct, pop_total
+FROM drought_long
+"""
+
+CAP_POP_PCT = """
+SELECT area_id, state_abb, map_date, drought_lvl, area_pct, area_total,
+  CASE WHEN pop_pct > 100 THEN 100.0 ELSE pop_pct END AS pop_pct,
+  pop_total, stat_fmt, valid_start, valid_end
+FROM drought_long
+"""
+
+DEDUPE_ROWS = "SELECT DISTINCT * FROM drought_long"
+
+PARSE_DATES_LENIENT = """
+SELECT area_id, state_abb,
+  CASE WHEN map_date BETWEEN 10000000 AND 99999999
+       THEN CAST(try_strptime(CAST(map_date AS VARCHAR), '%Y%m%d') AS DATE) END AS obs_date,
+  drought_lvl, area_pct, area_total, pop_pct, pop_total, stat_fmt, valid_start, valid_end
+FROM drought_long
+"""
+
+INGEST_CLEAN_PANEL = CLEAN_PANEL
+
+DROP_BASELINE = _with_clean(NON_BASELINE)
+
+FILTER_LEVELS = _with_clean(DROUGHT_ROWS)
+
+SPLIT_PERIODS = _with_rows("""
+SELECT *, CASE WHEN year(obs_date) <= 2011 THEN 'early'
+               WHEN year(obs_date) > 2011 THEN 'late' END AS period
+FROM rows
+""")
+
+LEVEL_WEIGHTS = _with_clean(f"SELECT *, CAST({WEIGHT} AS INT) AS weight FROM clean")
+
+CALENDAR_COLUMNS = _with_clean("""
+SELECT *, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+  CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month
+FROM clean
+""")
+
+MEAN_BY_DATE = _with_rows("SELECT obs_date, avg(area_pct) AS mean_area_pct FROM rows GROUP BY 1")
+
+MEAN_BY_DATE_LEVEL = _with_rows(
+    "SELECT obs_date, drought_lvl, avg(area_pct) AS mean_area_pct FROM rows GROUP BY 1, 2",
+    DROUGHT_ROWS)
+
+LEVEL_STACK = _with_rows("""
+, wide AS (
+  SELECT obs_date,
+    avg(CASE WHEN drought_lvl = 'D0' THEN area_pct END) AS d0,
+    avg(CASE WHEN drought_lvl = 'D1' THEN area_pct END) AS d1,
+    avg(CASE WHEN drought_lvl = 'D2' THEN area_pct END) AS d2,
+    avg(CASE WHEN drought_lvl = 'D3' THEN area_pct END) AS d3,
+    avg(CASE WHEN drought_lvl = 'D4' THEN area_pct END) AS d4
+  FROM rows GROUP BY 1)
+SELECT obs_date, d0, d1, d2, d3, d4,
+  coalesce(d0, 0) AS cum_d0,
+  coalesce(d0, 0) + coalesce(d1, 0) AS cum_d1,
+  coalesce(d0, 0) + coalesce(d1, 0) + coalesce(d2, 0) AS cum_d2,
+  coalesce(d0, 0) + coalesce(d1, 0) + coalesce(d2, 0) + coalesce(d3, 0) AS cum_d3,
+  coalesce(d0, 0) + coalesce(d1, 0) + coalesce(d2, 0) + coalesce(d3, 0) + coalesce(d4, 0) AS cum_d4
+FROM wide
+""", DROUGHT_ROWS)
+
+RANK_ENTITIES = _with_rows("""
+, m AS (SELECT area_id, avg(area_pct) AS mean_area_pct FROM rows GROUP BY 1)
+SELECT area_id, mean_area_pct,
+  CAST(row_number() OVER (ORDER BY mean_area_pct DESC NULLS LAST, area_id) AS INT) AS position
+FROM m
+""")
+
+TOP_FIVE_ENTITIES = _with_rows("""
+, m AS (SELECT area_id, avg(area_pct) AS mean_area_pct FROM rows GROUP BY 1),
+r AS (SELECT area_id, mean_area_pct,
+  CAST(row_number() OVER (ORDER BY mean_area_pct DESC NULLS LAST, area_id) AS INT) AS position FROM m)
+SELECT * FROM r WHERE position <= 5
+""")
+
+BOTTOM_FIVE_ENTITIES = _with_rows("""
+, m AS (SELECT area_id, avg(area_pct) AS mean_area_pct FROM rows GROUP BY 1),
+r AS (SELECT area_id, mean_area_pct,
+  CAST(row_number() OVER (ORDER BY mean_area_pct ASC NULLS LAST, area_id) AS INT) AS position FROM m)
+SELECT * FROM r WHERE position <= 5
+""")
+
+STATE_RANK = _with_rows("""
+, m AS (SELECT state_abb, avg(area_pct) AS mean_area_pct, count(DISTINCT area_id) AS n_areas
+        FROM rows GROUP BY 1)
+SELECT state_abb, mean_area_pct, n_areas,
+  CAST(row_number() OVER (ORDER BY mean_area_pct DESC NULLS LAST, state_abb) AS INT) AS position
+FROM m
+""")
+
+COMPARE_MEASURES = _with_rows("""
+SELECT drought_lvl, avg(area_pct) AS mean_area_pct, avg(pop_pct) AS mean_pop_pct FROM rows GROUP BY 1
+""")
+
+ENTITY_LEVEL_PROFILE = _with_rows("""
+SELECT area_id, drought_lvl, avg(area_pct) AS mean_area_pct FROM rows GROUP BY 1, 2
+""")
+
+PROFILE_MATRIX = _with_rows("""
+, w AS (
+  SELECT area_id,
+    avg(CASE WHEN drought_lvl = 'D0' THEN area_pct END) AS d0,
+    avg(CASE WHEN drought_lvl = 'D1' THEN area_pct END) AS d1,
+    avg(CASE WHEN drought_lvl = 'D2' THEN area_pct END) AS d2,
+    avg(CASE WHEN drought_lvl = 'D3' THEN area_pct END) AS d3,
+    avg(CASE WHEN drought_lvl = 'D4' THEN area_pct END) AS d4
+  FROM rows GROUP BY 1),
+t AS (SELECT *, CASE WHEN coalesce(d0, d1, d2, d3, d4) IS NOT NULL THEN
+  coalesce(d0, 0) + coalesce(d1, 0) + coalesce(d2, 0) + coalesce(d3, 0) + coalesce(d4, 0) END AS row_total
+  FROM w)
+SELECT *, CAST(row_number() OVER (ORDER BY row_total DESC NULLS LAST, area_id) AS INT) AS position FROM t
+""", DROUGHT_ROWS)
+
+PERIOD_CHANGE = _with_rows("""
+, s AS (
+  SELECT area_id,
+    count(*) FILTER (WHERE year(obs_date) <= 2011) AS n_early,
+    count(*) FILTER (WHERE year(obs_date) > 2011) AS n_late,
+    avg(area_pct) FILTER (WHERE year(obs_date) <= 2011) AS mean_early,
+    avg(area_pct) FILTER (WHERE year(obs_date) > 2011) AS mean_late
+  FROM rows GROUP BY 1),
+c AS (SELECT area_id, mean_early, mean_late, mean_late - mean_early AS change
+      FROM s WHERE n_early > 0 AND n_late > 0)
+SELECT area_id, mean_early, mean_late, change, change > 0 AS increased,
+  CAST(row_number() OVER (ORDER BY change DESC NULLS LAST, area_id) AS INT) AS position
+FROM c
+""")
+
+MONTHLY_SEVERITY_INDEX_NORMALIZED = _with_clean(f"""
+SELECT area_id, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+  CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month,
+  CASE WHEN count(DISTINCT obs_date) > 0
+       THEN sum(area_pct * {WEIGHT}) / 100.0 / count(DISTINCT obs_date) END AS severity_index,
+  count(DISTINCT obs_date) AS n_dates
+FROM clean GROUP BY 1, 2, 3, 4
+""")
+
+ANNUAL_SEVERITY_INDEX = _with_clean(f"""
+SELECT area_id, CAST(year(obs_date) AS INT) AS year, sum(area_pct * {WEIGHT}) / 100.0 AS severity_index
+FROM clean GROUP BY 1, 2
+""")
+
+_YEAR_COLUMNS = ",\n".join(
+    f"  max(CASE WHEN year = {y} THEN severity_index END) AS y{y}" for y in range(2001, 2022))
+
+ANNUAL_INDEX_MATRIX = _with_clean(f"""
+, annual AS (
+  SELECT area_id, CAST(year(obs_date) AS INT) AS year, sum(area_pct * {WEIGHT}) / 100.0 AS severity_index
+  FROM clean GROUP BY 1, 2),
+w AS (SELECT area_id,
+{_YEAR_COLUMNS},
+  avg(severity_index) AS mean_index
+  FROM annual WHERE year IS NOT NULL GROUP BY 1)
+SELECT *, CAST(row_number() OVER (ORDER BY mean_index DESC NULLS LAST, area_id) AS INT) AS position FROM w
+""")
+
+
+def _frames(index_sql: str) -> str:
+    return _with_clean(f"""
+, monthly AS ({index_sql}),
+m AS (SELECT * FROM monthly WHERE year IS NOT NULL),
+f AS (SELECT year, month, CAST(row_number() OVER (ORDER BY year, month) AS INT) AS frame
+      FROM (SELECT DISTINCT year, month FROM m)),
+c AS (SELECT m.area_id, a.state_abb, m.year, m.month, m.year_month, f.frame,
+        CASE WHEN severity_index < 0 THEN 0.0 WHEN severity_index > 5 THEN 5.0
+             ELSE severity_index END AS index_clamped
+      FROM m JOIN f USING (year, month) LEFT JOIN areas a ON a.area_id = m.area_id)
+SELECT *, CASE CAST(floor(index_clamped + 0.5) AS INT) WHEN 0 THEN 'None' WHEN 1 THEN 'D0'
+  WHEN 2 THEN 'D1' WHEN 3 THEN 'D2' WHEN 4 THEN 'D3' WHEN 5 THEN 'D4' END AS legend_level
+FROM c
+""")
+
+
+SEVERITY_FRAMES = _frames(f"""
+SELECT area_id, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+  CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month,
+  sum(area_pct * {WEIGHT}) / 100.0 AS severity_index
+FROM clean GROUP BY 1, 2, 3, 4""")
+
+SEVERITY_FRAMES_NORMALIZED = _frames(f"""
+SELECT area_id, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+  CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month,
+  sum(area_pct * {WEIGHT}) / 100.0 / count(DISTINCT obs_date) AS severity_index
+FROM clean GROUP BY 1, 2, 3, 4""")
+
+
+def _pearson(x: str, y: str, cond: str = "TRUE") -> str:
+    xs = f"CASE WHEN {cond} AND {x} IS NOT NULL AND {y} IS NOT NULL THEN {x} END"
+    ys = f"CASE WHEN {cond} AND {x} IS NOT NULL AND {y} IS NOT NULL THEN {y} END"
+    return (f"CASE WHEN count({xs}) >= 2 AND stddev_samp({xs}) > 0 AND stddev_samp({ys}) > 0 "
+            f"THEN covar_samp({xs}, {ys}) / (stddev_samp({xs}) * stddev_samp({ys})) END")
+
+
+CORRELATION_BY_LEVEL = _with_rows(f"""
+, lv(drought_lvl) AS (VALUES ('D0'), ('D1'), ('D2'), ('D3'), ('D4')),
+s AS (SELECT drought_lvl, count(*) FILTER (WHERE area_pct IS NOT NULL AND pop_pct IS NOT NULL) AS n_pairs,
+        {_pearson('area_pct', 'pop_pct')} AS r
+      FROM rows GROUP BY 1)
+SELECT lv.drought_lvl, coalesce(s.n_pairs, 0) AS n_pairs, s.r FROM lv LEFT JOIN s USING (drought_lvl)
+""", DROUGHT_ROWS)
+
+_MEASURES = ("area_pct", "area_total", "pop_pct", "pop_total")
+
+CORRELATION_MATRIX = _with_clean(" UNION ALL ".join(
+    f"""SELECT '{a}' AS x, '{b}' AS y,
+      count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n_pairs,
+      {("CASE WHEN count(" + a + ") >= 2 AND stddev_samp(" + a + ") > 0 THEN 1.0 END")
+       if a == b else _pearson(a, b)} AS r FROM clean"""
+    for a in _MEASURES for b in _MEASURES))
+
+_BOX = """
+, v AS (SELECT drought_lvl, area_pct AS x FROM rows WHERE area_pct IS NOT NULL),
+q AS (SELECT drought_lvl, count(*) AS n,
+        quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY 1),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.drought_lvl, f.n, f.q1, f.median, f.q3, f.iqr,
+  min(CASE WHEN v.x >= f.lo THEN v.x END) AS lower_whisker,
+  max(CASE WHEN v.x <= f.hi THEN v.x END) AS upper_whisker,
+  count(*) FILTER (WHERE v.x < f.lo OR v.x > f.hi) AS n_outliers
+FROM f JOIN v USING (drought_lvl)
+GROUP BY f.drought_lvl, f.n, f.q1, f.median, f.q3, f.iqr
+"""
+
+BOX_STATS = _with_rows(_BOX, DROUGHT_ROWS)
+
+COUNT_KEYS = """
+SELECT count(*) AS n_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT area_id, map_date FROM drought_long)) AS n_area_weeks,
+  (SELECT count(*) FROM (SELECT DISTINCT area_id FROM drought_long)) AS n_areas
+FROM drought_long
+"""
+
+RECONCILE_COMPANION_COUNTS = """
+WITH e AS (SELECT count(*) AS expected FROM (SELECT DISTINCT map_date, area_id FROM drought_long)),
+m(companion) AS (VALUES ('area_pct'), ('area_total'), ('pop_pct'), ('pop_total')),
+a AS (SELECT measure, count(*) AS actual FROM drought_wide GROUP BY 1)
+SELECT m.companion, e.expected, coalesce(a.actual, 0) AS actual, e.expected = coalesce(a.actual, 0) AS ok
+FROM m CROSS JOIN e LEFT JOIN a ON a.measure = m.companion
+"""
+
+NULL_COUNTS = f"""
+WITH p AS ({PARSED})
+SELECT column_name, n_null FROM (
+  SELECT count(*) FILTER (WHERE area_id IS NULL) AS area_id,
+    count(*) FILTER (WHERE state_abb IS NULL) AS state_abb,
+    count(*) FILTER (WHERE obs_date IS NULL) AS obs_date,
+    count(*) FILTER (WHERE drought_lvl IS NULL) AS drought_lvl,
+    count(*) FILTER (WHERE area_pct IS NULL) AS area_pct,
+    count(*) FILTER (WHERE area_total IS NULL) AS area_total,
+    count(*) FILTER (WHERE pop_pct IS NULL) AS pop_pct,
+    count(*) FILTER (WHERE pop_total IS NULL) AS pop_total
+  FROM p) UNPIVOT (n_null FOR column_name IN
+    (area_id, state_abb, obs_date, drought_lvl, area_pct, area_total, pop_pct, pop_total))
+"""
+
+DESCRIBE_MEASURES = f"WITH p AS ({PARSED})\n" + " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, count({m}) AS n, avg({m}) AS mean, stddev_samp({m}) AS stddev, "
+    f"min({m}) AS min, max({m}) AS max FROM p" for m in _MEASURES)
+
+DUPLICATE_REPORT = f"""
+WITH p AS (SELECT area_id, state_abb, obs_date, drought_lvl, area_pct, area_total,
+             CASE WHEN pop_pct > 100 THEN 100.0 ELSE pop_pct END AS pop_pct, pop_total
+           FROM ({PARSED}))
+SELECT (SELECT count(*) FROM p) AS rows_before,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM p)) AS rows_after,
+  (SELECT count(*) FROM p) - (SELECT count(*) FROM (SELECT DISTINCT * FROM p)) AS removed
+"""
+
+DISTINCT_LEVELS = _with_clean("SELECT drought_lvl, count(*) AS n_rows FROM clean GROUP BY 1")
+
+DISTINCT_AREAS = _with_clean("""
+SELECT area_id, CAST(row_number() OVER (ORDER BY area_id) AS INT) AS position
+FROM (SELECT DISTINCT area_id FROM clean)
+""")
+
+DATE_COVERAGE = _with_clean("""
+SELECT min(obs_date) AS first_date, max(obs_date) AS last_date, count(DISTINCT obs_date) AS n_dates FROM clean
+""")
+
+COMPANION_KEY_RECONCILE = """
+WITH m(measure) AS (VALUES ('area_pct'), ('area_total'), ('pop_pct'), ('pop_total')),
+l AS (SELECT m.measure, k.area_id, k.map_date
+      FROM (SELECT DISTINCT area_id, map_date FROM drought_long) k CROSS JOIN m),
+w AS (SELECT DISTINCT measure, area_id, map_date FROM drought_wide
+      WHERE measure IN ('area_pct', 'area_total', 'pop_pct', 'pop_total'))
+SELECT measure, area_id, map_date, 'long_only' AS side FROM (SELECT * FROM l EXCEPT SELECT * FROM w)
+UNION ALL
+SELECT measure, area_id, map_date, 'wide_only' AS side FROM (SELECT * FROM w EXCEPT SELECT * FROM l)
+"""
+
+COMPANION_VALUE_CHECK = """
+WITH l AS (SELECT * FROM drought_long WHERE drought_lvl IN ('None', 'D0', 'D1', 'D2', 'D3', 'D4')),
+j AS (
+  SELECT w.measure, l.area_id, l.map_date, l.drought_lvl,
+    CASE w.measure WHEN 'area_pct' THEN l.area_pct WHEN 'area_total' THEN l.area_total
+      WHEN 'pop_pct' THEN l.pop_pct WHEN 'pop_total' THEN l.pop_total END AS long_value,
+    CASE l.drought_lvl WHEN 'None' THEN w.lvl_none WHEN 'D0' THEN w.lvl_d0 WHEN 'D1' THEN w.lvl_d1
+      WHEN 'D2' THEN w.lvl_d2 WHEN 'D3' THEN w.lvl_d3 WHEN 'D4' THEN w.lvl_d4 END AS wide_value
+  FROM l JOIN drought_wide w ON w.area_id = l.area_id AND w.map_date = l.map_date
+  WHERE w.measure IN ('area_pct', 'area_total', 'pop_pct', 'pop_total'))
+SELECT DISTINCT * FROM j
+WHERE long_value IS NOT NULL AND wide_value IS NOT NULL
+  AND abs(long_value - wide_value) > 0.0001 * greatest(1.0, abs(wide_value))
+"""
+
+COMPANIONS_TO_LONG = """
+SELECT w.measure, w.area_id, w.state_abb,
+  CASE WHEN map_date BETWEEN 10000000 AND 99999999
+       THEN CAST(try_strptime(CAST(map_date AS VARCHAR), '%Y%m%d') AS DATE) END AS obs_date,
+  lv.drought_lvl,
+  CASE lv.drought_lvl WHEN 'None' THEN w.lvl_none WHEN 'D0' THEN w.lvl_d0 WHEN 'D1' THEN w.lvl_d1
+    WHEN 'D2' THEN w.lvl_d2 WHEN 'D3' THEN w.lvl_d3 WHEN 'D4' THEN w.lvl_d4 END AS value
+FROM drought_wide w CROSS JOIN (VALUES ('None'), ('D0'), ('D1'), ('D2'), ('D3'), ('D4')) lv(drought_lvl)
+"""
+
+SHARE_SUM_CHECK = _with_clean("""
+SELECT * FROM (
+  SELECT area_id, obs_date, count(*) AS n_rows, sum(area_pct) AS sum_area_pct, sum(pop_pct) AS sum_pop_pct
+  FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2)
+WHERE n_rows <> 6 OR sum_area_pct IS NULL OR sum_pop_pct IS NULL
+  OR abs(sum_area_pct - 100) > 0.1 OR abs(sum_pop_pct - 100) > 0.1
+""")
+
+INCOMPLETE_LEVEL_SETS = _with_clean("""
+, g AS (SELECT area_id, obs_date,
+    list_filter([
+      CASE WHEN count(*) FILTER (WHERE drought_lvl = 'None') = 0 THEN 'None' END,
+      CASE WHEN count(*) FILTER (WHERE drought_lvl = 'D0') = 0 THEN 'D0' END,
+      CASE WHEN count(*) FILTER (WHERE drought_lvl = 'D1') = 0 THEN 'D1' END,
+      CASE WHEN count(*) FILTER (WHERE drought_lvl = 'D2') = 0 THEN 'D2' END,
+      CASE WHEN count(*) FILTER (WHERE drought_lvl = 'D3') = 0 THEN 'D3' END,
+      CASE WHEN count(*) FILTER (WHERE drought_lvl = 'D4') = 0 THEN 'D4' END], lambda x: x IS NOT NULL)
+      AS missing_levels
+  FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2)
+SELECT area_id, obs_date, CAST(6 - len(missing_levels) AS INT) AS n_present, missing_levels
+FROM g WHERE len(missing_levels) > 0
+""")
+
+CONFLICTING_KEYS = _with_clean("""
+SELECT area_id, obs_date, drought_lvl, count(*) AS n_rows, count(DISTINCT area_pct) AS n_area_pct_values
+FROM clean GROUP BY 1, 2, 3 HAVING count(*) > 1
+""")
+
+MISSING_WEEKS = _with_clean("""
+, d AS (SELECT DISTINCT area_id, obs_date FROM clean WHERE obs_date IS NOT NULL),
+cal AS (SELECT DISTINCT obs_date FROM d),
+span AS (SELECT area_id, min(obs_date) AS lo, max(obs_date) AS hi FROM d GROUP BY 1)
+SELECT s.area_id, c.obs_date AS missing_date
+FROM span s JOIN cal c ON c.obs_date BETWEEN s.lo AND s.hi
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.area_id = s.area_id AND d.obs_date = c.obs_date)
+""")
+
+AREA_REFERENCE_CHECK = _with_clean("""
+, p AS (SELECT area_id, state_abb, count(*) AS n_rows FROM clean GROUP BY 1, 2)
+SELECT p.area_id, p.state_abb,
+  CASE WHEN a.area_id IS NULL THEN 'unknown_area' ELSE 'state_mismatch' END AS problem, p.n_rows
+FROM p LEFT JOIN areas a ON a.area_id = p.area_id
+WHERE a.area_id IS NULL OR p.state_abb IS DISTINCT FROM a.state_abb
+""")
+
+QUARANTINE_INVALID_ROWS = """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN map_date IS NULL OR map_date NOT BETWEEN 10000000 AND 99999999
+      OR try_strptime(CAST(map_date AS VARCHAR), '%Y%m%d') IS NULL THEN 'bad_date'
+    WHEN drought_lvl IS NULL OR drought_lvl NOT IN ('None', 'D0', 'D1', 'D2', 'D3', 'D4') THEN 'bad_level'
+    WHEN area_pct IS NULL THEN 'null_area_pct'
+    WHEN area_pct < 0 OR area_pct > 100 THEN 'area_pct_range' END AS reason
+  FROM drought_long)
+WHERE reason IS NOT NULL
+"""
+
+LATEST_REVISIONS = """
+WITH r AS (SELECT DISTINCT * EXCLUDE (note) FROM drought_revisions),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY area_id, map_date, drought_lvl
+                                        ORDER BY revised_at DESC, revision_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY area_id, map_date, drought_lvl) AS n_received
+           FROM r)
+SELECT area_id, map_date, drought_lvl, revision_id, revised_at, source,
+  area_pct, area_total, pop_pct, pop_total, n_received
+FROM ranked WHERE rn = 1
+"""
+
+REVISION_MERGE = _with_clean("""
+, r AS (SELECT DISTINCT * EXCLUDE (note) FROM drought_revisions),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY area_id, map_date, drought_lvl
+                                                ORDER BY revised_at DESC, revision_id DESC) AS rn FROM r)
+      WHERE rn = 1),
+wr AS (SELECT w.area_id, a.state_abb,
+         CASE WHEN w.map_date BETWEEN 10000000 AND 99999999
+              THEN CAST(try_strptime(CAST(w.map_date AS VARCHAR), '%Y%m%d') AS DATE) END AS obs_date,
+         w.drought_lvl, w.area_pct, w.area_total,
+         CASE WHEN w.pop_pct > 100 THEN 100.0 ELSE w.pop_pct END AS pop_pct, w.pop_total
+       FROM w LEFT JOIN areas a ON a.area_id = w.area_id)
+SELECT c.* FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM wr WHERE wr.area_id = c.area_id AND wr.obs_date = c.obs_date
+                  AND wr.drought_lvl = c.drought_lvl)
+UNION ALL
+SELECT * FROM wr
+""")

@@ -6,6 +6,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -60,10 +61,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v + 0.0, 6)
+        return v + 0.0
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -72,7 +75,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, repr(x)) for x in row)
+    return tuple((0, "") if x is None else (1, repr(round(x, 4) if isinstance(x, float) else x))
+                 for x in row)
 
 
 def rows_of(df) -> list[tuple]:
