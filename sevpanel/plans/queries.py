@@ -10,8 +10,20 @@ in :mod:`sevpanel.plans.jobs` and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from sevpanel.operators import cleaning, profiling, revisions, severity, statistics, summaries
+from pyspark.sql import functions as F
+
+from sevpanel.operators import (
+    cleaning,
+    clustering,
+    evaluation,
+    features,
+    profiling,
+    revisions,
+    severity,
+    statistics,
+    summaries,
+)
+from sevpanel.plans import modeling
 from sevpanel.sources.tables import PanelTables
 from sevpanel.spec import DEFAULT_SPEC
 
@@ -333,3 +345,107 @@ def revised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(data_dir)
     return revisions.apply_revisions(clean(spark, data_dir), t.revisions(spark), t.areas(spark), SPEC)
 
+
+
+# --- features and clustering ------------------------------------------------
+
+def _models(spark: SparkSession, data_dir: str) -> modeling.ModelRun:
+    return modeling.ModelRun(non_baseline(spark, data_dir), SPEC)
+
+
+def feature_matrix_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, the mean area share at D0 to D4."""
+    return features.feature_matrix(non_baseline(spark, data_dir), SPEC, modeling.ALL_LEVELS.levels)
+
+
+def feature_matrix_no_d0(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, the mean area share at D1 to D4."""
+    return features.feature_matrix(non_baseline(spark, data_dir), SPEC, modeling.NO_D0.levels)
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the D0-D4 feature matrix."""
+    return profiling.table_shape(feature_matrix_all_levels(spark, data_dir))
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The D0-D4 features centred and scaled by their sample standard deviation."""
+    return _models(spark, data_dir).standardized(modeling.ALL_LEVELS)
+
+
+def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's cluster among four, on the standardised D0-D4 features."""
+    return _models(spark, data_dir).clusters(modeling.ALL_LEVELS)
+
+
+def kmeans_assign_no_d0(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's cluster among three, on the standardised D1-D4 features."""
+    return _models(spark, data_dir).clusters(modeling.NO_D0)
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster of the four-cluster fit: size and raw mean features."""
+    return _models(spark, data_dir).profiles(modeling.ALL_LEVELS)
+
+
+def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster of the four-cluster fit: standardised centre, four decimals."""
+    return _models(spark, data_dir).centers(modeling.ALL_LEVELS)
+
+
+def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-cluster assignment with state codes and cluster names."""
+    assigned = kmeans_assign(spark, data_dir)
+    return clustering.label_clusters(assigned, _tables(data_dir).areas(spark), SPEC.entity,
+                                     SPEC.state, modeling.ALL_LEVELS.k)
+
+
+def radar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster profiles in long form with polar angles, for a radar chart."""
+    profiles = cluster_profiles(spark, data_dir)
+    return clustering.radar_profile(profiles, modeling.ALL_LEVELS.columns)
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of the four-cluster assignment."""
+    run = _models(spark, data_dir)
+    return evaluation.silhouette(run.assignment(modeling.ALL_LEVELS), modeling.ALL_LEVELS.z_columns)
+
+
+def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster sum of squares for k = 2..10, with and without D0."""
+    return _models(spark, data_dir).elbow()
+
+
+def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette for k = 2..6, with and without D0."""
+    return _models(spark, data_dir).silhouette_sweep()
+
+
+def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette and WCSS of the final k under five seeds, with and without D0."""
+    return _models(spark, data_dir).seed_stability()
+
+
+def seed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seed's assignment and silhouette, with and without D0."""
+    return _models(spark, data_dir).seed_assignments()
+
+
+def assignment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted Rand index between every pair of seeds, per variant."""
+    return _models(spark, data_dir).agreement()
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters with and without D0 side by side, with fit quality and agreement."""
+    return _models(spark, data_dir).ablation()
+
+
+def state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States clustered into four by their mean share at D0 to D4."""
+    run = modeling.ModelRun(non_baseline(spark, data_dir), SPEC, key=SPEC.state)
+    assigned = run.assignment(modeling.ALL_LEVELS)
+    return assigned.select(SPEC.state, F.col("cluster").cast("int"),
+                           clustering.cluster_name(4).alias("cluster_name"),
+                           *modeling.ALL_LEVELS.columns)
