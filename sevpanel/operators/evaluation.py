@@ -15,6 +15,11 @@ def _sum(cols: Sequence[Column]) -> Column:
     return out
 
 
+def choose2(x: Column) -> Column:
+    """Number of unordered pairs among ``x`` items."""
+    return x * (x - 1) / 2.0
+
+
 def silhouette_value(assigned: DataFrame, z_cols: Sequence[str], cluster: str = "cluster") -> tuple[float, int, int]:
     """Mean silhouette with squared Euclidean distance: (score, points, clusters).
 
@@ -82,7 +87,6 @@ def adjusted_rand_index(runs: DataFrame, run_cols: Sequence[str], key: str,
     second = F.struct(*[F.col(b) for b in b_cols.values()])
     pairs = left.join(right, g + [key]).filter(first < second)
     pair_keys = g + list(a_cols.values()) + list(b_cols.values())
-    choose2 = lambda x: x * (x - 1) / 2.0
     cells = pairs.groupBy(*pair_keys, "__ca", "__cb").agg(F.count(F.lit(1)).alias("__nij"))
     rows_ = cells.groupBy(*pair_keys, "__ca").agg(F.sum("__nij").alias("__ai"))
     cols_ = cells.groupBy(*pair_keys, "__cb").agg(F.sum("__nij").alias("__bj"))

@@ -122,7 +122,9 @@ def share_sum_check(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
         F.sum(spec.share).alias("sum_area_pct"),
         F.sum(spec.pop_share).alias("sum_pop_pct"),
     )
-    off = lambda c: c.isNull() | (F.abs(c - F.lit(total)) > tolerance)
+    def off(c):
+        return c.isNull() | (F.abs(c - F.lit(total)) > tolerance)
+
     return sums.filter((F.col("n_rows") != n_levels) | off(F.col("sum_area_pct"))
                        | off(F.col("sum_pop_pct")))
 

@@ -18,21 +18,20 @@ def correlation_by_level(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, x: str
                          y: str | None = None, levels: Sequence[str] | None = None) -> DataFrame:
     """Pearson r of two measures within each listed level, one row per level.
 
-    One aggregate computes every level at once; a level without pairs still
-    gets its row, with NULL r.
+    One grouped aggregate computes every level at once (partial per partition,
+    so a level holding most rows is no problem). The listed levels are joined
+    back as a tiny fixed table, so a level without pairs still gets its row,
+    with ``n_pairs`` 0 and NULL r.
     """
     x = x or spec.share
     y = y or spec.pop_share
     chosen = list(levels) if levels is not None else list(spec.drought_levels)
-    lvl = F.col(spec.level)
-    aggs = []
-    for i, name in enumerate(chosen):
-        xs, ys = F.when(lvl == name, F.col(x)), F.when(lvl == name, F.col(y))
-        aggs += [pair_count(xs, ys).alias(f"__n{i}"), pearson(xs, ys).alias(f"__r{i}")]
-    one = rows.agg(*aggs)
-    out = F.array(*[F.struct(F.lit(name).alias(spec.level), F.col(f"__n{i}").alias("n_pairs"),
-                             F.col(f"__r{i}").alias("r")) for i, name in enumerate(chosen)])
-    return one.select(F.inline(out))
+    xs, ys = F.col(x), F.col(y)
+    stats = rows.filter(F.col(spec.level).isin(chosen)).groupBy(spec.level).agg(
+        pair_count(xs, ys).alias("n_pairs"), pearson(xs, ys).alias("r"))
+    listed = rows.sparkSession.createDataFrame([(lv,) for lv in chosen], f"{spec.level} string")
+    return (listed.join(F.broadcast(stats), spec.level, "left")
+            .select(spec.level, F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"), "r"))
 
 
 def correlation_matrix(rows: DataFrame, cols: Sequence[str] | None = None,

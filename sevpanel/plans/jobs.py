@@ -12,6 +12,8 @@ output folder under the session's shared work folder
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,7 +149,7 @@ FULL_RUN_RESULTS = (
 
 
 def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
-                  spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+                  spec: PanelSpec = DEFAULT_SPEC, parallel_steps: int = 4) -> DataFrame:
     """Run the whole analysis from the raw tables and write every result.
 
     The raw panel is cleaned once and written; every later step reads that
@@ -188,9 +190,15 @@ def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
         "severity_frames": lambda: severity.severity_frames(monthly, areas, spec),
     }
     counts = {"ingest_clean_panel": clean.count()}
-    for name, build in steps.items():
-        path = write_result(build(), _t(out_dir, name))
-        counts[name] = read_result(spark, path).count()
+
+    def run_step(name: str) -> tuple[str, int]:
+        path = write_result(steps[name](), _t(out_dir, name))
+        return name, read_result(spark, path).count()
+
+    # The steps are independent; submitting them from a few threads lets
+    # Spark's scheduler run their small jobs side by side.
+    with ThreadPoolExecutor(max_workers=parallel_steps) as pool:
+        counts.update(dict(pool.map(run_step, list(steps))))
     run = modeling.ModelRun(non_base, spec)
     for name, variant in (("cluster_profiles_all_levels", modeling.ALL_LEVELS),
                           ("cluster_profiles_no_d0", modeling.NO_D0)):

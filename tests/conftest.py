@@ -26,8 +26,8 @@ def sf_dir(sf: str = "sf0.001") -> str:
     return os.path.join(data_root(), sf)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_spark() -> SparkSession:
+    """A local session for tests, with its own scratch and checkpoint folders."""
     scratch = tempfile.mkdtemp(prefix="sevpanel-test-")
     session = (
         SparkSession.builder.master("local[4]")
@@ -42,7 +42,12 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    yield make_spark()
 
 
 @pytest.fixture

@@ -31,7 +31,9 @@ def brute_silhouette(points, labels):
 
 def brute_ari(x, y):
     n = len(x)
-    c2 = lambda v: v * (v - 1) / 2
+    def c2(v):
+        return v * (v - 1) / 2
+
     cont = {}
     for a, b in zip(x, y):
         cont[(a, b)] = cont.get((a, b), 0) + 1
