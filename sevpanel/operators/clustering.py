@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sevpanel.session import materialize
@@ -103,6 +103,12 @@ def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centers: Sequence[
     raise RuntimeError("k-means refinement did not reach a fixed point")
 
 
+def prepare_points(points: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by key, sort within partitions and fix the result in place."""
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(points.repartition(parts, key).sortWithinPartitions(key))
+
+
 def kmeans_cluster(
     scaled: DataFrame,
     key: str,
@@ -111,19 +117,18 @@ def kmeans_cluster(
     seed: int = 42,
     severity: Column | None = None,
     max_iter: int = 100,
+    prepared: bool = False,
 ) -> Clustering:
     """Fit k-means on standardised columns and number clusters by severity.
 
     ``scaled`` holds the key, the standardised columns and any raw columns
     ``severity`` needs. Clusters are numbered 0.. by ascending mean of
     ``severity`` over their members, ties by the smallest member key.
-    The input is hash-partitioned by key and sorted so that a seed gives the
-    same initial centres whatever order the rows arrived in.
+    Unless ``prepared``, the input is hash-partitioned by key, sorted and
+    fixed in place, so that a seed gives the same initial centres whatever
+    order the rows arrived in.
     """
-    spark = scaled.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = scaled.repartition(parts, key).sortWithinPartitions(key)
-    base = materialize(base)
+    base = scaled if prepared else prepare_points(scaled, key)
     vec = VectorAssembler(inputCols=list(z_cols), outputCol="__features").transform(base)
     model = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol="__pred",
                    maxIter=max_iter, tol=0.0).fit(vec)
@@ -206,14 +211,15 @@ def cluster_name(k: int) -> Column:
 def radar_profile(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     """Cluster profiles in long form with polar angles and one shared axis limit.
 
-    The input has one row per cluster, so the shared maximum is taken over a
-    table of at most k times n rows.
+    The input has one row per cluster; the largest value over its k times n
+    cells is one number, read on the driver and attached as a literal.
     """
     n = len(features)
     cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(i).alias("i"),
                                F.col(f"mean_{f}").alias("value")) for i, f in enumerate(features)])
     long = profiles.select(F.col("cluster").cast("int").alias("cluster"), F.inline(cells))
     long = long.withColumn("angle", F.lit(2 * math.pi) * F.col("i") / F.lit(n))
-    limit = F.lit(1.1) * F.max("value").over(Window.partitionBy(F.lit(0)))
+    top = long.agg(F.max("value")).collect()[0][0]
+    limit = F.lit(None).cast("double") if top is None else F.lit(1.1 * top)
     return long.withColumn("axis_limit", limit).select("cluster", "feature", "i", "value", "angle",
                                                        "axis_limit")

@@ -168,8 +168,7 @@ def missing_weeks(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     """
     dated = clean.filter(F.col(spec.date).isNotNull()).select(spec.entity, spec.date).distinct()
     calendar = dated.select(spec.date).distinct()
-    calendar = calendar.withColumn("__idx", F.row_number().over(Window.orderBy(spec.date)))
-    calendar = broadcast_if_small(calendar)
+    calendar = broadcast_if_small(with_position(calendar, [F.col(spec.date).asc()], "__idx"))
     numbered = dated.join(calendar, spec.date)
     prev = F.lag("__idx").over(Window.partitionBy(spec.entity).orderBy("__idx"))
     gaps = numbered.withColumn("__prev", prev).filter(F.col("__idx") - F.col("__prev") > 1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sevpanel.functions.dates import year_month_label
@@ -97,12 +97,11 @@ def severity_frames(monthly: DataFrame, areas: DataFrame, spec: PanelSpec = DEFA
     shared by all areas in that month, the index clamped to the 0 to 5 scale
     and the legend level nearest to it. Frames are numbered over the distinct
     months present; that set is bounded by the calendar span of the panel
-    (a few hundred rows), not by the number of areas, so it is broadcast.
+    (twelve rows a year), not by the number of areas, so it is broadcast.
     """
     rows = monthly.filter(F.col("year").isNotNull())
     months = rows.select("year", "month").distinct()
-    frames = months.withColumn(
-        "frame", F.row_number().over(Window.orderBy("year", "month")).cast("int"))
+    frames = with_position(months, [F.col("year").asc(), F.col("month").asc()], "frame")
     register = areas.select(F.col(spec.entity), F.col(spec.state))
     clamped = clamp(F.col("severity_index"))
     legend = None

@@ -78,7 +78,7 @@ class ModelRun:
         if variant.name not in self._scaled:
             fm = self.features(variant)
             z = self.scaler(variant).transform(fm, keep=[self.key, *variant.columns])
-            self._scaled[variant.name] = materialize(z)
+            self._scaled[variant.name] = clustering.prepare_points(z, self.key)
         return self._scaled[variant.name]
 
     def fit(self, variant: Variant, k: int | None = None, seed: int = 42) -> clustering.Clustering:
@@ -88,7 +88,7 @@ class ModelRun:
             weights = [self.spec.weight_of[lv] for lv in variant.levels]
             severity = clustering.severity_score(variant.columns, weights)
             self._fits[tag] = clustering.kmeans_cluster(
-                self.scaled(variant), self.key, variant.z_columns, k, seed, severity)
+                self.scaled(variant), self.key, variant.z_columns, k, seed, severity, prepared=True)
         return self._fits[tag]
 
     def assignment(self, variant: Variant, k: int | None = None, seed: int = 42) -> DataFrame:
