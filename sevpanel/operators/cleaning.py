@@ -108,20 +108,37 @@ def with_calendar(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
+def row_draw(df: DataFrame, seed: int) -> Column:
+    """A pseudo-random number in [0, 1) computed from the row's values and a seed.
+
+    Unlike a per-partition random generator, it gives a row the same number
+    whichever partition or position it is in, so a partition recomputed
+    after a lost executor selects exactly the same rows. Rows must be
+    distinct, as clean-panel rows are; identical rows get identical draws.
+    """
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    return (h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(float(2 ** 63)))
+
+
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Bernoulli sample without replacement: each row kept with ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Sample without replacement: each (distinct) row kept with probability ``fraction``."""
+    return df.filter(row_draw(df, seed) < F.lit(fraction))
 
 
 def stratified_sample(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, fraction: float = 0.1,
                       seed: int = 42, levels: Iterable[str] | None = None) -> DataFrame:
     """Sample ``fraction`` of the rows within each listed level.
 
-    Rows at other levels never appear. Each row is drawn independently, so a
-    hot level costs no more than its share of the scan.
+    Rows at other levels never appear. Each row is drawn independently from
+    its own values (see :func:`row_draw`), so a hot level costs no more than
+    its share of the scan and the sample survives recomputation.
     """
     chosen = list(levels) if levels is not None else list(spec.drought_levels)
-    return df.sampleBy(spec.level, {lv: fraction for lv in chosen}, seed)
+    rate = None
+    for lv in chosen:
+        cond = F.col(spec.level) == lv
+        rate = F.when(cond, F.lit(fraction)) if rate is None else rate.when(cond, F.lit(fraction))
+    return df.filter(levels_in(F.col(spec.level), chosen) & (row_draw(df, seed) < rate))
 
 
 def invalid_reason(spec: PanelSpec = DEFAULT_SPEC) -> Column:

@@ -130,3 +130,26 @@ def test_approx_area_count_within_ten_percent(spark):
     for state, n, areas in exact:
         assert got[state]["n_rows"] == n
         assert got[state]["approx_areas"] >= 1 and abs(got[state]["approx_areas"] - areas) <= 0.1 * areas
+
+
+def test_sample_does_not_depend_on_partitioning(spark):
+    base = q.non_baseline(spark, sf_dir("sf0.001"))
+    from sevpanel.operators import cleaning
+    a = cleaning.sample_rows(base.repartition(3), 0.1, 42)
+    b = cleaning.sample_rows(base.repartition(11), 0.1, 42)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = cleaning.sample_rows(base, 0.1, 7)
+    assert c.exceptAll(a).count() > 0
+
+
+def test_csv_source_and_result_round_trip(spark, scratch_dir):
+    from sevpanel.sources import read_panel, read_result, write_result
+    folder = sf_dir("sf0.001")
+    raw = q.raw(spark, folder)
+    csv_path = write_result(raw, os.path.join(scratch_dir, "raw_csv"), fmt="csv")
+    back = read_panel(spark, csv_path, fmt="csv")
+    assert back.schema == raw.schema
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    assert back.filter("drought_lvl = 'None'").count() == raw.filter("drought_lvl = 'None'").count()
+    out = write_result(q.monthly_severity_index(spark, folder), os.path.join(scratch_dir, "monthly"))
+    assert_same_rows(rows_of(read_result(spark, out)), rows_of(q.monthly_severity_index(spark, folder)))
