@@ -81,3 +81,21 @@ def standardize(features: DataFrame, columns: Sequence[str], key: str,
                 fill: float | None = None) -> DataFrame:
     """Entity key plus ``z_<feature>`` for each column."""
     return fit_scaler(features, columns, fill).transform(features, keep=[key])
+
+
+def assemble_features(df: DataFrame, columns: Sequence[str], output: str = "features",
+                      as_array: bool = False, handle_invalid: str = "error") -> DataFrame:
+    """Pack numeric columns into one ML vector column, in the given order.
+
+    A NULL value raises by default (``handle_invalid="error"``), as in Spark
+    ML; ``as_array=True`` returns ``array<double>`` for tables that leave
+    Spark.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    out = VectorAssembler(inputCols=list(columns), outputCol=output,
+                          handleInvalid=handle_invalid).transform(df)
+    if as_array:
+        out = out.withColumn(output, vector_to_array(F.col(output)))
+    return out

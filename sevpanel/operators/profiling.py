@@ -75,6 +75,12 @@ def duplicate_report(prepared: DataFrame) -> DataFrame:
     ).withColumn("removed", F.col("rows_before") - F.col("rows_after"))
 
 
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Each value of ``col`` (NULL included) with its row count and sorted position."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+    return with_position(counts, [F.col(col).asc_nulls_last()])
+
+
 def distinct_levels(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Each level string present, NULL included, with its row count."""
     return clean.groupBy(spec.level).agg(F.count(F.lit(1)).alias("n_rows"))

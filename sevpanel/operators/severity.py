@@ -117,3 +117,23 @@ def severity_frames(monthly: DataFrame, areas: DataFrame, spec: PanelSpec = DEFA
         .select(spec.entity, spec.state, "year", "month", "year_month", "frame",
                 "index_clamped", "legend_level")
     )
+
+
+def state_monthly_severity_index(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Monthly index per state: the mean of its areas' monthly indexes.
+
+    The original analysis mapped the index by state. Here a state holds many
+    areas, so its weighted sum is divided by the number of its areas that
+    reported that month (``n_areas``). One grouped aggregate; a state with a
+    large share of all rows costs one partial row per partition.
+    """
+    d = F.col(spec.date)
+    keyed = clean.filter(d.isNotNull()).select(
+        spec.state, spec.entity, spec.level, spec.share,
+        F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"))
+    out = keyed.groupBy(spec.state, "year", "month").agg(
+        (F.sum(_weighted(spec)) / F.lit(100.0)).alias("__sum"),
+        F.count_distinct(spec.entity).alias("n_areas"))
+    return out.select(spec.state, "year", "month",
+                      year_month_label(F.col("year"), F.col("month")).alias("year_month"),
+                      (F.col("__sum") / F.col("n_areas")).alias("severity_index"), "n_areas")

@@ -449,3 +449,8 @@ def state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select(SPEC.state, F.col("cluster").cast("int"),
                            clustering.cluster_name(4).alias("cluster_name"),
                            *modeling.ALL_LEVELS.columns)
+
+
+def state_monthly_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly severity index per state, the mean over its reporting areas."""
+    return severity.state_monthly_severity_index(clean(spark, data_dir), SPEC)

@@ -458,3 +458,11 @@ WHERE NOT EXISTS (SELECT 1 FROM wr WHERE wr.area_id = c.area_id AND wr.obs_date
 UNION ALL
 SELECT * FROM wr
 """)
+
+STATE_MONTHLY_SEVERITY_INDEX = _with_clean(f"""
+SELECT state_abb, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+  CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month,
+  sum(area_pct * {WEIGHT}) / 100.0 / count(DISTINCT area_id) AS severity_index,
+  count(DISTINCT area_id) AS n_areas
+FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2, 3, 4
+""")

@@ -160,3 +160,14 @@ def test_ties_constant_measures_and_missing_levels(spark):
 def test_cleaning_twice_changes_nothing(clean):
     again = cleaning.dedupe_rows(cleaning.cap_upper(clean, "pop_pct"))
     assert again.exceptAll(clean).count() == 0 and clean.exceptAll(again).count() == 0
+
+
+def test_assemble_and_distinct_values(spark, clean):
+    fm = features.feature_matrix(cleaning.drop_baseline(clean))
+    packed = features.assemble_features(fm, ["d0", "d1"], as_array=True).orderBy("area_id").collect()
+    assert [round(x, 4) for x in packed[0]["features"]] == [16.6667, 13.3333]
+    with_null = spark.createDataFrame([(1, None)], "id int, d0 double")
+    with pytest.raises(Exception):
+        features.assemble_features(with_null, ["d0"]).collect()
+    states = profiling.distinct_values(clean, "state_abb").orderBy("position").collect()
+    assert [(r["state_abb"], r["n_rows"]) for r in states] == [("S1", 18), ("S2", 18), ("S3", 6)]

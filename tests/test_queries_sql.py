@@ -57,6 +57,7 @@ PAIRS = {
     "quarantine_rows": (q.quarantine_rows, sql.QUARANTINE_INVALID_ROWS),
     "latest_revisions": (q.latest_revisions, sql.LATEST_REVISIONS),
     "revised_panel": (q.revised_panel, sql.REVISION_MERGE),
+    "state_monthly_severity_index": (q.state_monthly_severity_index, sql.STATE_MONTHLY_SEVERITY_INDEX),
 }
 
 
