@@ -1,7 +1,8 @@
 """K-means clustering of entities by their level profile.
 
-Spark ML's ``KMeans`` (k-means|| initialisation) does the fit. Its last
-assignment need not be a fixed point when it stops on the iteration limit,
+Spark ML's ``KMeans`` (k-means|| initialisation, Spark's default iteration
+limit and tolerance) does the fit. Its last assignment need not be a fixed
+point when it stops on the iteration limit or the tolerance,
 so a few Lloyd steps follow, written as DataFrame expressions with the
 centres as literals: reassign every point to its nearest cluster mean
 (keeping its cluster on a tie) until no point moves. The result satisfies
@@ -116,7 +117,7 @@ def kmeans_cluster(
     k: int,
     seed: int = 42,
     severity: Column | None = None,
-    max_iter: int = 100,
+    max_iter: int = 20,
     prepared: bool = False,
 ) -> Clustering:
     """Fit k-means on standardised columns and number clusters by severity.
@@ -131,7 +132,7 @@ def kmeans_cluster(
     base = scaled if prepared else prepare_points(scaled, key)
     vec = VectorAssembler(inputCols=list(z_cols), outputCol="__features").transform(base)
     model = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol="__pred",
-                   maxIter=max_iter, tol=0.0).fit(vec)
+                   maxIter=max_iter).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     fitted, means = lloyd_fixed_point(base, z_cols, centers, k)
     sev = severity if severity is not None else F.lit(0.0)
