@@ -12,6 +12,7 @@ from sevpanel.sources.schemas import (
 from sevpanel.sources.tables import (
     PanelTables,
     read_areas,
+    read_companions,
     read_levels,
     read_panel,
     read_revisions,
@@ -30,6 +31,7 @@ __all__ = [
     "WIDE_SCHEMA",
     "PanelTables",
     "read_areas",
+    "read_companions",
     "read_levels",
     "read_panel",
     "read_revisions",

@@ -60,6 +60,18 @@ def read_levels(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return _read(spark, path, LEVELS_SCHEMA, fmt)
 
 
+def read_companions(spark: SparkSession, path: str, measures=("area_pct", "area_total", "pop_pct",
+                                                             "pop_total"),
+                    fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Measure name -> that measure's companion rows.
+
+    The companions share one table with a ``measure`` column; each entry is a
+    lazy filter on it, which Spark pushes into the scan.
+    """
+    wide = read_wide(spark, path, fmt)
+    return {m: wide.filter(wide["measure"] == m) for m in measures}
+
+
 @dataclass(frozen=True)
 class PanelTables:
     """Locations of the panel tables in one folder, ``<name>.parquet`` each."""

@@ -153,3 +153,13 @@ def test_csv_source_and_result_round_trip(spark, scratch_dir):
     assert back.filter("drought_lvl = 'None'").count() == raw.filter("drought_lvl = 'None'").count()
     out = write_result(q.monthly_severity_index(spark, folder), os.path.join(scratch_dir, "monthly"))
     assert_same_rows(rows_of(read_result(spark, out)), rows_of(q.monthly_severity_index(spark, folder)))
+
+
+def test_read_companions_splits_by_measure(spark):
+    from sevpanel.sources import read_companions
+    folder = sf_dir("sf0.001")
+    parts = read_companions(spark, os.path.join(folder, "drought_wide.parquet"))
+    con = duck(folder)
+    for m, df in parts.items():
+        n = con.execute(f"SELECT count(*) FROM drought_wide WHERE measure = '{m}'").fetchall()[0][0]
+        assert df.count() == n
