@@ -235,38 +235,47 @@ def companion_key_reconcile(raw: DataFrame, wide: DataFrame, spec: PanelSpec = D
             .select("measure", spec.entity, spec.date_key, "side"))
 
 
-def _long_cells(raw: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Distinct (measure, area, week key, level, value) cells of the long panel."""
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in spec.measures])
-    return (raw.filter(levels_in(F.col(spec.level), spec.levels))
-            .select(spec.entity, spec.date_key, spec.level, F.inline(cells))
-            .filter(F.col("value").isNotNull()).distinct())
+def _wide_cell(spec: PanelSpec):
+    """The companion value for a long row's level: ``lvl_none`` for None, ``lvl_d0`` for D0..."""
+    lvl = F.col(spec.level)
+    expr = None
+    for name in spec.levels:
+        cell = F.col(f"lvl_{name.lower()}")
+        expr = F.when(lvl == name, cell) if expr is None else expr.when(lvl == name, cell)
+    return expr
 
 
-def _wide_cells(wide: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Distinct (measure, area, week key, level, value) cells of the companions."""
-    cells = F.array(*[F.struct(F.lit(name).alias(spec.level), F.col(f"lvl_{name.lower()}").alias("value"))
-                      for name in spec.levels])
-    return (wide.filter(F.col("measure").isin(list(spec.measures)))
-            .select("measure", spec.entity, spec.date_key, F.inline(cells))
-            .filter(F.col("value").isNotNull()).distinct())
+def _long_cell(spec: PanelSpec):
+    """The long row's value of the measure a companion row names."""
+    expr = None
+    for m in spec.measures:
+        cond = F.col("measure") == m
+        expr = F.when(cond, F.col(m)) if expr is None else expr.when(cond, F.col(m))
+    return expr
 
 
 def companion_value_check(raw: DataFrame, wide: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
                           rel_tol: float = 1e-4) -> DataFrame:
     """Cells where a companion disagrees with the long panel's raw value.
 
-    Both tables are first turned into distinct (measure, area, week, level,
-    value) cells, so repeated rows collapse before the join and the join
-    only pairs values that the output lists anyway. Values differing by more
-    than ``rel_tol`` times max(1, |companion value|) are reported.
+    Each side is first reduced to distinct rows (combined per partition before
+    the shuffle), so repeated rows cannot multiply in the join. Long rows then
+    meet the companion rows of the same (area, week key), one per measure,
+    and the long column named by the measure is compared with the companion
+    cell of the row's level. Values differing by more than ``rel_tol`` times
+    max(1, |companion value|) are reported once each.
     """
-    keys = ["measure", spec.entity, spec.date_key, spec.level]
-    long_cells = _long_cells(raw, spec).withColumnRenamed("value", "long_value")
-    wide_cells = _wide_cells(wide, spec).withColumnRenamed("value", "wide_value")
+    long_rows = (raw.filter(levels_in(F.col(spec.level), spec.levels))
+                 .select(spec.entity, spec.date_key, spec.level, *spec.measures).distinct())
+    lvl_cols = [f"lvl_{name.lower()}" for name in spec.levels]
+    wide_rows = (wide.filter(F.col("measure").isin(list(spec.measures)))
+                 .select("measure", spec.entity, spec.date_key, *lvl_cols).distinct())
+    joined = long_rows.join(wide_rows, [spec.entity, spec.date_key])
+    out = joined.select("measure", spec.entity, spec.date_key, spec.level,
+                        _long_cell(spec).alias("long_value"), _wide_cell(spec).alias("wide_value"))
     lv, wv = F.col("long_value"), F.col("wide_value")
     differs = F.abs(lv - wv) > F.lit(rel_tol) * F.greatest(F.lit(1.0), F.abs(wv))
-    return long_cells.join(wide_cells, keys).filter(differs).select(*keys, "long_value", "wide_value")
+    return out.filter(lv.isNotNull() & wv.isNotNull() & differs).distinct()
 
 
 def companions_to_long(wide: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
