@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sevpanel.functions.dates import year_month_label
+from sevpanel.functions.joins import broadcast_if_small
 from sevpanel.functions.levels import level_weight
 from sevpanel.functions.ordering import with_position
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
@@ -97,7 +98,8 @@ def severity_frames(monthly: DataFrame, areas: DataFrame, spec: PanelSpec = DEFA
     shared by all areas in that month, the index clamped to the 0 to 5 scale
     and the legend level nearest to it. Frames are numbered over the distinct
     months present; that set is bounded by the calendar span of the panel
-    (twelve rows a year), not by the number of areas, so it is broadcast.
+    (twelve rows a year), not by the number of areas, and is broadcast after
+    a size check.
     """
     rows = monthly.filter(F.col("year").isNotNull())
     months = rows.select("year", "month").distinct()
@@ -109,7 +111,7 @@ def severity_frames(monthly: DataFrame, areas: DataFrame, spec: PanelSpec = DEFA
         cond = F.col("__band") == weight
         legend = F.when(cond, F.lit(name)) if legend is None else legend.when(cond, F.lit(name))
     return (
-        rows.join(F.broadcast(frames), ["year", "month"], "inner")
+        rows.join(broadcast_if_small(frames, 100_000), ["year", "month"], "inner")
         .join(register, spec.entity, "left")
         .withColumn("index_clamped", clamped)
         .withColumn("__band", F.floor(F.col("index_clamped") + F.lit(0.5)).cast("int"))

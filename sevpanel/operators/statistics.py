@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sevpanel.functions.joins import broadcast_if_small
 from sevpanel.functions.ordering import with_running_total
 from sevpanel.functions.stats import pair_count, pearson
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
@@ -70,12 +71,13 @@ def _fences_and_whiskers(values: DataFrame, quartiles: DataFrame, spec: PanelSpe
     """Whiskers and outlier counts for given quartiles.
 
     ``values`` holds (level, value[, count]). The quartile table has one row
-    per level, so it is broadcast (its size is bounded by the level list).
+    per level; it is broadcast after a size check.
     """
     q = quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("__lo", F.col("q1") - 1.5 * F.col("iqr")).withColumn(
         "__hi", F.col("q3") + 1.5 * F.col("iqr"))
-    joined = values.join(F.broadcast(q.select(spec.level, "__lo", "__hi")), spec.level)
+    fences = broadcast_if_small(q.select(spec.level, "__lo", "__hi"), 100_000)
+    joined = values.join(fences, spec.level)
     v = F.col("__v")
     weight = F.col(count_col) if count_col else F.lit(1)
     stats = joined.groupBy(spec.level).agg(
@@ -112,12 +114,12 @@ def box_stats(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, measure: str | No
                                F.floor(pos).cast("long").alias("__k")))
         wanted.append(F.struct(F.lit(i).alias("__q"), pos.alias("__pos"),
                                F.ceil(pos).cast("long").alias("__k")))
-    # At most six target ranks per level: the broadcast side is bounded by the level list.
+    # At most six target ranks per level, broadcast after a size check.
     targets = per_level.select(F.col(spec.level).alias("__tl"), "__start", "n",
                                F.inline(F.array(*wanted)))
     targets = targets.withColumn("__rank", F.col("__start") + F.col("__k"))
     hit = ranked.join(
-        F.broadcast(targets),
+        broadcast_if_small(targets, 600_000),
         (F.col(spec.level) == F.col("__tl"))
         & (F.col("__before") <= F.col("__rank")) & (F.col("__rank") < F.col("__through")),
     ).select(F.col("__tl").alias(spec.level), "n", "__q", "__pos", "__k", "__v")
