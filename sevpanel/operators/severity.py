@@ -2,9 +2,9 @@
 
 For one week the index of an area is the sum over levels of its area share
 times the level weight, divided by 100: 0 when nothing is dry, 5 when all of
-it is in ``D4``. Monthly and annual values sum the weeks, as the original
-analysis does; the normalised form divides by the number of weeks and stays
-on the 0 to 5 scale.
+it is in ``D4``. Monthly and annual values sum the weeks, so a month can reach
+25; the normalised form divides by the number of weeks and stays on the 0 to
+5 scale.
 """
 
 from __future__ import annotations
@@ -124,9 +124,9 @@ def severity_frames(monthly: DataFrame, areas: DataFrame, spec: PanelSpec = DEFA
 def state_monthly_severity_index(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Monthly index per state: the mean of its areas' monthly indexes.
 
-    The original analysis mapped the index by state. Here a state holds many
-    areas, so its weighted sum is divided by the number of its areas that
-    reported that month (``n_areas``). One grouped aggregate; a state with a
+    The table behind a state-level map. A state holds many areas, so its
+    weighted sum is divided by the number of its areas that reported that
+    month (``n_areas``). One grouped aggregate; a state with a
     large share of all rows costs one partial row per partition.
     """
     d = F.col(spec.date)

@@ -1,8 +1,8 @@
 """Clustering runs on the clean panel: features, fits, sweeps and comparisons.
 
-Two feature sets are used, as in the original analysis: the mean area share
-at ``D0``-``D4`` clustered into four groups, and at ``D1``-``D4`` (without
-abnormally dry) into three. A :class:`ModelRun` builds each feature set
+Two feature sets are used: the mean area share at ``D0``-``D4`` clustered
+into four groups, and at ``D1``-``D4`` (leaving out abnormally dry) into
+three, to see how much the mildest level drives the grouping. A :class:`ModelRun` builds each feature set
 once, keeps it materialised, and fits each (variant, k, seed) at most once,
 so sweeps over k and seeds share their fits.
 """
