@@ -16,7 +16,7 @@ from sevpanel.functions.dates import parse_date_key, valid_date_key
 from sevpanel.functions.joins import broadcast_if_small
 from sevpanel.functions.levels import levels_in
 from sevpanel.functions.ordering import with_position
-from sevpanel.operators.cleaning import cap_upper, drop_columns, parse_dates
+from sevpanel.session import materialize
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -294,23 +294,56 @@ def companions_to_long(wide: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataF
 def raw_panel_audit(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """One report row per check on the raw panel: sizes, keys, NULLs, bad values.
 
-    Three scans, each reading only the columns it needs: one aggregate for
-    the row-level counts (its only distinct count, the level domain, is tiny),
-    one over the distinct (area, week key) pairs for key and date counts, and
-    the cleaning's own deduplication for the number of repeated rows.
+    The raw rows are read once and grouped by the cleaned row plus the stored
+    week key, counting copies and the NULLs of the dropped columns on the way;
+    repeats collapse inside each partition before the one large shuffle, so a
+    huge group of copies costs one row per partition. The grouped table is
+    fixed in the checkpoint folder (this runs a job when the report is built)
+    and every check is an aggregate over it; only the (area, week key) pairs
+    need a second, pre-aggregated shuffle.
     """
     key = F.col(spec.date_key)
+    pop = F.col(spec.pop_share)
+    capped = F.when(pop > spec.cap, F.lit(float(spec.cap))).otherwise(pop).cast("double")
+    cols = [spec.entity, spec.state, spec.date_key, spec.level, spec.share, "area_total", "__pop", "pop_total"]
+    dropped = [c for c in raw.columns if c not in cols and c != spec.pop_share]
+    groups = raw.select(*[F.col(c) for c in cols if c != "__pop"], capped.alias("__pop"),
+                        F.col(spec.pop_share).alias("__raw_pop"), *dropped).groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.count_if(F.col("__raw_pop").isNull()).alias("__null_pop"),
+        F.count_if(F.col("__raw_pop") > spec.cap).alias("__over"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in dropped],
+    )
+    groups = materialize(groups)
+    n = F.col("__n")
     valid = F.coalesce(valid_date_key(key, spec.date_format), F.lit(False))
     known_level = F.coalesce(levels_in(F.col(spec.level), spec.levels), F.lit(False))
-    row_checks = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in raw.columns],
-        F.count_if(~valid).alias("bad_dates"),
-        F.count_if(F.col(spec.pop_share) > spec.cap).alias("pop_pct_over_100"),
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, n).otherwise(0))
+
+    null_checks = []
+    for c in raw.columns:
+        if c == spec.pop_share:
+            null_checks.append(F.sum("__null_pop").alias(f"null_{c}"))
+        elif c in dropped:
+            null_checks.append(F.sum(f"__null_{c}").alias(f"null_{c}"))
+        else:
+            null_checks.append(rows_where(F.col(c).isNull()).alias(f"null_{c}"))
+    # A cleaned row is a group with a valid week; groups with a malformed week
+    # differ only in that key and collapse into one clean row per remaining value.
+    row_checks = groups.agg(
+        F.sum(n).alias("rows"),
+        *null_checks,
+        rows_where(~valid).alias("bad_dates"),
+        F.sum("__over").alias("pop_pct_over_100"),
         _distinct_count([spec.level]).alias("levels"),
-        F.count_if(~known_level).alias("unknown_level_rows"),
+        rows_where(~known_level).alias("unknown_level_rows"),
+        F.count_if(valid).alias("__clean_valid"),
     )
-    pairs = raw.select(spec.entity, spec.date_key).distinct()
+    bad_rows = groups.filter(~valid).select(*[c for c in cols if c != spec.date_key]).distinct()
+    clean_bad = bad_rows.agg(F.count(F.lit(1)).alias("__clean_bad"))
+    pairs = groups.groupBy(spec.entity, spec.date_key).agg(F.count(F.lit(1)).alias("__g"))
     good_key = F.when(valid, key)
     key_checks = pairs.agg(
         F.count(F.lit(1)).alias("area_weeks"),
@@ -319,13 +352,14 @@ def raw_panel_audit(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
         F.max(good_key).alias("last_date"),
         F.count_distinct(good_key).alias("dates"),
     )
-    prepared = cap_upper(parse_dates(drop_columns(raw, spec=spec), spec), spec.pop_share, spec.cap)
-    dup = duplicate_report(prepared).select(F.col("removed").alias("duplicates_removed"))
-    parts = [row_checks, key_checks, dup]
     report = None
-    for part in parts:
-        rows = part.select(*[F.col(c).cast("long").alias(c) for c in part.columns]).unpivot(
+    for part in (row_checks.drop("__clean_valid"), key_checks):
+        part_rows = part.select(*[F.col(c).cast("long").alias(c) for c in part.columns]).unpivot(
             [], part.columns, "check", "value")
-        report = rows if report is None else report.unionByName(rows)
+        report = part_rows if report is None else report.unionByName(part_rows)
+    dup = row_checks.select("rows", "__clean_valid").unionByName(
+        clean_bad.select(F.lit(0).cast("long").alias("rows"), F.col("__clean_bad").alias("__clean_valid")))
+    dup = dup.agg((F.sum("rows") - F.sum("__clean_valid")).cast("long").alias("value")).select(
+        F.lit("duplicates_removed").alias("check"), "value")
     columns = row_checks.select(F.lit("columns").alias("check"), F.lit(len(raw.columns)).cast("long").alias("value"))
-    return report.unionByName(columns)
+    return report.unionByName(dup).unionByName(columns)
