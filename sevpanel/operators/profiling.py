@@ -363,3 +363,29 @@ def raw_panel_audit(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
         F.lit("duplicates_removed").alias("check"), "value")
     columns = row_checks.select(F.lit("columns").alias("check"), F.lit(len(raw.columns)).cast("long").alias("value"))
     return report.unionByName(dup).unionByName(columns)
+
+
+def null_counts_from_audit(audit: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """NULLs per column of the parsed panel, read off a raw panel audit.
+
+    Parsing only changes the week key, and a parsed week is NULL exactly when
+    the stored key is missing or malformed (the audit's ``bad_dates``).
+    """
+    checks = {c: f"null_{c}" for c in (spec.entity, spec.state, spec.level, *spec.measures)}
+    checks[spec.date] = "bad_dates"
+    source = None
+    for column, check in checks.items():
+        cond = F.col("check") == check
+        source = F.when(cond, F.lit(column)) if source is None else source.when(cond, F.lit(column))
+    return audit.select(source.alias("column_name"), F.col("value").alias("n_null")).filter(
+        F.col("column_name").isNotNull())
+
+
+def duplicate_report_from_audit(audit: DataFrame) -> DataFrame:
+    """Rows before and after deduplication, read off a raw panel audit."""
+    def value(name):
+        return F.max(F.when(F.col("check") == name, F.col("value")))
+
+    return audit.agg(value("rows").alias("rows_before"),
+                     (value("rows") - value("duplicates_removed")).alias("rows_after"),
+                     value("duplicates_removed").alias("removed"))

@@ -153,7 +153,9 @@ def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
     """Run the whole analysis from the raw tables and write every result.
 
     The raw panel is cleaned once and written; every later step reads that
-    table, so the deduplication shuffle happens once. Each result is written
+    table, so the deduplication shuffle happens once. The audit is written
+    next, and the NULL counts and duplicate report are read off it instead of
+    scanning the raw panel again. Each result is written
     with overwrite under ``out_dir/<result>``, so a rerun after a stop
     replaces partial output. Returns a manifest of (result, row count).
     """
@@ -166,13 +168,14 @@ def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
     drought = cleaning.filter_levels(clean, spec)
     areas = tables.areas(spark)
     monthly = severity.monthly_severity_index(clean, spec)
+    audit_path = write_result(profiling.raw_panel_audit(raw, spec).coalesce(1),
+                              _t(out_dir, "raw_panel_audit"))
+    audit = read_result(spark, audit_path)
     steps = {
-        "raw_panel_audit": lambda: profiling.raw_panel_audit(raw, spec),
         "reconcile_companion_counts": lambda: profiling.reconcile_counts(raw, tables.wide(spark), spec),
-        "null_counts": lambda: profiling.null_counts(raw_parsed),
+        "null_counts": lambda: profiling.null_counts_from_audit(audit, spec),
         "describe_measures": lambda: profiling.describe_measures(raw_parsed, spec),
-        "duplicate_report": lambda: profiling.duplicate_report(
-            cleaning.cap_upper(raw_parsed, spec.pop_share, spec.cap)),
+        "duplicate_report": lambda: profiling.duplicate_report_from_audit(audit),
         "distinct_levels": lambda: profiling.distinct_levels(clean, spec),
         "date_coverage": lambda: profiling.date_coverage(clean, spec),
         "mean_by_date": lambda: summaries.mean_by_date(non_base, spec),
@@ -189,7 +192,7 @@ def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
             severity.annual_severity_index(clean, spec), spec),
         "severity_frames": lambda: severity.severity_frames(monthly, areas, spec),
     }
-    counts = {"ingest_clean_panel": clean.count()}
+    counts = {"ingest_clean_panel": clean.count(), "raw_panel_audit": audit.count()}
 
     def run_step(name: str) -> tuple[str, int]:
         path = write_result(steps[name](), _t(out_dir, name))

@@ -163,3 +163,12 @@ def test_read_companions_splits_by_measure(spark):
     for m, df in parts.items():
         n = con.execute(f"SELECT count(*) FROM drought_wide WHERE measure = '{m}'").fetchall()[0][0]
         assert df.count() == n
+
+
+def test_counts_read_off_the_audit_match_direct_counts(spark, scratch_dir):
+    from sevpanel.operators import profiling
+    folder = sf_dir("odd")
+    audit = jobs.raw_panel_audit(spark, folder, scratch_dir)
+    assert_same_rows(rows_of(profiling.null_counts_from_audit(audit)), rows_of(q.null_counts(spark, folder)))
+    assert_same_rows(rows_of(profiling.duplicate_report_from_audit(audit)),
+                     rows_of(q.duplicate_report(spark, folder)))
