@@ -67,15 +67,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm
@@ -89,6 +80,5 @@ __all__ = [
     "work_root",
     "new_run_dir",
     "materialize",
-    "local_path",
     "path_exists",
 ]
