@@ -85,3 +85,58 @@ def test_revision_stream_matches_batch_merge(spark, scratch_dir, sf):
     stage(files, source, 4)
     got = revision_stream_upsert(spark, source, *args, max_files_per_trigger=2)
     assert_same_rows(rows_of(got), rows_of(q.revised_panel(spark, folder)))
+
+
+class Crash(RuntimeError):
+    """Raised on purpose to stop a stream in the middle of a micro-batch."""
+
+
+def crash_once(monkeypatch, module, name, after_calls):
+    real = getattr(module, name)
+    calls = {"n": 0}
+
+    def flaky(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == after_calls:
+            raise Crash("stopped in the middle of a micro-batch")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, flaky)
+
+
+def test_monthly_index_survives_a_crash_between_its_two_tables(spark, scratch_dir, monkeypatch):
+    from sevpanel.streaming import tables
+    folder = sf_dir("sf0.001")
+    table = pq.read_table(os.path.join(folder, "drought_long.parquet"))
+    files = split_into_files(table, os.path.join(scratch_dir, "all"), 3)
+    source = os.path.join(scratch_dir, "source")
+    args = (os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "index"),
+            os.path.join(scratch_dir, "progress"))
+    stage(files, source, 3)
+    # The second batch appends its clean rows, then fails before the index is replaced.
+    crash_once(monkeypatch, tables, "replace_years", 2)
+    with pytest.raises(Exception):
+        streaming_monthly_index(spark, source, *args, max_files_per_trigger=1)
+    monkeypatch.undo()
+    got = streaming_monthly_index(spark, source, *args, max_files_per_trigger=1)
+    assert_same_rows(rows_of(got), rows_of(q.monthly_severity_index(spark, folder)))
+
+
+def test_revision_stream_survives_a_crash_between_panel_and_winners(spark, scratch_dir, monkeypatch):
+    from sevpanel.streaming import tables
+    folder = sf_dir("odd")
+    revs = pq.read_table(os.path.join(folder, "drought_revisions.parquet"))
+    files = split_into_files(revs, os.path.join(scratch_dir, "all"), 3)
+    source = os.path.join(scratch_dir, "source")
+    panel = os.path.join(scratch_dir, "panel")
+    write_partitioned_clean_panel(spark, folder, panel)
+    areas = read_areas(spark, os.path.join(folder, "areas.parquet"))
+    args = (panel, os.path.join(scratch_dir, "winners"), areas, os.path.join(scratch_dir, "progress"))
+    stage(files, source, 3)
+    # Calls alternate panel, winners: the fourth call is the second batch's winners update.
+    crash_once(monkeypatch, tables, "replace_years", 4)
+    with pytest.raises(Exception):
+        revision_stream_upsert(spark, source, *args, max_files_per_trigger=1)
+    monkeypatch.undo()
+    got = revision_stream_upsert(spark, source, *args, max_files_per_trigger=1)
+    assert_same_rows(rows_of(got), rows_of(q.revised_panel(spark, folder)))
