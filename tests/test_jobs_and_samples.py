@@ -172,3 +172,10 @@ def test_counts_read_off_the_audit_match_direct_counts(spark, scratch_dir):
     assert_same_rows(rows_of(profiling.null_counts_from_audit(audit)), rows_of(q.null_counts(spark, folder)))
     assert_same_rows(rows_of(profiling.duplicate_report_from_audit(audit)),
                      rows_of(q.duplicate_report(spark, folder)))
+
+
+def test_command_line_runs_a_job(spark, scratch_dir, capsys):
+    from sevpanel.__main__ import main
+    assert main(["period-change", "--data", sf_dir("sf0.001"), "--out", scratch_dir]) == 0
+    assert "period-change: 20 rows" in capsys.readouterr().out
+    assert os.path.isdir(os.path.join(scratch_dir, "period_change"))
