@@ -91,12 +91,15 @@ def clamp(col, low: float = 0.0, high: float = 5.0):
     return F.when(col < low, F.lit(low)).when(col > high, F.lit(high)).otherwise(col).cast("double")
 
 
-def severity_frames(monthly: DataFrame, areas: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def severity_frames(monthly: DataFrame, areas: DataFrame | None, spec: PanelSpec = DEFAULT_SPEC,
+                    key: str | None = None) -> DataFrame:
     """The table behind an animated monthly map.
 
     Each (area, month) gets its state from the area register, a frame number
     shared by all areas in that month, the index clamped to the 0 to 5 scale
-    and the legend level nearest to it. Frames are numbered over the distinct
+    and the legend level nearest to it. With ``areas=None`` the rows are keyed
+    by ``key`` (for example the state) and no register is joined. Frames are
+    numbered over the distinct
     months present; that set is bounded by the calendar span of the panel
     (twelve rows a year), not by the number of areas, and is broadcast after
     a size check.
@@ -104,20 +107,22 @@ def severity_frames(monthly: DataFrame, areas: DataFrame, spec: PanelSpec = DEFA
     rows = monthly.filter(F.col("year").isNotNull())
     months = rows.select("year", "month").distinct()
     frames = with_position(months, [F.col("year").asc(), F.col("month").asc()], "frame")
-    register = areas.select(F.col(spec.entity), F.col(spec.state))
     clamped = clamp(F.col("severity_index"))
     legend = None
     for name, weight in zip(spec.levels, spec.weights):
         cond = F.col("__band") == weight
         legend = F.when(cond, F.lit(name)) if legend is None else legend.when(cond, F.lit(name))
+    out = rows.join(broadcast_if_small(frames, 100_000), ["year", "month"], "inner")
+    if areas is not None:
+        out = out.join(areas.select(F.col(spec.entity), F.col(spec.state)), spec.entity, "left")
+        keys = [spec.entity, spec.state]
+    else:
+        keys = [key or spec.state]
     return (
-        rows.join(broadcast_if_small(frames, 100_000), ["year", "month"], "inner")
-        .join(register, spec.entity, "left")
-        .withColumn("index_clamped", clamped)
+        out.withColumn("index_clamped", clamped)
         .withColumn("__band", F.floor(F.col("index_clamped") + F.lit(0.5)).cast("int"))
         .withColumn("legend_level", legend)
-        .select(spec.entity, spec.state, "year", "month", "year_month", "frame",
-                "index_clamped", "legend_level")
+        .select(*keys, "year", "month", "year_month", "frame", "index_clamped", "legend_level")
     )
 
 

@@ -454,3 +454,9 @@ def state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_monthly_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly severity index per state, the mean over its reporting areas."""
     return severity.state_monthly_severity_index(clean(spark, data_dir), SPEC)
+
+
+def state_severity_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The animated state map's table: each state's monthly index clamped, with legend and frame."""
+    monthly = state_monthly_severity_index(spark, data_dir).drop("n_areas")
+    return severity.severity_frames(monthly, None, SPEC, key=SPEC.state)

@@ -466,3 +466,20 @@ SELECT state_abb, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS I
   count(DISTINCT area_id) AS n_areas
 FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2, 3, 4
 """)
+
+STATE_SEVERITY_FRAMES = _with_clean(f"""
+, m AS (
+  SELECT state_abb, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+    CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month,
+    sum(area_pct * {WEIGHT}) / 100.0 / count(DISTINCT area_id) AS severity_index
+  FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2, 3, 4),
+f AS (SELECT year, month, CAST(row_number() OVER (ORDER BY year, month) AS INT) AS frame
+      FROM (SELECT DISTINCT year, month FROM m)),
+c AS (SELECT m.state_abb, m.year, m.month, m.year_month, f.frame,
+        CASE WHEN severity_index < 0 THEN 0.0 WHEN severity_index > 5 THEN 5.0
+             ELSE severity_index END AS index_clamped
+      FROM m JOIN f USING (year, month))
+SELECT *, CASE CAST(floor(index_clamped + 0.5) AS INT) WHEN 0 THEN 'None' WHEN 1 THEN 'D0'
+  WHEN 2 THEN 'D1' WHEN 3 THEN 'D2' WHEN 4 THEN 'D3' WHEN 5 THEN 'D4' END AS legend_level
+FROM c
+""")

@@ -58,6 +58,7 @@ PAIRS = {
     "latest_revisions": (q.latest_revisions, sql.LATEST_REVISIONS),
     "revised_panel": (q.revised_panel, sql.REVISION_MERGE),
     "state_monthly_severity_index": (q.state_monthly_severity_index, sql.STATE_MONTHLY_SEVERITY_INDEX),
+    "state_severity_frames": (q.state_severity_frames, sql.STATE_SEVERITY_FRAMES),
 }
 
 
