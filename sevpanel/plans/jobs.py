@@ -194,18 +194,21 @@ def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
     }
     counts = {"ingest_clean_panel": clean.count(), "raw_panel_audit": audit.count()}
 
+    run = modeling.ModelRun(non_base, spec)
+    variants = {"cluster_profiles_all_levels": modeling.ALL_LEVELS,
+                "cluster_profiles_no_d0": modeling.NO_D0}
+
     def run_step(name: str) -> tuple[str, int]:
+        if name in variants:
+            return name, publish_clusters(run, variants[name], areas, _t(out_dir, name)).count()
         path = write_result(steps[name](), _t(out_dir, name))
         return name, read_result(spark, path).count()
 
-    # The steps are independent; submitting them from a few threads lets
-    # Spark's scheduler run their small jobs side by side.
+    # The steps are independent (each variant has its own features and fits);
+    # submitting them from a few threads lets Spark's scheduler run their
+    # small jobs side by side. The clusterings go first: they take longest.
     with ThreadPoolExecutor(max_workers=parallel_steps) as pool:
-        counts.update(dict(pool.map(run_step, list(steps))))
-    run = modeling.ModelRun(non_base, spec)
-    for name, variant in (("cluster_profiles_all_levels", modeling.ALL_LEVELS),
-                          ("cluster_profiles_no_d0", modeling.NO_D0)):
-        counts[name] = publish_clusters(run, variant, areas, _t(out_dir, name)).count()
+        counts.update(dict(pool.map(run_step, [*variants, *steps])))
     manifest = spark.createDataFrame([(name, int(counts[name])) for name in FULL_RUN_RESULTS],
                                      "result string, n_rows bigint")
     write_result(manifest.coalesce(1), _t(out_dir, "manifest"))
