@@ -483,3 +483,27 @@ SELECT *, CASE CAST(floor(index_clamped + 0.5) AS INT) WHEN 0 THEN 'None' WHEN 1
   WHEN 2 THEN 'D1' WHEN 3 THEN 'D2' WHEN 4 THEN 'D3' WHEN 5 THEN 'D4' END AS legend_level
 FROM c
 """)
+
+
+def _feature_sql(levels: tuple[str, ...]) -> str:
+    cells = ",\n  ".join(f"avg(CASE WHEN drought_lvl = '{lv}' THEN area_pct END) AS {lv.lower()}"
+                         for lv in levels)
+    return f"SELECT area_id,\n  {cells}\nFROM rows GROUP BY area_id"
+
+
+FEATURE_MATRIX_ALL_LEVELS = _with_rows(_feature_sql(("D0", "D1", "D2", "D3", "D4")))
+
+FEATURE_MATRIX_NO_D0 = _with_rows(_feature_sql(("D1", "D2", "D3", "D4")))
+
+TABLE_SHAPE = _with_rows(f"""
+SELECT count(*) AS n_rows, CAST(6 AS INT) AS n_columns FROM ({_feature_sql(("D0", "D1", "D2", "D3", "D4"))})
+""")
+
+STANDARDIZE_FEATURES = _with_rows(f"""
+, fm AS ({_feature_sql(("D0", "D1", "D2", "D3", "D4"))}),
+s AS (SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in ("d0", "d1", "d2", "d3", "d4"))}
+      FROM fm)
+SELECT area_id, {", ".join(
+    f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE 0.0 END AS z_{c}" for c in ("d0", "d1", "d2", "d3", "d4"))}
+FROM fm CROSS JOIN s
+""")

@@ -169,3 +169,43 @@ def test_seed_assignments_and_agreement(spark):
         a = runs[(runs.variant == row.variant) & (runs.seed == row.seed_a)].sort_values("area_id")
         b = runs[(runs.variant == row.variant) & (runs.seed == row.seed_b)].sort_values("area_id")
         assert math.isclose(row.ari, brute_ari(list(a.cluster), list(b.cluster)), abs_tol=1e-12)
+
+
+def test_cluster_tables_follow_from_the_assignment(spark):
+    folder = sf_dir("sf0.001")
+    fm = q.feature_matrix_all_levels(spark, folder).toPandas().set_index("area_id")
+    z = q.standardize_features(spark, folder).toPandas().set_index("area_id")
+    assigned = q.kmeans_assign(spark, folder).toPandas().set_index("area_id")["cluster"]
+    feats = ["d0", "d1", "d2", "d3", "d4"]
+    prof = q.cluster_profiles(spark, folder).toPandas().set_index("cluster")
+    cent = q.cluster_centers(spark, folder).toPandas().set_index("cluster")
+    for c, members in assigned.groupby(assigned):
+        ids = members.index
+        assert prof.loc[c, "n_areas"] == len(ids)
+        for f in feats:
+            assert math.isclose(prof.loc[c, f"mean_{f}"], fm.loc[ids, f].mean(), rel_tol=1e-9, abs_tol=1e-12)
+            assert abs(cent.loc[c, f"c_{f}"] - z.loc[ids, f"z_{f}"].mean()) <= 0.00005 + 1e-12
+    # Severity order: the weighted raw profile rises with the cluster number.
+    sev = [(prof.loc[c, [f"mean_{f}" for f in feats]] * [1, 2, 3, 4, 5]).sum() for c in sorted(prof.index)]
+    assert sev == sorted(sev)
+    radar = q.radar_profile(spark, folder).toPandas()
+    assert len(radar) == 5 * len(prof)
+    assert math.isclose(radar["axis_limit"].iloc[0], 1.1 * radar["value"].max(), rel_tol=1e-12)
+    assert set(radar["angle"].round(9)) == {round(2 * math.pi * i / 5, 9) for i in range(5)}
+    labels = q.label_clusters(spark, folder).toPandas().set_index("area_id")
+    names = ["Low drought", "Moderate drought", "Moderate-high drought", "Severe drought"]
+    assert all(labels.loc[a, "cluster_name"] == names[c] for a, c in assigned.items())
+
+
+def test_feature_ablation_values_follow_from_its_clusters(spark):
+    folder = sf_dir("sf0.001")
+    abl = q.feature_ablation(spark, folder).toPandas().set_index("area_id")
+    z_all = q.standardize_features(spark, folder).toPandas().set_index("area_id")
+    cols_all = ["z_d0", "z_d1", "z_d2", "z_d3", "z_d4"]
+    pts = z_all.loc[abl.index, cols_all].to_numpy()
+    labels = abl["cluster_all"].to_numpy()
+    wcss = sum(((pts[labels == c] - pts[labels == c].mean(axis=0)) ** 2).sum() for c in set(labels))
+    assert math.isclose(abl["wcss_all"].iloc[0], wcss, rel_tol=1e-9)
+    assert math.isclose(abl["silhouette_all"].iloc[0], brute_silhouette(pts, labels), rel_tol=1e-9)
+    assert math.isclose(abl["ari"].iloc[0], brute_ari(list(labels), list(abl["cluster_no_d0"])), abs_tol=1e-12)
+    assert abl["cluster_no_d0"].max() <= 2

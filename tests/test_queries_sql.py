@@ -59,6 +59,9 @@ PAIRS = {
     "revised_panel": (q.revised_panel, sql.REVISION_MERGE),
     "state_monthly_severity_index": (q.state_monthly_severity_index, sql.STATE_MONTHLY_SEVERITY_INDEX),
     "state_severity_frames": (q.state_severity_frames, sql.STATE_SEVERITY_FRAMES),
+    "feature_matrix_all_levels": (q.feature_matrix_all_levels, sql.FEATURE_MATRIX_ALL_LEVELS),
+    "feature_matrix_no_d0": (q.feature_matrix_no_d0, sql.FEATURE_MATRIX_NO_D0),
+    "table_shape": (q.table_shape, sql.TABLE_SHAPE),
 }
 
 
@@ -69,3 +72,8 @@ def test_query_matches_reference_sql(spark, name, sf):
     folder = sf_dir(sf)
     df = func(spark, folder)
     compare_with_sql(df, text, folder)
+
+
+def test_standardized_features_match_sql(spark):
+    folder = sf_dir("sf0.001")
+    compare_with_sql(q.standardize_features(spark, folder), sql.STANDARDIZE_FEATURES, folder)
