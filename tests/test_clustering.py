@@ -209,3 +209,35 @@ def test_feature_ablation_values_follow_from_its_clusters(spark):
     assert math.isclose(abl["silhouette_all"].iloc[0], brute_silhouette(pts, labels), rel_tol=1e-9)
     assert math.isclose(abl["ari"].iloc[0], brute_ari(list(labels), list(abl["cluster_no_d0"])), abs_tol=1e-12)
     assert abl["cluster_no_d0"].max() <= 2
+
+
+def test_sweeps_report_their_fits(spark):
+    from sevpanel.plans import modeling
+    run = modeling.ModelRun(q.non_baseline(spark, sf_dir("sf0.001")))
+    elbow = {(r["variant"], r["k"]): r["wcss"] for r in run.elbow(ks=(2, 5)).collect()}
+    sweep = {(r["variant"], r["k"]): r["silhouette"] for r in run.silhouette_sweep(ks=(2, 5)).collect()}
+    for variant in modeling.VARIANTS.values():
+        for k in (2, 5):
+            got = run.assignment(variant, k).toPandas()
+            pts = got[variant.z_columns].to_numpy()
+            labels = got["cluster"].to_numpy()
+            wcss = sum(((pts[labels == c] - pts[labels == c].mean(axis=0)) ** 2).sum() for c in set(labels))
+            assert math.isclose(elbow[(variant.name, k)], wcss, rel_tol=1e-9)
+            assert math.isclose(sweep[(variant.name, k)], brute_silhouette(pts, labels), rel_tol=1e-9)
+            _check_fixed_point(got.to_dict("records"), variant.z_columns, k)
+    stab = run.seed_stability(seeds=(42, 7)).toPandas()
+    assert len(stab) == 4 and set(stab["k"]) == {3, 4}
+
+
+def test_state_clusters_are_a_fixed_point(spark):
+    folder = sf_dir("sf0.001")
+    got = q.state_clusters(spark, folder).toPandas()
+    assert got["state_abb"].is_unique
+    feats = ["d0", "d1", "d2", "d3", "d4"]
+    x = got[feats].to_numpy()
+    z = (x - x.mean(axis=0)) / np.where(x.std(axis=0, ddof=1) > 0, x.std(axis=0, ddof=1), 1)
+    z[:, x.std(axis=0, ddof=1) == 0] = 0.0
+    rows = [dict(zip([f"z_{f}" for f in feats], p), cluster=c) for p, c in zip(z, got["cluster"])]
+    _check_fixed_point(rows, [f"z_{f}" for f in feats], 4)
+    sev = got.assign(s=x @ np.arange(1, 6)).groupby("cluster")["s"].mean()
+    assert list(sev) == sorted(sev)
