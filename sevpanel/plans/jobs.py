@@ -21,6 +21,8 @@ from sevpanel.operators import cleaning, clustering, evaluation, profiling, revi
 from sevpanel.operators import statistics, summaries
 from sevpanel.plans import modeling
 from sevpanel.session import materialize, new_run_dir, path_exists
+from sevpanel.sources import partitioned
+from sevpanel.sources.partitioned import YEAR
 from sevpanel.sources.schemas import CLEAN_SCHEMA
 from sevpanel.sources.sinks import read_result, write_result
 from sevpanel.sources.tables import PanelTables
@@ -31,12 +33,27 @@ def _t(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}"
 
 
+def write_clean_panel(clean: DataFrame, table: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write a clean panel as a year-partitioned table, replacing it; returns the table.
+
+    Readers filtering on years read only those folders, and jobs that change
+    some weeks (corrections, streams) rewrite only their years.
+    """
+    (clean.withColumn(YEAR, F.year(spec.date).cast("int")).write.mode("overwrite")
+     .partitionBy(YEAR).parquet(table))
+    return read_clean_panel(clean.sparkSession, table)
+
+
+def read_clean_panel(spark: SparkSession, table: str) -> DataFrame:
+    """A year-partitioned clean panel table, with the clean panel's columns."""
+    return partitioned.read_years(spark, table, CLEAN_SCHEMA).select(*CLEAN_SCHEMA.fieldNames())
+
+
 def ingest_clean_panel(spark: SparkSession, data_dir: str, out_dir: str,
                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Read the raw panel with its declared schema, clean it and write ``clean_panel``."""
     raw = PanelTables(data_dir).long(spark)
-    path = write_result(cleaning.clean_panel(raw, spec), _t(out_dir, "clean_panel"))
-    return read_result(spark, path, schema=CLEAN_SCHEMA)
+    return write_clean_panel(cleaning.clean_panel(raw, spec), _t(out_dir, "clean_panel"), spec)
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str,
@@ -48,7 +65,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str,
     raw = PanelTables(data_dir).long(spark)
     valid, invalid = cleaning.split_invalid(raw, spec)
     write_result(invalid, _t(out_dir, "quarantine"))
-    write_result(cleaning.clean_panel(valid, spec), _t(out_dir, "clean_panel"))
+    write_clean_panel(cleaning.clean_panel(valid, spec), _t(out_dir, "clean_panel"), spec)
     return read_result(spark, _t(out_dir, "quarantine"))
 
 
@@ -124,19 +141,23 @@ def revision_merge(spark: SparkSession, data_dir: str, table_dir: str,
                    spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Apply the winning corrections to the stored clean panel at ``table_dir``.
 
-    When the table does not exist yet it is first built from the raw panel.
-    The merged panel is materialised in the checkpoint folder before the
-    table is overwritten, because Spark cannot overwrite a table it is still
-    reading. Rerunning with the same corrections leaves the table unchanged.
+    The table is year-partitioned (:func:`write_clean_panel`); when it does
+    not exist yet it is first built from the raw panel. Only the years the
+    winning corrections fall in are read, merged and overwritten. Rerunning
+    with the same corrections leaves the table unchanged.
     """
     tables = PanelTables(data_dir)
     if not path_exists(spark, table_dir):
-        write_result(cleaning.clean_panel(tables.long(spark), spec), table_dir)
-    current = read_result(spark, table_dir, schema=CLEAN_SCHEMA)
-    merged = revisions.apply_revisions(current, tables.revisions(spark), tables.areas(spark), spec)
-    merged = materialize(merged)
-    write_result(merged, table_dir)
-    return read_result(spark, table_dir, schema=CLEAN_SCHEMA)
+        write_clean_panel(cleaning.clean_panel(tables.long(spark), spec), table_dir, spec)
+    winners = revisions.latest_revisions(tables.revisions(spark), spec)
+    rows = revisions.winners_as_panel_rows(winners, tables.areas(spark), spec)
+    rows = materialize(rows.withColumn(YEAR, F.year(spec.date).cast("int")))
+    years = partitioned.batch_years(rows)
+    if years:
+        current = partitioned.read_years(spark, table_dir, CLEAN_SCHEMA, years)
+        merged = revisions.apply_winners(current.select(*CLEAN_SCHEMA.fieldNames(), YEAR), rows, spec)
+        partitioned.replace_years(merged, table_dir)
+    return read_clean_panel(spark, table_dir)
 
 
 FULL_RUN_RESULTS = (
@@ -162,8 +183,7 @@ def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
     tables = PanelTables(data_dir)
     raw = tables.long(spark)
     raw_parsed = cleaning.parse_dates(cleaning.drop_columns(raw, spec=spec), spec)
-    clean_path = write_result(cleaning.clean_panel(raw, spec), _t(out_dir, "ingest_clean_panel"))
-    clean = read_result(spark, clean_path, schema=CLEAN_SCHEMA)
+    clean = write_clean_panel(cleaning.clean_panel(raw, spec), _t(out_dir, "ingest_clean_panel"), spec)
     non_base = cleaning.drop_baseline(clean, spec)
     drought = cleaning.filter_levels(clean, spec)
     areas = tables.areas(spark)
@@ -266,12 +286,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_partitioned_clean_panel(spark: SparkSession, data_dir: str, table: str,
                                   spec: PanelSpec = DEFAULT_SPEC) -> None:
-    """Write the clean panel partitioned by year, the layout the streams update."""
-    from sevpanel.streaming.tables import YEAR
-
-    clean = cleaning.clean_panel(PanelTables(data_dir).long(spark), spec)
-    (clean.withColumn(YEAR, F.year(spec.date).cast("int")).write.mode("overwrite")
-     .partitionBy(YEAR).parquet(table))
+    """Clean the raw panel into a year-partitioned table, the layout the streams update."""
+    write_clean_panel(cleaning.clean_panel(PanelTables(data_dir).long(spark), spec), table, spec)
 
 
 def weekly_ingest_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:

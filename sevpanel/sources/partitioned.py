@@ -1,4 +1,10 @@
-"""Year-partitioned tables updated by micro-batches."""
+"""Year-partitioned tables that jobs update a few years at a time.
+
+The clean panel and the tables derived from it are stored partitioned by the
+year of their week. A job that changes some weeks reads only the partitions
+of their years and overwrites only those (dynamic partition overwrite), so
+its cost follows the change, not the size of the table.
+"""
 
 from __future__ import annotations
 

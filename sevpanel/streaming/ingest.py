@@ -16,8 +16,8 @@ from sevpanel.operators.cleaning import clean_panel
 from sevpanel.session import materialize
 from sevpanel.sources.schemas import CLEAN_SCHEMA, RAW_SCHEMA
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
-from sevpanel.streaming import tables
-from sevpanel.streaming.tables import YEAR
+from sevpanel.sources import partitioned as tables
+from sevpanel.sources.partitioned import YEAR
 
 
 def null_safe_anti(new: DataFrame, stored: DataFrame, cols: list[str]) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from sevpanel.operators.severity import monthly_severity_index
 from sevpanel.sources.schemas import CLEAN_SCHEMA
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
-from sevpanel.streaming import tables
+from sevpanel.sources import partitioned as tables
 from sevpanel.streaming.ingest import null_safe_anti, read_raw_stream, store_new_clean_rows
-from sevpanel.streaming.tables import YEAR
+from sevpanel.sources.partitioned import YEAR
 
 INDEX_SCHEMA = StructType([
     StructField("area_id", LongType(), True),

@@ -20,8 +20,8 @@ from sevpanel.operators.revisions import apply_winners, latest_revisions, revisi
 from sevpanel.session import materialize
 from sevpanel.sources.schemas import CLEAN_SCHEMA, REVISIONS_SCHEMA
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
-from sevpanel.streaming import tables
-from sevpanel.streaming.tables import YEAR
+from sevpanel.sources import partitioned as tables
+from sevpanel.sources.partitioned import YEAR
 
 WINNER_SCHEMA = REVISIONS_SCHEMA  # stored without ``note``; read with this schema it is NULL
 

@@ -105,7 +105,7 @@ def crash_once(monkeypatch, module, name, after_calls):
 
 
 def test_monthly_index_survives_a_crash_between_its_two_tables(spark, scratch_dir, monkeypatch):
-    from sevpanel.streaming import tables
+    from sevpanel.sources import partitioned as tables
     folder = sf_dir("sf0.001")
     table = pq.read_table(os.path.join(folder, "drought_long.parquet"))
     files = split_into_files(table, os.path.join(scratch_dir, "all"), 3)
@@ -123,7 +123,7 @@ def test_monthly_index_survives_a_crash_between_its_two_tables(spark, scratch_di
 
 
 def test_revision_stream_survives_a_crash_between_panel_and_winners(spark, scratch_dir, monkeypatch):
-    from sevpanel.streaming import tables
+    from sevpanel.sources import partitioned as tables
     folder = sf_dir("odd")
     revs = pq.read_table(os.path.join(folder, "drought_revisions.parquet"))
     files = split_into_files(revs, os.path.join(scratch_dir, "all"), 3)
