@@ -37,10 +37,11 @@ def write_clean_panel(clean: DataFrame, table: str, spec: PanelSpec = DEFAULT_SP
     """Write a clean panel as a year-partitioned table, replacing it; returns the table.
 
     Readers filtering on years read only those folders, and jobs that change
-    some weeks (corrections, streams) rewrite only their years.
+    some weeks (corrections, streams) rewrite only their years. Rows are
+    sorted by week inside each file, so a filter on weeks skips row groups.
     """
-    (clean.withColumn(YEAR, F.year(spec.date).cast("int")).write.mode("overwrite")
-     .partitionBy(YEAR).parquet(table))
+    dated = partitioned.sorted_by(clean.withColumn(YEAR, F.year(spec.date).cast("int")), spec.date)
+    dated.write.mode("overwrite").partitionBy(YEAR).parquet(table)
     return read_clean_panel(clean.sparkSession, table)
 
 
@@ -156,7 +157,7 @@ def revision_merge(spark: SparkSession, data_dir: str, table_dir: str,
     if years:
         current = partitioned.read_years(spark, table_dir, CLEAN_SCHEMA, years)
         merged = revisions.apply_winners(current.select(*CLEAN_SCHEMA.fieldNames(), YEAR), rows, spec)
-        partitioned.replace_years(merged, table_dir)
+        partitioned.replace_years(merged, table_dir, spec.date)
     return read_clean_panel(spark, table_dir)
 
 

@@ -61,16 +61,36 @@ def batch_years(df: DataFrame) -> list[int | None]:
     return [r[YEAR] for r in df.select(YEAR).distinct().collect()]
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy(YEAR).parquet(path)
+def within_dates(df: DataFrame, date_col: str, dates: Iterable) -> DataFrame:
+    """Keep rows whose ``date_col`` is one of ``dates`` (None keeps NULL dates).
+
+    The list is pushed into the Parquet scan; with files sorted by date
+    (:func:`sorted_by`) whole row groups of other weeks are skipped.
+    """
+    wanted = [d for d in dates if d is not None]
+    cond: Column = F.col(date_col).isin(wanted) if wanted else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col(date_col).isNull()
+    return df.filter(cond)
+
+
+def sorted_by(df: DataFrame, date_col: str | None) -> DataFrame:
+    """Order rows by year and date inside each task before a partitioned write."""
+    if date_col is None:
+        return df
+    return df.sortWithinPartitions(YEAR, date_col)
+
+
+def append(df: DataFrame, path: str, date_col: str | None = None) -> None:
+    sorted_by(df, date_col).write.mode("append").partitionBy(YEAR).parquet(path)
 
 
-def replace_years(df: DataFrame, path: str) -> None:
+def replace_years(df: DataFrame, path: str, date_col: str | None = None) -> None:
     """Overwrite only the year partitions present in ``df``.
 
     The new contents are materialised first: they are usually computed from
     the same partitions, which Spark cannot overwrite while reading them.
     """
     fixed = materialize(df)
-    (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (sorted_by(fixed, date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(YEAR).parquet(path))

@@ -42,10 +42,13 @@ def store_new_clean_rows(batch: DataFrame, table: str, spec: PanelSpec = DEFAULT
     cleaned = clean_panel(batch, spec).withColumn(YEAR, F.year(spec.date).cast("int"))
     cleaned = materialize(cleaned)
     years = tables.batch_years(cleaned)
+    dates = [r[0] for r in cleaned.select(spec.date).distinct().collect()]
     stored = tables.read_years(spark, table, CLEAN_SCHEMA, years)
     cols = list(spec.clean_columns) + [YEAR]
-    fresh = cleaned if stored is None else null_safe_anti(cleaned, stored.select(*cols), cols)
-    tables.append(fresh, table)
+    if stored is not None:
+        stored = tables.within_dates(stored, spec.date, dates).select(*cols)
+    fresh = cleaned if stored is None else null_safe_anti(cleaned, stored, cols)
+    tables.append(fresh, table, spec.date)
     return cleaned
 
 

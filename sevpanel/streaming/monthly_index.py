@@ -48,7 +48,17 @@ def update_monthly_index(batch: DataFrame, clean_table: str, index_table: str,
     keys = cleaned.select(spec.entity, YEAR, month).distinct()
     years = tables.batch_years(cleaned)
     stored = tables.read_years(spark, clean_table, CLEAN_SCHEMA, years)
-    touched = _null_safe_semi(stored.withColumn("month", month), keys, key_cols)
+    span = cleaned.agg(F.min(spec.date).alias("lo"), F.max(spec.date).alias("hi"),
+                       F.count_if(F.col(spec.date).isNull()).alias("nulls")).collect()[0]
+    if span["lo"] is not None:
+        first = F.trunc(F.lit(span["lo"]), "month")
+        after = F.add_months(F.trunc(F.lit(span["hi"]), "month"), 1)
+        in_span = (F.col(spec.date) >= first) & (F.col(spec.date) < after)
+    else:
+        in_span = F.lit(False)
+    if span["nulls"]:
+        in_span = in_span | F.col(spec.date).isNull()
+    touched = _null_safe_semi(stored.filter(in_span).withColumn("month", month), keys, key_cols)
     fresh = monthly_severity_index(touched.drop(YEAR, "month"), spec).select(
         spec.entity, "month", "year_month", "severity_index", F.col("year").cast("int").alias(YEAR))
     current = tables.read_years(spark, index_table, INDEX_SCHEMA, years)

@@ -61,7 +61,7 @@ def apply_revision_batch(batch: DataFrame, panel_table: str, winners_table: str,
         merged = rows
     else:
         merged = apply_winners(current.select(*CLEAN_SCHEMA.fieldNames(), YEAR), rows, spec)
-    tables.replace_years(merged, panel_table)
+    tables.replace_years(merged, panel_table, spec.date)
     if stored is None:
         updated = changed
     else:

@@ -32,3 +32,21 @@ def test_rankings_have_no_single_partition_window(spark):
     for func in (q.rank_entities, q.period_change, q.profile_matrix, q.state_rank):
         plan = plan_of(func(spark, sf_dir("sf0.001")))
         assert "SinglePartition" not in plan and "Window" not in plan
+
+
+def test_partitioned_reads_prune_years_and_push_weeks(spark, scratch_dir):
+    import datetime
+    import os
+
+    from sevpanel.plans.jobs import ingest_clean_panel
+    from sevpanel.sources import partitioned
+    from sevpanel.sources.schemas import CLEAN_SCHEMA
+
+    ingest_clean_panel(spark, sf_dir("sf0.001"), scratch_dir)
+    table = os.path.join(scratch_dir, "clean_panel")
+    stored = partitioned.read_years(spark, table, CLEAN_SCHEMA, [2005])
+    week = partitioned.within_dates(stored, "obs_date", [datetime.date(2005, 3, 1)])
+    plan = plan_of(week)
+    assert re.search(r"PartitionFilters: \[.*year", plan)
+    assert re.search(r"PushedFilters: \[.*(In|EqualTo)\(obs_date", plan)
+    assert week.count() == week.filter("obs_date = DATE'2005-03-01'").count()
