@@ -64,43 +64,57 @@ class Clustering:
     sizes: list[int] = field(default_factory=list)
 
 
-def _means(df: DataFrame, cols: Sequence[str]) -> dict[int, tuple[int, list[float]]]:
-    rows = df.groupBy(_C).agg(F.count(F.lit(1)).alias("__n"),
-                              *[F.avg(c).alias(f"__m{i}") for i, c in enumerate(cols)]).collect()
-    return {r[_C]: (r["__n"], [r[f"__m{i}"] for i in range(len(cols))]) for r in rows}
+def _relabel(ids: Sequence[int]) -> Column:
+    """Map the cluster ids present to 0, 1, ... in ascending order."""
+    out = None
+    for pos, old in enumerate(ids):
+        cond = F.col(_C) == old
+        out = F.when(cond, F.lit(pos)) if out is None else out.when(cond, F.lit(pos))
+    return out
+
+
+def _group_stats(df: DataFrame, by: str, cols: Sequence[str], extra=()) -> list:
+    return df.groupBy(by).agg(F.count(F.lit(1)).alias("__n"),
+                              *[F.avg(c).alias(f"__m{i}") for i, c in enumerate(cols)],
+                              *extra).collect()
 
 
 def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centers: Sequence[Sequence[float]],
                       k: int, max_steps: int = 500) -> tuple[DataFrame, list[list[float]]]:
     """Refine an assignment until every point is nearest its own cluster's mean.
 
+    Each step is one job: points move to their nearest current mean (staying
+    on a tie), and one grouped aggregate returns both the new clusters' means
+    and how many points moved. The assignment is a chain of expressions over
+    the fixed input, checkpointed every few steps to keep the plan short.
     Returns the points with a ``__cluster`` column (0-based, dense) and the
     cluster means. An emptied cluster is re-seeded with the point farthest
     from its mean while there are more distinct points than clusters.
     """
-    df = materialize(points.withColumn(_C, nearest(cols, centers)))
+    df = points.withColumn(_C, nearest(cols, centers))
+    rows = _group_stats(df, _C, cols)
+    stats = {r[_C]: [r[f"__m{i}"] for i in range(len(cols))] for r in rows}
     distinct_points = None
-    for _ in range(max_steps):
-        stats = _means(df, cols)
+    for step in range(max_steps):
         ids = sorted(stats)
-        means = [stats[i][1] for i in ids]
-        relabel = None
-        for pos, old in enumerate(ids):
-            cond = F.col(_C) == old
-            relabel = F.when(cond, F.lit(pos)) if relabel is None else relabel.when(cond, F.lit(pos))
-        df = df.withColumn(_C, relabel)
+        means = [stats[i] for i in ids]
+        df = df.withColumn(_C, _relabel(ids))
         if len(means) < k:
             if distinct_points is None:
-                distinct_points = df.select(*cols).distinct().count()
+                distinct_points = points.select(*cols).distinct().count()
             if distinct_points > len(means):
                 own = F.element_at(F.array(*[_sq_dist(cols, m) for m in means]), F.col(_C) + 1)
                 far = df.withColumn("__d", own).orderBy(F.col("__d").desc()).limit(1).collect()[0]
                 means = means + [[far[c] for c in cols]]
         moved = df.withColumn("__next", nearest(cols, means, F.col(_C)))
-        changed = moved.filter(F.col("__next") != F.col(_C)).count()
-        if changed == 0 and len(means) == len(ids):
+        rows = _group_stats(moved, "__next", cols,
+                            [F.count_if(F.col("__next") != F.col(_C)).alias("__moved")])
+        if sum(r["__moved"] for r in rows) == 0 and len(means) == len(ids):
             return df, means
-        df = materialize(moved.withColumn(_C, F.col("__next")).drop("__next"))
+        df = moved.withColumn(_C, F.col("__next")).drop("__next")
+        if step % 8 == 7:
+            df = materialize(df)
+        stats = {r["__next"]: [r[f"__m{i}"] for i in range(len(cols))] for r in rows}
     raise RuntimeError("k-means refinement did not reach a fixed point")
 
 
@@ -136,22 +150,19 @@ def kmeans_cluster(
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     fitted, means = lloyd_fixed_point(base, z_cols, centers, k)
     sev = severity if severity is not None else F.lit(0.0)
+    own = F.element_at(F.array(*[_sq_dist(z_cols, m) for m in means]), F.col(_C) + 1)
     order = fitted.groupBy(_C).agg(F.avg(sev).alias("__sev"), F.min(key).alias("__first"),
-                                   F.count(F.lit(1)).alias("__n")).collect()
+                                   F.count(F.lit(1)).alias("__n"), F.sum(own).alias("__wcss")).collect()
     ranked = sorted(order, key=lambda r: (r["__sev"] if r["__sev"] is not None else math.inf,
                                           r["__first"]))
-    new_id = {r[_C]: i for i, r in enumerate(ranked)}
     relabel = None
-    for old, new in new_id.items():
-        cond = F.col(_C) == old
+    for new, r in enumerate(ranked):
+        cond = F.col(_C) == r[_C]
         relabel = F.when(cond, F.lit(new)) if relabel is None else relabel.when(cond, F.lit(new))
     assigned = fitted.withColumn("cluster", relabel.cast("int")).drop(_C)
     ordered_means = [means[r[_C]] for r in ranked]
-    own = F.element_at(F.array(*[_sq_dist(z_cols, m) for m in ordered_means]), F.col("cluster") + 1)
-    assigned = materialize(assigned.withColumn("__own", own))
-    wcss = assigned.agg(F.sum("__own")).collect()[0][0] or 0.0
-    return Clustering(assigned.drop("__own"), ordered_means, float(wcss), model,
-                      [r["__n"] for r in ranked])
+    wcss = sum(r["__wcss"] or 0.0 for r in ranked)
+    return Clustering(assigned, ordered_means, float(wcss), model, [r["__n"] for r in ranked])
 
 
 def severity_score(cols: Sequence[str], weights: Sequence[float]) -> Column:
