@@ -2,10 +2,10 @@
 
 Spark ML's ``KMeans`` (k-means|| initialisation, Spark's default iteration
 limit and tolerance) does the fit. Its last assignment need not be a fixed
-point when it stops on the iteration limit or the tolerance,
-so a few Lloyd steps follow, written as DataFrame expressions with the
-centres as literals: reassign every point to its nearest cluster mean
-(keeping its cluster on a tie) until no point moves. The result satisfies
+point when it stops on the iteration limit or the tolerance, so Lloyd steps
+follow, written as DataFrame expressions with the centres as literals:
+reassign every point to its nearest cluster mean (keeping its cluster on a
+tie) until no point moves, one pass over the points per step. The result satisfies
 the k-means fixed-point condition exactly. Clusters are then renumbered by
 ascending severity so that their ids and names do not depend on the ids the
 fit used internally.
