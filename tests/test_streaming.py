@@ -42,7 +42,7 @@ def stage(src_paths, folder, upto):
             os.link(p, target)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001"])
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_weekly_ingest_stream_restart(spark, scratch_dir, sf):
     table = pq.read_table(os.path.join(sf_dir(sf), "drought_long.parquet"))
     files = split_into_files(table, os.path.join(scratch_dir, "all"), 4)
@@ -56,8 +56,9 @@ def test_weekly_ingest_stream_restart(spark, scratch_dir, sf):
     assert_same_rows(rows_of(got), rows_of(q.clean(spark, sf_dir(sf))))
 
 
-def test_streaming_monthly_index_restart(spark, scratch_dir):
-    folder = sf_dir("sf0.001")
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_streaming_monthly_index_restart(spark, scratch_dir, sf):
+    folder = sf_dir(sf)
     table = pq.read_table(os.path.join(folder, "drought_long.parquet"))
     files = split_into_files(table, os.path.join(scratch_dir, "all"), 3)
     source = os.path.join(scratch_dir, "source")
