@@ -23,6 +23,7 @@ from sevpanel.plans import modeling
 from sevpanel.session import materialize, new_run_dir, path_exists
 from sevpanel.sources import partitioned
 from sevpanel.sources.partitioned import YEAR
+from sevpanel.sources.clean_store import read_clean_panel, write_clean_panel
 from sevpanel.sources.schemas import CLEAN_SCHEMA
 from sevpanel.sources.sinks import read_result, write_result
 from sevpanel.sources.tables import PanelTables
@@ -33,23 +34,6 @@ def _t(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}"
 
 
-def write_clean_panel(clean: DataFrame, table: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Write a clean panel as a year-partitioned table, replacing it; returns the table.
-
-    Readers filtering on years read only those folders, and jobs that change
-    some weeks (corrections, streams) rewrite only their years. Rows are
-    sorted by week inside each file, so a filter on weeks skips row groups.
-    """
-    dated = partitioned.sorted_by(clean.withColumn(YEAR, F.year(spec.date).cast("int")), spec.date)
-    dated.write.mode("overwrite").partitionBy(YEAR).parquet(table)
-    return read_clean_panel(clean.sparkSession, table)
-
-
-def read_clean_panel(spark: SparkSession, table: str) -> DataFrame:
-    """A year-partitioned clean panel table, with the clean panel's columns."""
-    return partitioned.read_years(spark, table, CLEAN_SCHEMA).select(*CLEAN_SCHEMA.fieldNames())
-
-
 def ingest_clean_panel(spark: SparkSession, data_dir: str, out_dir: str,
                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Read the raw panel with its declared schema, clean it and write ``clean_panel``."""

@@ -24,6 +24,7 @@ from sevpanel.operators import (
     summaries,
 )
 from sevpanel.plans import modeling
+from sevpanel.sources.clean_store import stored_clean_panel
 from sevpanel.sources.tables import PanelTables
 from sevpanel.spec import DEFAULT_SPEC
 
@@ -39,8 +40,13 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel of the folder's raw long table."""
-    return cleaning.clean_panel(raw(spark, data_dir), SPEC)
+    """The clean panel of the folder's raw long table.
+
+    It is cleaned once per input version and application and then read from
+    the stored table (see :mod:`sevpanel.sources.clean_store`).
+    """
+    return stored_clean_panel(spark, _tables(data_dir).path("drought_long"),
+                              lambda: cleaning.clean_panel(raw(spark, data_dir), SPEC), SPEC)
 
 
 def non_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,7 @@ def parse_dates_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel, without writing it."""
+    """The clean panel (the stored copy, built on first use)."""
     return clean(spark, data_dir)
 
 

@@ -179,3 +179,25 @@ def test_command_line_runs_a_job(spark, scratch_dir, capsys):
     assert main(["period-change", "--data", sf_dir("sf0.001"), "--out", scratch_dir]) == 0
     assert "period-change: 20 rows" in capsys.readouterr().out
     assert os.path.isdir(os.path.join(scratch_dir, "period_change"))
+
+
+def test_stored_clean_panel_follows_its_input(spark, scratch_dir):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from sevpanel.sources.clean_store import input_fingerprint
+    folder = os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    for name in ("drought_long", "areas"):
+        shutil.copy(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"), folder)
+    path = os.path.join(folder, "drought_long.parquet")
+    before = input_fingerprint(spark, path)
+    first = rows_of(q.clean(spark, folder))
+    assert_same_rows(rows_of(q.clean(spark, folder)), first)
+    compare_with_sql(q.clean(spark, folder), sql.INGEST_CLEAN_PANEL, folder)
+    # Replace the input with a smaller one: the stored copy must not be reused.
+    table = pq.read_table(path)
+    pq.write_table(table.slice(0, 600), path)
+    assert input_fingerprint(spark, path) != before
+    compare_with_sql(q.clean(spark, folder), sql.INGEST_CLEAN_PANEL, folder)

@@ -2,10 +2,15 @@
 
 import re
 
+from sevpanel.operators import cleaning, severity
 from sevpanel.plans import queries as q
 from tests.conftest import sf_dir
 
 
+def cleaned(spark):
+    return cleaning.clean_panel(q.raw(spark, sf_dir("sf0.001")))
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -16,18 +21,27 @@ def test_level_filter_reaches_the_scan(spark):
 
 
 def test_cleaning_reads_only_the_columns_it_keeps(spark):
-    plan = plan_of(q.monthly_severity_index(spark, sf_dir("sf0.001")))
+    plan = plan_of(severity.monthly_severity_index(cleaned(spark)))
     read = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     assert "area_pct" in read
     assert "stat_fmt" not in read and "valid_start" not in read and "valid_end" not in read
 
 
 def test_monthly_index_shuffles_twice(spark):
-    plan = plan_of(q.monthly_severity_index(spark, sf_dir("sf0.001")))
+    plan = plan_of(severity.monthly_severity_index(cleaned(spark)))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_sum" in plan
 
 
+def test_queries_read_the_stored_clean_panel(spark):
+    df = q.monthly_severity_index(spark, sf_dir("sf0.001"))
+    assert all("/sevpanel/clean_panel/" in f for f in df.inputFiles())
+    plan = plan_of(df)
+    assert plan.count("Exchange hashpartitioning") == 1
+    read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert "pop_total" not in read and "state_abb" not in read
+
+
 def test_rankings_have_no_single_partition_window(spark):
     for func in (q.rank_entities, q.period_change, q.profile_matrix, q.state_rank):
         plan = plan_of(func(spark, sf_dir("sf0.001")))
