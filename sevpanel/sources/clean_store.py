@@ -4,7 +4,7 @@ Cleaning ends in a whole-row deduplication, the one full shuffle of the raw
 panel, and every analysis starts from its result. The named queries therefore
 share one stored copy per application: the first query that needs it cleans
 the raw panel and writes it, year-partitioned, under the session's shared
-work folder; later queries read that table. The folder name is a fingerprint
+work folder, and later queries read that table. The folder name is a fingerprint
 of the raw files (path, size and modification time of each) and of the panel
 spec, so a changed input is cleaned again rather than served stale.
 """
@@ -60,23 +60,40 @@ def input_fingerprint(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_
     return digest.hexdigest()[:32]
 
 
+def _read_pointer(fs, pointer) -> str:
+    stream = fs.open(pointer)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
 def stored_clean_panel(spark: SparkSession, raw_path: str, build: Callable[[], DataFrame],
                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The clean panel of ``raw_path``, built with ``build`` only if not yet stored.
 
-    The table is written to a private folder and then renamed into place, so
-    a reader never sees a half-written table; if another query published the
-    same table first, its copy is used and the private one removed.
+    A builder writes the table into a folder of its own and then publishes it
+    by creating a ``CURRENT`` file that names that folder; creating a file
+    that must not exist yet succeeds for one builder only, so concurrent
+    first users agree on one table. A builder that loses the race removes the
+    folder it wrote and reads the published one. Readers never see a
+    half-written table.
     """
     root = work_root(spark).rstrip("/")
-    target = f"{root}/sevpanel/clean_panel/{input_fingerprint(spark, raw_path, spec)}"
-    target_path, fs = _fs(spark, target)
+    base = f"{root}/sevpanel/clean_panel/{input_fingerprint(spark, raw_path, spec)}"
     jvm = spark.sparkContext._jvm
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")):
-        staging = f"{target}.staging-{uuid.uuid4().hex}"
+    pointer, fs = _fs(spark, f"{base}/CURRENT")
+    if not fs.exists(pointer):
+        staging = f"{base}/table-{uuid.uuid4().hex}"
         write_clean_panel(build(), staging, spec)
-        staging_path = jvm.org.apache.hadoop.fs.Path(staging)
-        fs.mkdirs(target_path.getParent())
-        if not fs.rename(staging_path, target_path):
-            fs.delete(staging_path, True)
-    return read_clean_panel(spark, target)
+        try:
+            out = fs.create(pointer, False)
+            try:
+                out.writeUTF(staging)
+            finally:
+                out.close()
+        except Exception:
+            if not fs.exists(pointer):
+                raise
+            fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    return read_clean_panel(spark, _read_pointer(fs, pointer))

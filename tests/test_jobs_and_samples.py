@@ -201,3 +201,20 @@ def test_stored_clean_panel_follows_its_input(spark, scratch_dir):
     pq.write_table(table.slice(0, 600), path)
     assert input_fingerprint(spark, path) != before
     compare_with_sql(q.clean(spark, folder), sql.INGEST_CLEAN_PANEL, folder)
+
+
+def test_concurrent_first_users_share_one_stored_panel(spark, scratch_dir):
+    import shutil
+    from concurrent.futures import ThreadPoolExecutor
+
+    folder = os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    shutil.copy(os.path.join(sf_dir("sf0.001"), "drought_long.parquet"), folder)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        frames = list(pool.map(lambda _: q.clean(spark, folder), range(3)))
+    tables = {os.path.dirname(f.split("/year=")[0]) for df in frames for f in df.inputFiles()}
+    used = {f.split("/year=")[0] for df in frames for f in df.inputFiles()}
+    assert len(used) == 1 and len(tables) == 1
+    base = next(iter(tables)).replace("file:", "")
+    assert sorted(os.listdir(base)) == sorted(["CURRENT", ".CURRENT.crc", os.path.basename(next(iter(used)))])
+    compare_with_sql(frames[0], sql.INGEST_CLEAN_PANEL, folder)
