@@ -23,7 +23,7 @@ from sevpanel.plans import modeling
 from sevpanel.session import materialize, new_run_dir, path_exists
 from sevpanel.sources import partitioned
 from sevpanel.sources.partitioned import YEAR
-from sevpanel.sources.clean_store import read_clean_panel, write_clean_panel
+from sevpanel.sources.clean_store import read_clean_panel, stored_clean_panel, write_clean_panel
 from sevpanel.sources.schemas import CLEAN_SCHEMA
 from sevpanel.sources.sinks import read_result, write_result
 from sevpanel.sources.tables import PanelTables
@@ -34,6 +34,13 @@ def _t(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}"
 
 
+def shared_clean_panel(spark: SparkSession, data_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The clean panel of a data folder, cleaned once per input version and shared."""
+    tables = PanelTables(data_dir)
+    return stored_clean_panel(spark, tables.path("drought_long"),
+                              lambda: cleaning.clean_panel(tables.long(spark), spec), spec)
+
+
 def ingest_clean_panel(spark: SparkSession, data_dir: str, out_dir: str,
                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Read the raw panel with its declared schema, clean it and write ``clean_panel``."""
@@ -117,7 +124,7 @@ def publish_clusters(run: modeling.ModelRun, variant: modeling.Variant, areas: D
 def cluster_profiles_variant(spark: SparkSession, data_dir: str, out_dir: str, variant_name: str,
                              spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     tables = PanelTables(data_dir)
-    rows = cleaning.drop_baseline(cleaning.clean_panel(tables.long(spark), spec), spec)
+    rows = cleaning.drop_baseline(shared_clean_panel(spark, data_dir, spec), spec)
     run = modeling.ModelRun(rows, spec)
     return publish_clusters(run, modeling.VARIANTS[variant_name], tables.areas(spark), out_dir)
 
@@ -133,7 +140,7 @@ def revision_merge(spark: SparkSession, data_dir: str, table_dir: str,
     """
     tables = PanelTables(data_dir)
     if not path_exists(spark, table_dir):
-        write_clean_panel(cleaning.clean_panel(tables.long(spark), spec), table_dir, spec)
+        write_clean_panel(shared_clean_panel(spark, data_dir, spec), table_dir, spec)
     winners = revisions.latest_revisions(tables.revisions(spark), spec)
     rows = revisions.winners_as_panel_rows(winners, tables.areas(spark), spec)
     rows = materialize(rows.withColumn(YEAR, F.year(spec.date).cast("int")))
@@ -271,8 +278,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_partitioned_clean_panel(spark: SparkSession, data_dir: str, table: str,
                                   spec: PanelSpec = DEFAULT_SPEC) -> None:
-    """Clean the raw panel into a year-partitioned table, the layout the streams update."""
-    write_clean_panel(cleaning.clean_panel(PanelTables(data_dir).long(spark), spec), table, spec)
+    """Copy the clean panel into a year-partitioned table, the layout the streams update."""
+    write_clean_panel(shared_clean_panel(spark, data_dir, spec), table, spec)
 
 
 def weekly_ingest_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
