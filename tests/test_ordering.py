@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sevpanel.functions.ordering import top_n, with_position, with_running_total
@@ -54,3 +56,15 @@ def test_running_totals(spark, parts):
         assert r["cum_before"] == running
         running += r["c"]
         assert r["cum_through"] == running
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.sampled_from([0.0, 1.0, 2.5]), st.floats(-5, 5)), max_size=60),
+       st.integers(1, 9))
+def test_positions_property(spark, values, parts):
+    rows = list(enumerate(values))
+    df = spark.createDataFrame(rows, "id long, v double")
+    order = [F.col("v").asc_nulls_last(), F.col("id").desc()]
+    got = {r["id"]: r["position"] for r in with_position(df, order, num_partitions=parts).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0.0, -r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
