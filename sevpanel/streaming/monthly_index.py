@@ -38,6 +38,28 @@ def _null_safe_semi(rows: DataFrame, keys: DataFrame, cols: list[str]) -> DataFr
     return rows.join(keys, cond, "left_semi")
 
 
+def _in_months(rows: DataFrame, date_col: str, max_ranges: int = 48):
+    """A filter on ``date_col`` covering exactly the months present in ``rows``.
+
+    One date range per month, combined with OR, which Spark pushes into the
+    Parquet scan; a batch with late rows for an old month then reads that
+    month and its own, not everything in between. Beyond ``max_ranges``
+    months a single range from the first to the last month is used.
+    """
+    first_days = [r[0] for r in rows.select(F.trunc(date_col, "month")).distinct().collect()]
+    months = sorted(d for d in first_days if d is not None)
+    d = F.col(date_col)
+    cond = F.lit(False)
+    if len(months) > max_ranges:
+        cond = (d >= F.lit(months[0])) & (d < F.add_months(F.lit(months[-1]), 1))
+    else:
+        for m in months:
+            cond = cond | ((d >= F.lit(m)) & (d < F.add_months(F.lit(m), 1)))
+    if any(x is None for x in first_days):
+        cond = cond | d.isNull()
+    return cond
+
+
 def update_monthly_index(batch: DataFrame, clean_table: str, index_table: str,
                          spec: PanelSpec = DEFAULT_SPEC) -> None:
     """Handle one raw micro-batch: store new clean rows, refresh the months touched."""
@@ -48,17 +70,8 @@ def update_monthly_index(batch: DataFrame, clean_table: str, index_table: str,
     keys = cleaned.select(spec.entity, YEAR, month).distinct()
     years = tables.batch_years(cleaned)
     stored = tables.read_years(spark, clean_table, CLEAN_SCHEMA, years)
-    span = cleaned.agg(F.min(spec.date).alias("lo"), F.max(spec.date).alias("hi"),
-                       F.count_if(F.col(spec.date).isNull()).alias("nulls")).collect()[0]
-    if span["lo"] is not None:
-        first = F.trunc(F.lit(span["lo"]), "month")
-        after = F.add_months(F.trunc(F.lit(span["hi"]), "month"), 1)
-        in_span = (F.col(spec.date) >= first) & (F.col(spec.date) < after)
-    else:
-        in_span = F.lit(False)
-    if span["nulls"]:
-        in_span = in_span | F.col(spec.date).isNull()
-    touched = _null_safe_semi(stored.filter(in_span).withColumn("month", month), keys, key_cols)
+    touched = _null_safe_semi(stored.filter(_in_months(cleaned, spec.date)).withColumn("month", month),
+                              keys, key_cols)
     fresh = monthly_severity_index(touched.drop(YEAR, "month"), spec).select(
         spec.entity, "month", "year_month", "severity_index", F.col("year").cast("int").alias(YEAR))
     current = tables.read_years(spark, index_table, INDEX_SCHEMA, years)
