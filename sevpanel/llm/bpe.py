@@ -84,7 +84,52 @@ class WordCoder:
         return b"".join([pieces[i] for i in ids.tolist()]).decode("utf-8", "replace")
 
 
+class TextCoder:
+    """Encodes batches of texts; remembers the ids of up to ``most`` words."""
+
+    def __init__(self, coder: WordCoder, most: int = 500_000):
+        self.coder, self.most = coder, most
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and how many each text has."""
+        if len(self.numbers) > self.most:
+            self.forget()
+        numbers, new, found, heads = self.numbers, [], [], []
+        for text in texts:
+            head, *words = self.coder.split(text or "")
+            try:
+                found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            except KeyError:
+                for word in words:
+                    if word not in numbers:
+                        numbers[word] = len(numbers)
+                        new.append(word)
+                found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            heads.append(self.coder.encode_text(head) if head else np.empty(0, np.int32))
+        if new:
+            ids, ends = self.coder.encode_words(new)
+            self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + ends])
+        out = []
+        for head, at in zip(heads, found):
+            sizes = self.ends[at + 1] - self.ends[at]
+            ends = np.cumsum(sizes)
+            out += [head, self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[at] - (ends - sizes), sizes)]]
+        lengths = np.array([len(a) + len(b) for a, b in zip(out[::2], out[1::2])], np.int64)
+        return np.concatenate([np.empty(0, np.int32), *out]), lengths
+
+
 @lru_cache(maxsize=2)
 def word_coder(path: str) -> WordCoder:
     """One coder for each file and Python process."""
     return WordCoder(path)
+
+
+@lru_cache(maxsize=2)
+def text_coder(path: str) -> TextCoder:
+    """One text coder for each file and Python process, with what it has learned in earlier tasks."""
+    return TextCoder(word_coder(path))

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevpanel.llm import repeated_passages, simhash, word_table
+from sevpanel.llm import decontaminate, repeated_passages, simhash, token_shards, toxicity, word_table
+from sevpanel.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -56,3 +57,27 @@ def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     n_kept = F.when(F.col("kept") == "", 0).otherwise(F.length("kept") - F.length(F.replace("kept", F.lit(" "))) + 1)
     return left.select(
         "doc_id", (n_kept + F.col("n_removed")).cast("long").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the words under 13-word phrases of benchmark items, and the items that occur."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = decontaminate.decontaminate(docs, table(spark, sf_dir, "benchmark"), window=13, per_cent=5)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), "contaminated")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of the ids."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, table(spark, sf_dir, "labels"))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents encoded into wavelet-matrix shards, and each document read back from them."""
+    docs = table(spark, sf_dir, "documents")
+    shards = token_shards.write_shards(docs, new_run_dir(spark, "token_shards"), tokenizer_file(), end_id=0)
+    return token_shards.read_documents(shards).withColumnRenamed("id", "doc_id")
