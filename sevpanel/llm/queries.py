@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevpanel.llm import decontaminate, repeated_passages, simhash, token_shards, toxicity, word_table
+from sevpanel.llm import decontaminate, quality_rules, repeated_passages, simhash, token_shards, toxicity, url_rules, warc, word_table
+from sevpanel.llm.url_rules import Rule
 from sevpanel.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -81,3 +82,29 @@ def token_shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     shards = token_shards.write_shards(docs, new_run_dir(spark, "token_shards"), tokenizer_file(), end_id=0)
     return token_shards.read_documents(shards).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written to WARC archives, equal payloads once, and read back from them."""
+    archives = warc.write_archives(table(spark, sf_dir, "pages"), new_run_dir(spark, "warc"))
+    return warc.read_archives(archives, payloads=False).where("record_type <> 'gap'").select(
+        F.col("id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").try_cast("long").alias("refers_to"))
+
+
+URL_RULES = [
+    Rule("org", "/", allow=True), Rule("example.org", "/es/", allow=False), Rule("example.org", "/en/1", allow=False),
+    Rule("com", "/fr/", allow=True), Rule("com", "/de/", allow=False),
+]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page by host and path rules, and by the verdicts of its aliases."""
+    pages = table(spark, sf_dir, "pages")
+    return url_rules.judge(pages, url_rules.page_links(pages), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Length, symbol, line and repetition counts of every document, and whether the quality rules keep it."""
+    judged = quality_rules.judge_quality(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    counts = [F.col(f"metrics.{x}").alias(x) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select("doc_id", *counts, "base_failed", "kept")
