@@ -32,7 +32,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sevpanel.llm.bpe import word_coder
 
 #: A task forgets the words it has encoded when it knows this many.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
+#: Texts put together from ids at once.
+TEXTS = 500
 
 WORDS = pa.schema([("block", pa.int64()), ("owner", pa.int32()), ("words", pa.binary()), ("lengths", pa.binary())])
 IDS = pa.schema([("block", pa.int64()), ("owner", pa.int32()), ("tokens", pa.binary()), ("counts", pa.binary())])
@@ -148,14 +150,16 @@ def _joined(id_column: str, owners: int):
         words = _unpack_words(row["words"], row["lengths"])
         place = np.empty(len(words), np.int64)
         place[np.argsort(np.fromiter((_owner(w, owners) for w in words), np.int64, len(words)), kind="stable")] = np.arange(len(words))
-        at = place[_unpack(row["numbers"])]
-        lengths, starts = counts[at], np.concatenate([[0], np.cumsum(counts)])[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        picked = tokens[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
-        bounds = ends[np.concatenate([[0], np.cumsum(_unpack(row["sizes"]).astype(np.int64))])]
+        numbers, starts = _unpack(row["numbers"]), np.concatenate([[0], np.cumsum(counts)])
+        cuts, out = np.concatenate([[0], np.cumsum(_unpack(row["sizes"]).astype(np.int64))]), []
+        for first in range(0, len(cuts) - 1, TEXTS):  # some texts at a time, as these arrays are larger than the result
+            own = cuts[first : first + TEXTS + 1]
+            at = place[numbers[own[0] : own[-1]]]
+            ends = np.concatenate([[0], np.cumsum(counts[at])])
+            picked = tokens[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], counts[at])]
+            out.append(pa.ListArray.from_arrays(pa.array(ends[own - own[0]], pa.int32()), pa.array(picked, pa.int32())))
         ids = pa.concat_arrays([x.flatten() for x in left.column("ids").chunks])
-        return pa.table([ids, pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), pa.array(picked, pa.int32())).cast(pa.list_(pa.int32()))],
-                        [id_column, "tokens"])
+        return pa.table([ids, pa.chunked_array(out, pa.list_(pa.int32()))], [id_column, "tokens"])
 
     return run
 
@@ -192,8 +196,9 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_coder(tokenizer)
         for batch in batches:
-            texts = [coder.decode(x.values.to_numpy()) if x.is_valid else "" for x in batch.column("tokens")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for some in (batch.slice(at, TEXTS) for at in range(0, batch.num_rows, TEXTS)):
+                texts = [coder.decode(x.values.to_numpy()) if x.is_valid else "" for x in some.column("tokens")]
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [*some.schema.names, "text"])
 
     rows = encoded.drop("text")
     return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("text", StringType())]))
