@@ -24,6 +24,8 @@ from sevpanel.llm.rolling import word_bounds, word_hashes
 
 #: Bytes of the beginnings of words that are features, besides whole words.
 BEGINNINGS = (4, 5, 6)
+#: Positive texts that a feature must occur in.
+LEAST = 4
 #: ASCII characters other than letters and digits end a word.
 _BREAKS = np.ones(256, dtype=bool)
 _BREAKS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -40,6 +42,13 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate(parts))
 
 
+def _within(found: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(found), bool)
+    return known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found
+
+
 @dataclass
 class Model:
     """Weights of known features, which are sorted."""
@@ -77,7 +86,7 @@ def _chosen(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: flo
     return known[(counts >= expected / (2 * prior)) & (counts - expected > sure * np.sqrt(expected + 1))]
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least: int = 4, sure: float = 3.0,
+def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least: int = LEAST, sure: float = 3.0,
         steps: int = 400, rate: float = 0.05, decay: float = 3e-4) -> Model:
     """Train on the features of positive and unlabelled texts; without positives every score is the prior."""
     prior = min(max(prior, 1e-4), 0.9)
@@ -122,7 +131,7 @@ def held_out(id_column: str = "doc_id", folds: int = 5):
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          most_positive: int = 4_000, most_unlabelled: int = 10_000) -> Model:
+          most_positive: int = 3_000, most_unlabelled: int = 5_000) -> Model:
     """Learn from the labels that are not held out.
 
     The model is fitted on the driver on at most ``most_positive`` confirmed
@@ -131,11 +140,14 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     labelled rows. Null ids, labels and texts teach nothing.
     """
 
-    @F.pandas_udf("array<long>")
-    def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t).view(np.int64) for t in texts])
+    def gathered(rows: DataFrame, among: np.ndarray | None = None) -> list[np.ndarray]:
+        """Features of some texts, brought to the driver; only those ``among`` the given ones."""
+
+        @F.pandas_udf("array<long>")
+        def found(texts: pd.Series) -> pd.Series:
+            sets = (features(t) for t in texts)
+            return pd.Series([(x if among is None else x[_within(x, among)]).view(np.int64) for x in sets])
 
-    def gathered(rows: DataFrame) -> list[np.ndarray]:
         frame = rows.select(found(F.col(text_column)).alias("f")).toPandas()
         return [np.asarray(f, np.int64).view(np.uint64) for f in frame["f"]]
 
@@ -146,8 +158,9 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     positive = gathered(texts.join(F.broadcast(toxic), id_column))  # at most ``most_positive`` ids
     among = texts.where(~held_out(id_column))
     share = min(1.0, most_unlabelled / max(1, among.select(id_column).count()))
-    unlabelled = gathered(among.where(F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000)))
-    return fit(positive, unlabelled, prior or 0.0)
+    drawn = F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000)
+    known, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *positive]), return_counts=True)
+    return fit(positive, gathered(among.where(drawn), known[counts >= LEAST]), prior or 0.0)
 
 
 def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
