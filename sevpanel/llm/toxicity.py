@@ -20,12 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sevpanel.llm.components import fixed
 from sevpanel.llm.rolling import word_bounds, word_hashes
 
 #: Bytes of the beginnings of words that are features, besides whole words.
 BEGINNINGS = (4, 5, 6)
 #: Positive texts that a feature must occur in.
 LEAST = 4
+SURE = 3.0
 #: ASCII characters other than letters and digits end a word.
 _BREAKS = np.ones(256, dtype=bool)
 _BREAKS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -68,36 +70,16 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def _chosen(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least: int, sure: float) -> np.ndarray:
-    """Features that mark toxic text, as far as the examples can tell.
-
-    A feature that only toxic texts have is ``1 / prior`` times as common among
-    positives as in unlabelled text; half of that is asked for, and a count
-    ``sure`` standard deviations above what the unlabelled rate explains.
-    """
-    known, counts = np.unique(np.concatenate(positive), return_counts=True)
-    known, counts = known[counts >= least], counts[counts >= least]
-    others, other_counts = np.unique(np.concatenate([np.empty(0, np.uint64), *unlabelled]), return_counts=True)
-    at = np.searchsorted(others, known)
-    there = np.isin(known, others)
-    rate = np.zeros(len(known))
-    rate[there] = other_counts[at[there]] / max(1, len(unlabelled))
-    expected = rate * len(positive)
-    return known[(counts >= expected / (2 * prior)) & (counts - expected > sure * np.sqrt(expected + 1))]
-
-
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least: int = LEAST, sure: float = 3.0,
+def fit(known: np.ndarray, positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         steps: int = 400, rate: float = 0.05, decay: float = 3e-4) -> Model:
-    """Train on the features of positive and unlabelled texts; without positives every score is the prior."""
+    """Weigh the ``known`` features, given those of positive and of unlabelled texts; without any, every score is the prior."""
     prior = min(max(prior, 1e-4), 0.9)
     bias = float(np.log(prior / (1 - prior)))
-    known = _chosen(positive, unlabelled, prior, least, sure) if positive else np.empty(0, np.uint64)
-    if not len(known) or not unlabelled:
+    if not len(known) or not positive or not unlabelled:
         return Model(np.empty(0, np.uint64), np.empty(0), bias)
     rows, columns = [], []
     for i, found in enumerate([*positive, *unlabelled]):
-        at = np.searchsorted(known, found)
-        at = at[(at < len(known)) & (known[np.minimum(at, len(known) - 1)] == found)]
+        at = np.searchsorted(known, found[_within(found, known)])
         rows.append(np.full(len(at), i))
         columns.append(at)
     rows, columns = np.concatenate(rows), np.concatenate(columns)
@@ -131,36 +113,46 @@ def held_out(id_column: str = "doc_id", folds: int = 5):
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          most_positive: int = 3_000, most_unlabelled: int = 5_000) -> Model:
+          most_positive: int = 4_000, most_unlabelled: int = 10_000) -> Model:
     """Learn from the labels that are not held out.
 
-    The model is fitted on the driver on at most ``most_positive`` confirmed
-    toxic texts and about ``most_unlabelled`` others, both drawn by a hash of
-    their ids from all documents. The class prior is the toxic share of the
+    The model is fitted on at most ``most_positive`` confirmed toxic texts and
+    about ``most_unlabelled`` others, drawn by a hash of their ids from all
+    documents. Spark counts their features and picks those that mark toxic
+    text; only these reach the driver. A feature that none but toxic texts have
+    is ``1 / prior`` times as common among positives as in unlabelled text: half
+    of that is asked for, and a count ``SURE`` standard deviations above what the
+    unlabelled rate explains. The class prior is the toxic share of the
     labelled rows. Null ids, labels and texts teach nothing.
     """
 
-    def gathered(rows: DataFrame, among: np.ndarray | None = None) -> list[np.ndarray]:
-        """Features of some texts, brought to the driver; only those ``among`` the given ones."""
-
-        @F.pandas_udf("array<long>")
-        def found(texts: pd.Series) -> pd.Series:
-            sets = (features(t) for t in texts)
-            return pd.Series([(x if among is None else x[_within(x, among)]).view(np.int64) for x in sets])
-
-        frame = rows.select(found(F.col(text_column)).alias("f")).toPandas()
-        return [np.asarray(f, np.int64).view(np.uint64) for f in frame["f"]]
+    @F.pandas_udf("array<long>")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([features(t).view(np.int64) for t in texts])
 
     learned = labels.select(F.col(id_column), F.col("toxic")).where(f"`{id_column}` IS NOT NULL AND toxic IS NOT NULL").where(~held_out(id_column))
-    prior = learned.agg(F.avg("toxic")).first()[0]
+    prior = learned.agg(F.avg("toxic")).first()[0] or 0.0
     toxic = learned.where("toxic = 1").select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(most_positive)
     texts = docs.select(id_column, text_column).where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
-    positive = gathered(texts.join(F.broadcast(toxic), id_column))  # at most ``most_positive`` ids
     among = texts.where(~held_out(id_column))
     share = min(1.0, most_unlabelled / max(1, among.select(id_column).count()))
-    drawn = F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000)
-    known, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *positive]), return_counts=True)
-    return fit(positive, gathered(among.where(drawn), known[counts >= LEAST]), prior or 0.0)
+    drawn = among.where(F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
+    of_text = found(F.col(text_column)).alias("features")
+    sample = fixed(texts.join(F.broadcast(toxic), id_column).select(F.lit(1).alias("positive"), of_text)  # at most ``most_positive`` ids
+                   .unionAll(drawn.select(F.lit(0), of_text)))
+    sizes = {r.positive: r["count"] for r in sample.groupBy("positive").count().collect()}
+    counts = sample.select("positive", F.explode("features").alias("f")).groupBy("f").agg(F.sum("positive").alias("toxic"), F.count("*").alias("n"))
+    expected = (F.col("n") - F.col("toxic")) * (sizes.get(1, 0) / max(1, sizes.get(0, 0)))
+    marks = (F.col("toxic") >= LEAST) & (F.col("toxic") * (2 * prior) >= expected) & (F.col("toxic") - expected > SURE * F.sqrt(expected + 1))
+    known = np.sort(np.array([r.f for r in counts.where(marks).select("f").collect()], np.int64).view(np.uint64))
+
+    @F.pandas_udf("array<long>")
+    def chosen(found: pd.Series) -> pd.Series:
+        sets = (np.asarray(f, np.int64).view(np.uint64) for f in found)
+        return pd.Series([x[_within(x, known)].view(np.int64) for x in sets])
+
+    rows = [(r.positive, np.array(r.f, np.int64).view(np.uint64)) for r in sample.select("positive", chosen("features").alias("f")).collect()]
+    return fit(known, [f for p, f in rows if p], [f for p, f in rows if not p], prior)
 
 
 def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
