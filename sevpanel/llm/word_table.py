@@ -10,7 +10,7 @@ the corpus is encoded once:
 3. the ids return to their blocks and take the place of the numbers.
 
 Only words and numbers are shuffled, never texts, and what a task holds is
-bounded by a block of documents (one Arrow batch) and a capped word memory.
+bounded by a block of documents and a capped word memory.
 
 Rows are treated one by one: null text counts as empty, repeated rows and null
 or repeated ids give a row each, and columns other than the two named ones are
@@ -33,6 +33,8 @@ from sevpanel.llm.bpe import word_coder
 
 #: A task forgets the words it has encoded when it knows this many.
 KNOWN_WORDS = 300_000
+#: Texts in a block: more of them share more words, but take more memory.
+BLOCK_TEXTS = 4_000
 #: Texts put together from ids at once.
 TEXTS = 500
 
@@ -77,7 +79,8 @@ def _blocks(path: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part = word_coder(path), TaskContext.get().partitionId()
-        for n, batch in enumerate(batches):
+        blocks = (batch.slice(at, BLOCK_TEXTS) for batch in batches for at in range(0, batch.num_rows, BLOCK_TEXTS))
+        for n, batch in enumerate(blocks):
             numbers, found, sizes = _Numbers(), [], []
             for text in batch.column(1):
                 words = coder.split(text.as_py() or "")
