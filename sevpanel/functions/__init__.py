@@ -5,7 +5,6 @@ inside whole-stage code generation; none is a Python UDF.
 """
 
 from sevpanel.functions.dates import parse_date_key, valid_date_key, year_month_label
-from sevpanel.functions.joins import broadcast_if_small
 from sevpanel.functions.levels import is_baseline_excluded, level_weight, levels_in
 from sevpanel.functions.ordering import top_n, with_position, with_running_total
 from sevpanel.functions.stats import pair_count, pearson
@@ -14,7 +13,6 @@ __all__ = [
     "parse_date_key",
     "valid_date_key",
     "year_month_label",
-    "broadcast_if_small",
     "is_baseline_excluded",
     "level_weight",
     "levels_in",

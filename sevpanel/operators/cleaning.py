@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sevpanel.functions.dates import parse_date_key, valid_date_key
 from sevpanel.functions.levels import is_baseline_excluded, level_weight, levels_in
-from sevpanel.functions.dates import year_month_label
+from sevpanel.functions.dates import valid_date_key, year_month_label
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -28,9 +28,15 @@ def drop_columns(df: DataFrame, cols: Sequence[str] | None = None,
 def parse_dates(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, strict: bool = False) -> DataFrame:
     """Replace the integer week key by a date column in the same place.
 
-    Lenient parsing gives NULL for a malformed key; strict parsing makes the
-    job fail when it meets one.
+    Lenient parsing gives NULL for a malformed key. Strict parsing looks for
+    malformed keys first and raises ``ValueError`` before it returns anything,
+    whatever is done with the result.
     """
+    if strict:
+        key = F.col(spec.date_key)
+        wrong = df.filter(key.isNotNull() & ~valid_date_key(key, spec.date_format)).select(key).take(1)
+        if wrong:
+            raise ValueError(f"malformed date key: {wrong[0][0]}")
     parsed = parse_date_key(F.col(spec.date_key), spec.date_format, strict)
     cols = [parsed.alias(spec.date) if c == spec.date_key else F.col(c) for c in df.columns]
     return df.select(*cols)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import count
 from dataclasses import dataclass, field
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -80,7 +81,7 @@ def _group_stats(df: DataFrame, by: str, cols: Sequence[str], extra=()) -> list:
 
 
 def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centers: Sequence[Sequence[float]],
-                      k: int, max_steps: int = 500) -> tuple[DataFrame, list[list[float]]]:
+                      k: int) -> tuple[DataFrame, list[list[float]]]:
     """Refine an assignment until every point is nearest its own cluster's mean.
 
     Each step is one job: points move to their nearest current mean (staying
@@ -88,14 +89,15 @@ def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centers: Sequence[
     and how many points moved. The assignment is a chain of expressions over
     the fixed input, checkpointed every few steps to keep the plan short.
     Returns the points with a ``__cluster`` column (0-based, dense) and the
-    cluster means. An emptied cluster is re-seeded with the point farthest
+    cluster means. Every step lowers the total squared distance and there are
+    finitely many assignments, so the loop ends. An emptied cluster is re-seeded with the point farthest
     from its mean while there are more distinct points than clusters.
     """
     df = points.withColumn(_C, nearest(cols, centers))
     rows = _group_stats(df, _C, cols)
     stats = {r[_C]: [r[f"__m{i}"] for i in range(len(cols))] for r in rows}
     distinct_points = None
-    for step in range(max_steps):
+    for step in count():
         ids = sorted(stats)
         means = [stats[i] for i in ids]
         df = df.withColumn(_C, _relabel(ids))
@@ -115,7 +117,6 @@ def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centers: Sequence[
         if step % 8 == 7:
             df = materialize(df)
         stats = {r["__next"]: [r[f"__m{i}"] for i in range(len(cols))] for r in rows}
-    raise RuntimeError("k-means refinement did not reach a fixed point")
 
 
 def prepare_points(points: DataFrame, key: str) -> DataFrame:

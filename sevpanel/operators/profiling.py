@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevpanel.functions.dates import parse_date_key, valid_date_key
-from sevpanel.functions.joins import broadcast_if_small
 from sevpanel.functions.levels import levels_in
 from sevpanel.functions.ordering import with_position
 from sevpanel.session import materialize
@@ -33,7 +32,7 @@ def count_keys(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """
     pairs = raw.groupBy(spec.entity, spec.date_key).agg(F.count(F.lit(1)).alias("__n"))
     return pairs.agg(
-        F.sum("__n").cast("long").alias("n_rows"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_area_weeks"),
         _distinct_count([spec.entity]).alias("n_areas"),
     )
@@ -70,7 +69,7 @@ def duplicate_report(prepared: DataFrame) -> DataFrame:
     """Rows before and after keeping each fully identical row once."""
     grouped = prepared.groupBy(*prepared.columns).agg(F.count(F.lit(1)).alias("__n"))
     return grouped.agg(
-        F.sum("__n").cast("long").alias("rows_before"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),
     ).withColumn("removed", F.col("rows_before") - F.col("rows_after"))
 
@@ -174,7 +173,7 @@ def missing_weeks(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     """
     dated = clean.filter(F.col(spec.date).isNotNull()).select(spec.entity, spec.date).distinct()
     calendar = dated.select(spec.date).distinct()
-    calendar = broadcast_if_small(with_position(calendar, [F.col(spec.date).asc()], "__idx"))
+    calendar = with_position(calendar, [F.col(spec.date).asc()], "__idx")
     numbered = dated.join(calendar, spec.date)
     prev = F.lag("__idx").over(Window.partitionBy(spec.entity).orderBy("__idx"))
     gaps = numbered.withColumn("__prev", prev).filter(F.col("__idx") - F.col("__prev") > 1)

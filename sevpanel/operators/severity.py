@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sevpanel.functions.dates import year_month_label
-from sevpanel.functions.joins import broadcast_if_small
 from sevpanel.functions.levels import level_weight
 from sevpanel.functions.ordering import with_position
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
@@ -100,9 +99,8 @@ def severity_frames(monthly: DataFrame, areas: DataFrame | None, spec: PanelSpec
     and the legend level nearest to it. With ``areas=None`` the rows are keyed
     by ``key`` (for example the state) and no register is joined. Frames are
     numbered over the distinct
-    months present; that set is bounded by the calendar span of the panel
-    (twelve rows a year), not by the number of areas, and is broadcast after
-    a size check.
+    months present, a set bounded by the calendar span of the panel (twelve rows a
+    year), so Spark broadcasts it by its own size threshold.
     """
     rows = monthly.filter(F.col("year").isNotNull())
     months = rows.select("year", "month").distinct()
@@ -112,7 +110,7 @@ def severity_frames(monthly: DataFrame, areas: DataFrame | None, spec: PanelSpec
     for name, weight in zip(spec.levels, spec.weights):
         cond = F.col("__band") == weight
         legend = F.when(cond, F.lit(name)) if legend is None else legend.when(cond, F.lit(name))
-    out = rows.join(broadcast_if_small(frames, 100_000), ["year", "month"], "inner")
+    out = rows.join(frames, ["year", "month"], "inner")
     if areas is not None:
         out = out.join(areas.select(F.col(spec.entity), F.col(spec.state)), spec.entity, "left")
         keys = [spec.entity, spec.state]
@@ -129,18 +127,28 @@ def severity_frames(monthly: DataFrame, areas: DataFrame | None, spec: PanelSpec
 def state_monthly_severity_index(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Monthly index per state: the mean of its areas' monthly indexes.
 
-    The table behind a state-level map. A state holds many areas, so its
-    weighted sum is divided by the number of its areas that reported that
-    month (``n_areas``). One grouped aggregate; a state with a
-    large share of all rows costs one partial row per partition.
+    The table behind a state-level map. An area whose index is NULL (no row of
+    the month has both a share and a known level) counts neither in the sum nor
+    in ``n_areas``. Rows are summed per area first, partially before the
+    shuffle, so a state with a large share of all rows is no hot spot.
     """
     d = F.col(spec.date)
-    keyed = clean.filter(d.isNotNull()).select(
-        spec.state, spec.entity, spec.level, spec.share,
-        F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"))
-    out = keyed.groupBy(spec.state, "year", "month").agg(
-        (F.sum(_weighted(spec)) / F.lit(100.0)).alias("__sum"),
-        F.count_distinct(spec.entity).alias("n_areas"))
+    dated = clean.filter(d.isNotNull()).withColumns({"year": F.year(d).cast("int"), "month": F.month(d).cast("int")})
+    out = _state_means(dated, ["year", "month"], spec)
     return out.select(spec.state, "year", "month",
                       year_month_label(F.col("year"), F.col("month")).alias("year_month"),
-                      (F.col("__sum") / F.col("n_areas")).alias("severity_index"), "n_areas")
+                      "severity_index", "n_areas")
+
+
+def _state_means(dated: DataFrame, period: list[str], spec: PanelSpec) -> DataFrame:
+    """Per state and period, the mean of its areas' non-NULL indexes and their number."""
+    areas = dated.groupBy(spec.state, spec.entity, *period).agg((F.sum(_weighted(spec)) / F.lit(100.0)).alias("__index"))
+    return areas.groupBy(spec.state, *period).agg(
+        F.avg("__index").alias("severity_index"), F.count("__index").alias("n_areas"))
+
+
+def state_annual_severity_index(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Annual index per state: the mean of its areas' annual indexes, as in the monthly table."""
+    d = F.col(spec.date)
+    dated = clean.filter(d.isNotNull()).withColumn("year", F.year(d).cast("int"))
+    return _state_means(dated, ["year"], spec).select(spec.state, "year", "severity_index")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sevpanel.functions.joins import broadcast_if_small
 from sevpanel.functions.ordering import with_running_total
 from sevpanel.functions.stats import pair_count, pearson
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
@@ -76,7 +75,7 @@ def _fences_and_whiskers(values: DataFrame, quartiles: DataFrame, spec: PanelSpe
     q = quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("__lo", F.col("q1") - 1.5 * F.col("iqr")).withColumn(
         "__hi", F.col("q3") + 1.5 * F.col("iqr"))
-    fences = broadcast_if_small(q.select(spec.level, "__lo", "__hi"), 100_000)
+    fences = q.select(spec.level, "__lo", "__hi")
     joined = values.join(fences, spec.level)
     v = F.col("__v")
     weight = F.col(count_col) if count_col else F.lit(1)
@@ -119,7 +118,7 @@ def box_stats(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, measure: str | No
                                F.inline(F.array(*wanted)))
     targets = targets.withColumn("__rank", F.col("__start") + F.col("__k"))
     hit = ranked.join(
-        broadcast_if_small(targets, 600_000),
+        targets,
         (F.col(spec.level) == F.col("__tl"))
         & (F.col("__before") <= F.col("__rank")) & (F.col("__rank") < F.col("__through")),
     ).select(F.col("__tl").alias(spec.level), "n", "__q", "__pos", "__k", "__v")

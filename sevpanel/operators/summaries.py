@@ -107,12 +107,12 @@ def entity_level_profile(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Dat
 
 
 def profile_matrix(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
-                   levels: Sequence[str] | None = None) -> DataFrame:
+                   levels: Sequence[str] | None = None, no_cells: float | None = None) -> DataFrame:
     """Entities by levels with a row total and a position by that total.
 
     ``rows`` are the rows at the listed levels. The total adds the non-NULL
     cells only, so a missing level counts as absent rather than making the
-    total NULL.
+    total NULL; it is ``no_cells`` where all are NULL.
     """
     chosen = list(levels) if levels is not None else list(spec.drought_levels)
     wide = _level_means(rows, [spec.entity], spec, chosen)
@@ -120,7 +120,7 @@ def profile_matrix(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
     cells = F.array(*[F.col(n) for n in names])
     present = F.filter(cells, lambda x: x.isNotNull())
     total = F.when(F.size(present) > 0,
-                   F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x))
+                   F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)).otherwise(F.lit(no_cells))
     wide = wide.withColumn("row_total", total)
     order = [F.col("row_total").desc_nulls_last(), F.col(spec.entity).asc()]
     return with_position(wide, order)
@@ -149,3 +149,11 @@ def period_change(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
     out = out.withColumn("increased", F.col("change") > 0)
     order = [F.col("change").desc_nulls_last(), F.col(spec.entity).asc()]
     return with_position(out, order)
+
+
+def weighted_mean_by_date(rows: DataFrame, areas: DataFrame, weight: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Mean area share per date, each row weighted by a positive column of its area."""
+    known = areas.filter(F.col(weight) > 0).select(spec.entity, F.col(weight).alias("__w"))
+    w = F.when(F.col(spec.share).isNotNull(), F.col("__w"))
+    means = rows.select(spec.entity, spec.date, spec.share).join(known, spec.entity, "left").groupBy(spec.date)
+    return means.agg((F.sum(F.col(spec.share) * w) / F.sum(w)).alias(f"weighted_mean_{spec.share}"))

@@ -9,6 +9,8 @@ in :mod:`sevpanel.plans.jobs` and return what they wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -466,3 +468,27 @@ def state_severity_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The animated state map's table: each state's monthly index clamped, with legend and frame."""
     monthly = state_monthly_severity_index(spark, data_dir).drop("n_areas")
     return severity.severity_frames(monthly, None, SPEC, key=SPEC.state)
+
+
+BY_STATE = replace(SPEC, entity=SPEC.state)
+
+
+def state_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's mean share before and after 2011, ranked by the change."""
+    return summaries.period_change(non_baseline(spark, data_dir), BY_STATE)
+
+
+def state_profile_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States by levels D0 to D4, ranked by the row total."""
+    return summaries.profile_matrix(drought_rows(spark, data_dir), BY_STATE, no_cells=0.0)
+
+
+def state_annual_index_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States by years of the annual index, ranked by each state's mean."""
+    annual = severity.state_annual_severity_index(clean(spark, data_dir), SPEC)
+    return severity.annual_index_matrix(annual, BY_STATE)
+
+
+def weighted_mean_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean affected share per week, every row weighted by its area's land."""
+    return summaries.weighted_mean_by_date(non_baseline(spark, data_dir), _tables(data_dir).areas(spark), "land_area_sqmi", SPEC)

@@ -459,20 +459,55 @@ UNION ALL
 SELECT * FROM wr
 """)
 
+STATE_AREA_MONTHS = f"""
+  SELECT state_abb, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+    CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month,
+    area_id, sum(area_pct * {WEIGHT}) / 100.0 AS severity_index
+  FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
+
 STATE_MONTHLY_SEVERITY_INDEX = _with_clean(f"""
-SELECT state_abb, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
-  CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month,
-  sum(area_pct * {WEIGHT}) / 100.0 / count(DISTINCT area_id) AS severity_index,
-  count(DISTINCT area_id) AS n_areas
-FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2, 3, 4
+SELECT state_abb, year, month, year_month, avg(severity_index) AS severity_index, count(severity_index) AS n_areas
+FROM ({STATE_AREA_MONTHS}) GROUP BY 1, 2, 3, 4
+""")
+
+STATE_ANNUAL_INDEX_MATRIX = _with_clean(f"""
+, y AS (
+  SELECT state_abb, year, avg(severity_index) AS v FROM (
+    SELECT state_abb, area_id, year(obs_date) AS year, sum(area_pct * {WEIGHT}) / 100.0 AS severity_index
+    FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2),
+m AS (SELECT state_abb, {", ".join(f"max(v) FILTER (year = {n}) AS y{n}" for n in range(2001, 2022))}, avg(v) AS mean_index FROM y GROUP BY 1)
+SELECT *, CAST(row_number() OVER (ORDER BY mean_index DESC NULLS LAST, state_abb) AS INT) AS position FROM m
+""")
+
+STATE_PROFILE_MATRIX = _with_clean("""
+, m AS (
+  SELECT state_abb, avg(area_pct) FILTER (drought_lvl = 'D0') AS d0, avg(area_pct) FILTER (drought_lvl = 'D1') AS d1,
+    avg(area_pct) FILTER (drought_lvl = 'D2') AS d2, avg(area_pct) FILTER (drought_lvl = 'D3') AS d3,
+    avg(area_pct) FILTER (drought_lvl = 'D4') AS d4
+  FROM clean WHERE drought_lvl IN ('D0', 'D1', 'D2', 'D3', 'D4') GROUP BY 1),
+t AS (SELECT *, coalesce(d0, 0) + coalesce(d1, 0) + coalesce(d2, 0) + coalesce(d3, 0) + coalesce(d4, 0) AS row_total FROM m)
+SELECT *, CAST(row_number() OVER (ORDER BY row_total DESC, state_abb) AS INT) AS position FROM t
+""")
+
+STATE_PERIOD_CHANGE = _with_clean("""
+, m AS (
+  SELECT state_abb, avg(area_pct) FILTER (year(obs_date) <= 2011) AS mean_early, avg(area_pct) FILTER (year(obs_date) > 2011) AS mean_late
+  FROM clean WHERE drought_lvl <> 'None' GROUP BY 1
+  HAVING count(*) FILTER (year(obs_date) <= 2011) > 0 AND count(*) FILTER (year(obs_date) > 2011) > 0)
+SELECT *, mean_late - mean_early AS change, mean_late - mean_early > 0 AS increased,
+  CAST(row_number() OVER (ORDER BY mean_late - mean_early DESC NULLS LAST, state_abb) AS INT) AS position FROM m
+""")
+
+WEIGHTED_MEAN_BY_DATE = _with_clean("""
+SELECT obs_date, sum(area_pct * land_area_sqmi) FILTER (land_area_sqmi > 0)
+  / sum(land_area_sqmi) FILTER (land_area_sqmi > 0 AND area_pct IS NOT NULL) AS weighted_mean_area_pct
+FROM clean LEFT JOIN areas USING (area_id) WHERE drought_lvl <> 'None' GROUP BY 1
 """)
 
 STATE_SEVERITY_FRAMES = _with_clean(f"""
 , m AS (
-  SELECT state_abb, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
-    CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month,
-    sum(area_pct * {WEIGHT}) / 100.0 / count(DISTINCT area_id) AS severity_index
-  FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2, 3, 4),
+  SELECT state_abb, year, month, year_month, avg(severity_index) AS severity_index
+  FROM ({STATE_AREA_MONTHS}) GROUP BY 1, 2, 3, 4),
 f AS (SELECT year, month, CAST(row_number() OVER (ORDER BY year, month) AS INT) AS frame
       FROM (SELECT DISTINCT year, month FROM m)),
 c AS (SELECT m.state_abb, m.year, m.month, m.year_month, f.frame,

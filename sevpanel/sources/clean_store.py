@@ -12,9 +12,11 @@ spec, so a changed input is cleaned again rather than served stale.
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from sevpanel.sources.schemas import CLEAN_SCHEMA
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
 
+_PUBLISHING = threading.Lock()
+
+
 def write_clean_panel(clean: DataFrame, table: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Write a clean panel as a year-partitioned table, replacing it; returns the table.
 
@@ -68,14 +73,29 @@ def _read_pointer(fs, pointer) -> str:
         stream.close()
 
 
+def _published(spark: SparkSession, draft, pointer) -> bool:
+    """Rename ``draft`` to ``pointer`` in one step; False if another builder was first."""
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    with _PUBLISHING:  # local file systems check and rename in two steps
+        try:
+            context.rename(draft, pointer, options)
+        except Py4JJavaError as failed:
+            if "FileAlreadyExistsException" not in str(failed.java_exception):
+                raise
+            return False
+    return True
+
+
 def stored_clean_panel(spark: SparkSession, raw_path: str, build: Callable[[], DataFrame],
                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The clean panel of ``raw_path``, built with ``build`` only if not yet stored.
 
     A builder writes the table into a folder of its own and then publishes it
-    by creating a ``CURRENT`` file that names that folder; creating a file
-    that must not exist yet succeeds for one builder only, so concurrent
-    first users agree on one table. A builder that loses the race removes the
+    by renaming a finished file that names that folder to ``CURRENT``. The
+    rename never replaces a file, so concurrent first users agree on one table,
+    and a builder that stops midway leaves nothing that readers look at. A builder that loses the race removes the
     folder it wrote and reads the published one. Readers never see a
     half-written table.
     """
@@ -86,14 +106,13 @@ def stored_clean_panel(spark: SparkSession, raw_path: str, build: Callable[[], D
     if not fs.exists(pointer):
         staging = f"{base}/table-{uuid.uuid4().hex}"
         write_clean_panel(build(), staging, spec)
+        draft, _ = _fs(spark, f"{staging}.name")
+        out = fs.create(draft, True)
         try:
-            out = fs.create(pointer, False)
-            try:
-                out.writeUTF(staging)
-            finally:
-                out.close()
-        except Exception:
-            if not fs.exists(pointer):
-                raise
+            out.writeUTF(staging)
+        finally:
+            out.close()
+        if not _published(spark, draft, pointer):
             fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+            fs.delete(draft, False)
     return read_clean_panel(spark, _read_pointer(fs, pointer))

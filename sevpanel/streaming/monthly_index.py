@@ -11,6 +11,7 @@ closed.
 
 from __future__ import annotations
 
+import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -38,23 +39,23 @@ def _null_safe_semi(rows: DataFrame, keys: DataFrame, cols: list[str]) -> DataFr
     return rows.join(keys, cond, "left_semi")
 
 
-def _in_months(rows: DataFrame, date_col: str, max_ranges: int = 48):
+def _in_months(rows: DataFrame, date_col: str):
     """A filter on ``date_col`` covering exactly the months present in ``rows``.
 
-    One date range per month, combined with OR, which Spark pushes into the
-    Parquet scan; a batch with late rows for an old month then reads that
-    month and its own, not everything in between. Beyond ``max_ranges``
-    months a single range from the first to the last month is used.
+    One date range for each run of consecutive months, combined with OR, which
+    Spark pushes into the Parquet scan; a batch with late rows for an old month
+    then reads that month and its own, not everything in between.
     """
     first_days = [r[0] for r in rows.select(F.trunc(date_col, "month")).distinct().collect()]
-    months = sorted(d for d in first_days if d is not None)
+    numbers = sorted(d.year * 12 + d.month - 1 for d in first_days if d is not None)
     d = F.col(date_col)
     cond = F.lit(False)
-    if len(months) > max_ranges:
-        cond = (d >= F.lit(months[0])) & (d < F.add_months(F.lit(months[-1]), 1))
-    else:
-        for m in months:
-            cond = cond | ((d >= F.lit(m)) & (d < F.add_months(F.lit(m), 1)))
+    for first in sorted(set(numbers) - {n + 1 for n in numbers}):
+        after = first + 1
+        while after in numbers:
+            after += 1
+        start, end = (datetime.date(n // 12, n % 12 + 1, 1) for n in (first, after))
+        cond = cond | ((d >= F.lit(start)) & (d < F.lit(end)))
     if any(x is None for x in first_days):
         cond = cond | d.isNull()
     return cond

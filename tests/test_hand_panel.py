@@ -133,7 +133,7 @@ def test_odd_rows(spark):
     weights = by(cleaning.with_level_weight(clean), "drought_lvl", "weight")
     assert weights["D9"] is None
     with pytest.raises(Exception):
-        cleaning.parse_dates(df, strict=True).collect()
+        cleaning.parse_dates(df, strict=True)
     ok = df.filter("map_date <> 20111332")
     assert cleaning.parse_dates(ok, strict=True).count() == 4
 

@@ -190,7 +190,7 @@ def test_stored_clean_panel_follows_its_input(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "tables")
     os.makedirs(folder)
     for name in ("drought_long", "areas"):
-        shutil.copy(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     path = os.path.join(folder, "drought_long.parquet")
     before = input_fingerprint(spark, path)
     first = rows_of(q.clean(spark, folder))

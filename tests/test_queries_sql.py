@@ -59,6 +59,10 @@ PAIRS = {
     "revised_panel": (q.revised_panel, sql.REVISION_MERGE),
     "state_monthly_severity_index": (q.state_monthly_severity_index, sql.STATE_MONTHLY_SEVERITY_INDEX),
     "state_severity_frames": (q.state_severity_frames, sql.STATE_SEVERITY_FRAMES),
+    "state_period_change": (q.state_period_change, sql.STATE_PERIOD_CHANGE),
+    "state_profile_matrix": (q.state_profile_matrix, sql.STATE_PROFILE_MATRIX),
+    "state_annual_index_matrix": (q.state_annual_index_matrix, sql.STATE_ANNUAL_INDEX_MATRIX),
+    "weighted_mean_by_date": (q.weighted_mean_by_date, sql.WEIGHTED_MEAN_BY_DATE),
     "feature_matrix_all_levels": (q.feature_matrix_all_levels, sql.FEATURE_MATRIX_ALL_LEVELS),
     "feature_matrix_no_d0": (q.feature_matrix_no_d0, sql.FEATURE_MATRIX_NO_D0),
     "table_shape": (q.table_shape, sql.TABLE_SHAPE),
