@@ -141,8 +141,8 @@ def _encoded(path: str):
     return run
 
 
-def _joined(id_column: str, owners: int):
-    """A block with the ids of its words: one row for each document."""
+def _joined(id_column: str, owners: int, decoder: str | None):
+    """A block with the ids of its words: one row for each document, with its decoded text if a tokenizer is given."""
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.select(["sizes", "numbers", "words", "lengths"]).to_pylist()[0]
@@ -155,21 +155,29 @@ def _joined(id_column: str, owners: int):
         place[np.argsort(np.fromiter((_owner(w, owners) for w in words), np.int64, len(words)), kind="stable")] = np.arange(len(words))
         numbers, starts = _unpack(row["numbers"]), np.concatenate([[0], np.cumsum(counts)])
         cuts, out = np.concatenate([[0], np.cumsum(_unpack(row["sizes"]).astype(np.int64))]), []
+        texts: list[str] = []
         for first in range(0, len(cuts) - 1, TEXTS):  # some texts at a time, as these arrays are larger than the result
             own = cuts[first : first + TEXTS + 1]
             at = place[numbers[own[0] : own[-1]]]
             ends = np.concatenate([[0], np.cumsum(counts[at])])
             picked = tokens[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], counts[at])]
             out.append(pa.ListArray.from_arrays(pa.array(ends[own - own[0]], pa.int32()), pa.array(picked, pa.int32())))
+            if decoder:
+                texts += [word_coder(decoder).decode(x.values.to_numpy()) for x in out[-1]]
         ids = pa.concat_arrays([x.flatten() for x in left.column("ids").chunks])
-        return pa.table([ids, pa.chunked_array(out, pa.list_(pa.int32()))], [id_column, "tokens"])
+        table = pa.table([ids, pa.chunked_array(out, pa.list_(pa.int32()))], [id_column, "tokens"])
+        return table.append_column("text", pa.array(texts, pa.string())) if decoder else table
 
     return run
 
 
-def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text",
+           decoded: bool = False) -> DataFrame:
     """Token ids of every text: columns ``id_column`` and ``tokens`` (array of int).
 
+    With ``decoded``, the same tasks also decode the ids again, as :func:`decode`
+    does, into a column ``text``.
+
     ``tokenizer`` is a byte-level BPE tokenizer file that every worker can
     read. Ids are those of encoding each whole text, without added special
     tokens.
@@ -186,7 +194,8 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
         .mapInArrow(_encoded(tokenizer), "block long, owner int, tokens binary, counts binary")
     )
     return blocks.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
-        _joined(id_column, owners), f"`{id_column}` {id_type}, tokens array<int>")
+        _joined(id_column, owners, tokenizer if decoded else None),
+        f"`{id_column}` {id_type}, tokens array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
