@@ -1,7 +1,7 @@
 """Benchmark decontamination: find test phrases in training text and remove them.
 
-Texts are words of letters and digits, lower-cased (A-Z only). Each batch of
-training documents is a shard with an FM-index of its own: all test phrases are
+Texts are words of letters and digits, lower-cased (A-Z only). Training
+documents are taken in shards, each with an FM-index of its own: all test phrases are
 searched backwards at once, their occurrences located, and the word spans
 merged. A phrase is ``window`` consecutive words of a test item, or the whole
 item if it is shorter.
@@ -25,6 +25,8 @@ from sevpanel.llm.rolling import word_bounds, word_hashes
 
 #: Characters of test items that one pass takes along.
 BLOCK_CHARS = 16_000_000
+#: Documents in a shard, which has one index.
+SHARD_TEXTS = 2_000
 
 _LETTERS = [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]
 _BREAKS = np.ones(256, dtype=bool)
@@ -111,7 +113,8 @@ def _finder(phrases: Broadcast):
 
     @F.pandas_udf(FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:
-        return find_in_shard(list(texts), phrases.value)
+        shards = (list(texts.iloc[at : at + SHARD_TEXTS]) for at in range(0, max(1, len(texts)), SHARD_TEXTS))
+        return pd.concat([find_in_shard(shard, phrases.value) for shard in shards], ignore_index=True)
 
     return find
 
