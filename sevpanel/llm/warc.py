@@ -26,6 +26,8 @@ from sevpanel.llm.files import read_file, write_file
 
 #: An archive is closed after the record that takes it past this many bytes.
 ARCHIVE_BYTES = 64_000_000
+#: Compressed bytes unpacked at once.
+CHUNK = 16_384
 NAME = "urn:x-page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
@@ -63,13 +65,16 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
     start, end = at, None
     if data[at : at + 2] == b"\x1f\x8b":
         unpack = zlib.decompressobj(31)
+        parts = []
         try:
-            whole = unpack.decompress(memoryview(data)[at:])
+            while not unpack.eof and at < len(data):
+                parts.append(unpack.decompress(data[at : at + CHUNK]))
+                at = min(at + CHUNK, len(data))
         except zlib.error:
             return None
         if not unpack.eof:
             return None
-        end, data, at = len(data) - len(unpack.unused_data), whole, 0
+        end, data, at = at - len(unpack.unused_data), b"".join(parts), 0
     if not re.compile(rb"WARC/1\.[01]\r\n").match(data, at):
         return None
     body = data.find(b"\r\n\r\n", at) + 4
