@@ -108,67 +108,79 @@ def find_in_shard(texts: list[str | None], phrases: Phrases) -> pd.DataFrame:
         "n_words": sizes, "first": [s[0] for s in spans], "last": [s[1] for s in spans], "items": [sorted(set(phrases.ids[i])) if i else [] for i in items]})
 
 
-def _finder(phrases: Broadcast):
-    """A column function that searches batches of texts for broadcast phrases."""
-
-    @F.pandas_udf(FOUND)
-    def find(texts: pd.Series) -> pd.DataFrame:
-        shards = (list(texts.iloc[at : at + SHARD_TEXTS]) for at in range(0, max(1, len(texts)), SHARD_TEXTS))
-        return pd.concat([find_in_shard(shard, phrases.value) for shard in shards], ignore_index=True)
-
-    return find
+def _shards(texts: pd.Series, phrases: Phrases) -> pd.DataFrame:
+    """What a batch of texts holds, with an index for each shard of it."""
+    shards = (list(texts.iloc[at : at + SHARD_TEXTS]) for at in range(0, max(1, len(texts)), SHARD_TEXTS))
+    return pd.concat([find_in_shard(shard, phrases) for shard in shards], ignore_index=True)
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, window: int = 13, text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """All rows and columns, plus ``found``: ``n_words``, ``items`` (ids as strings) and spans ``first``, ``last`` of hit words.
-
-    Spans are word offsets, the last one past the span; with more than one
-    block of items they may overlap. Null and empty texts have no words; items
-    with a null id or without words occur nowhere.
-    """
+def _phrase_blocks(items: DataFrame, window: int, item_id: str, item_text: str) -> list[Broadcast]:
+    """The phrases of all test items, in blocks of about ``BLOCK_CHARS`` characters of text."""
     known = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     chars = known.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = 1 + chars // BLOCK_CHARS
     found = []
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).distinct().collect()
-        phrases = docs.sparkSession.sparkContext.broadcast(Phrases([r.id for r in rows], [r.text for r in rows], window))
-        found.append(f"_found_{block}")
-        docs = docs.withColumn(found[-1], _finder(phrases)(F.col(text_column)))
-    parts = {name: F.flatten(F.array(*(F.col(f)[name] for f in found))) for name in ("first", "last", "items")}
-    parts["items"] = F.array_distinct(parts["items"])
-    return docs.withColumn("found", F.struct(F.col(found[0])["n_words"].alias("n_words"), *(c.alias(n) for n, c in parts.items()))).drop(*found)
+        found.append(items.sparkSession.sparkContext.broadcast(Phrases([r.id for r in rows], [r.text for r in rows], window)))
+    return found
+
+
+def _finder(phrases: Broadcast):
+    """A column function that searches batches of texts for broadcast phrases."""
+
+    @F.pandas_udf(FOUND)
+    def find(texts: pd.Series) -> pd.DataFrame:
+        return _shards(texts, phrases.value)
+
+    return find
 
 
-def _gone(n: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def _gone(n: int, spans: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Which of a text's words lie in any of the spans, given as first words and ends."""
     edge = np.zeros(n + 1, np.int64)
-    np.add.at(edge, np.asarray(first, np.int64), 1)
-    np.add.at(edge, np.asarray(last, np.int64), -1)
+    for first, last in spans:
+        np.add.at(edge, np.asarray(first, np.int64), 1)
+        np.add.at(edge, np.asarray(last, np.int64), -1)
     return np.cumsum(edge[:-1]) > 0
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, window: int = 13, per_cent: int = 5, text_column: str = "text", **names: str) -> DataFrame:
-    """All rows and columns, with test phrases cut from contaminated texts.
+def _cutter(phrases: Broadcast, per_cent: int):
+    """A column function that searches for the last block of phrases and cuts what all blocks have found.
 
-    A text is ``contaminated`` if at least ``per_cent`` of its words lie under
-    occurrences; other texts stay as they are. Adds ``n_words`` (before the
-    cut), ``n_hit``, ``items`` and ``contaminated``.
+    One function does both, so that a task needs a single Python worker.
     """
 
-    @F.pandas_udf("text string, n_hit long")
-    def cut(texts: pd.Series, found: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for text, n, first, last in zip(texts, found["n_words"], found["first"], found["last"]):
-            if not len(first):
-                out.append((None, 0))
+    @F.pandas_udf("text string, n_words long, n_hit long, items array<string>")
+    def cut(texts: pd.Series, *earlier: pd.DataFrame) -> pd.DataFrame:
+        found, out = [*earlier, _shards(texts, phrases.value)], []
+        for text, n, *parts in zip(texts, found[-1]["n_words"], *(zip(f["first"], f["last"], f["items"]) for f in found)):
+            spans = [(first, last) for first, last, _ in parts if len(first)]
+            if not spans:
+                out.append((None, n, 0, []))
                 continue
-            gone = _gone(n, first, last)
+            gone = _gone(n, spans)
             hit = int(gone.sum())
-            out.append((cut_words(text.encode(), _words(text)[0], gone)[0] if 100 * hit >= per_cent * n else None, hit))
-        return pd.DataFrame(out, columns=["text", "n_hit"])
+            left = cut_words(text.encode(), _words(text)[0], gone)[0] if 100 * hit >= per_cent * n else None
+            out.append((left, n, hit, sorted({i for _, _, ids in parts for i in ids})))
+        return pd.DataFrame(out, columns=["text", "n_words", "n_hit", "items"])
 
-    hits = F.size("found.first") > 0
-    docs = find_phrases(docs, items, window, text_column, **names).withColumn("_cut", cut(F.when(hits, F.col(text_column)), "found"))
+    return cut
+
+
+def decontaminate(docs: DataFrame, items: DataFrame, window: int = 13, per_cent: int = 5, text_column: str = "text",
+                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """All rows and columns, with test phrases cut from contaminated texts.
+
+    A text is ``contaminated`` if at least ``per_cent`` of its words lie under
+    occurrences; other texts stay as they are. Adds ``n_words`` (before the
+    cut), ``n_hit``, ``items`` (ids as strings) and ``contaminated``. Null and
+    empty texts have no words; items with a null id or without words occur
+    nowhere.
+    """
+    *earlier, last = _phrase_blocks(items, window, item_id, item_text)
+    text = F.col(text_column)
+    docs = docs.withColumn("_cut", _cutter(last, per_cent)(text, *(_finder(block)(text) for block in earlier)))
     return docs.withColumns({
-        text_column: F.coalesce("_cut.text", text_column), "n_words": F.col("found.n_words"), "n_hit": F.col("_cut.n_hit"),
-        "items": F.col("found.items"), "contaminated": F.col("_cut.text").isNotNull()}).drop("_cut", "found")
+        text_column: F.coalesce("_cut.text", text_column), "n_words": F.col("_cut.n_words"), "n_hit": F.col("_cut.n_hit"),
+        "items": F.col("_cut.items"), "contaminated": F.col("_cut.text").isNotNull()}).drop("_cut")

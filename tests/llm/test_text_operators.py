@@ -108,7 +108,9 @@ def test_repeated_passages(docs, none, size):
     assert repeated_passages.remove_repeats(none, size).count() == 0
 
 
-def test_benchmark_phrases(spark, docs, none):
+@pytest.mark.parametrize("block_chars", [decontaminate.BLOCK_CHARS, 200])
+def test_benchmark_phrases(spark, docs, none, monkeypatch, block_chars):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", block_chars)
     items = [(1, "LOREM ipsum of the"), (2, "word"), (3, None), (4, "--"), (5, texts()[3]), (5, texts()[3]), (6, "never seen here")]
     items = spark.createDataFrame(items, "item_id long, text string")
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -184,5 +186,3 @@ def test_toxicity_finds_held_out_examples(spark, none):
     scored = toxicity.score(docs, toxicity.train(docs, labels)).join(frame.select("doc_id", "toxic"), "doc_id").where(toxicity.held_out()).collect()
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in scored]) > 0.97 and all(0 <= r.score <= 1 for r in scored)
     assert toxicity.score(none, toxicity.train(none, labels)).count() == 0
-
-
