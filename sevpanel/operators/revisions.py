@@ -9,10 +9,14 @@ gives the same result.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sevpanel.functions.dates import parse_date_key
+from sevpanel.operators.severity import monthly_severity_index
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
 REVISION_VALUES = ("revision_id", "revised_at", "source")
@@ -66,11 +70,16 @@ def apply_winners(clean: DataFrame, rows: DataFrame, spec: PanelSpec = DEFAULT_S
 
     Rows with the same (area, date, level) as a winner are removed by an
     anti-join and the winner rows are added; a winner without a match is
-    simply added. Applying the same winners again changes nothing.
+    simply added. A key with a NULL part, such as a malformed week, names no
+    row: such a winner replaces only exact copies of itself. Applying the same
+    winners again changes nothing.
     """
     keys = [spec.entity, spec.date, spec.level]
-    keep = clean.join(rows.select(*keys).distinct(), keys, "left_anti").select(*clean.columns)
-    return keep.unionByName(rows)
+    unkeyed = F.greatest(*[F.col(c).isNull() for c in keys])
+    matched = [F.col(c) if c in keys else F.when(unkeyed, F.col(c)) for c in rows.columns]
+    won = rows.select(*[m.alias(f"__{c}") for m, c in zip(matched, rows.columns)]).distinct()
+    same = [m.eqNullSafe(F.col(f"__{c}")) for m, c in zip(matched, rows.columns)]
+    return clean.join(won, reduce(and_, same), "left_anti").unionByName(rows)
 
 
 def apply_revisions(clean: DataFrame, revs: DataFrame, areas: DataFrame,
@@ -78,3 +87,27 @@ def apply_revisions(clean: DataFrame, revs: DataFrame, areas: DataFrame,
     """The clean panel with the winning corrections applied."""
     winners = latest_revisions(revs, spec)
     return apply_winners(clean, winners_as_panel_rows(winners, areas, spec), spec)
+
+
+def revision_impact(clean: DataFrame, revs: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Monthly severity index before and after the corrections, for the months they touch.
+
+    Only these months' panel rows are aggregated. Corrections with a malformed
+    week are left out. ``n_corrected`` counts distinct (week, level) keys; an
+    index is NULL where the entity has no row that month.
+    """
+    month = [spec.entity, "year", "month"]
+    needed = [spec.entity, spec.date, spec.level, spec.share]
+    rows = latest_revisions(revs, spec).withColumn(spec.date, parse_date_key(F.col(spec.date_key), spec.date_format))
+    rows = rows.where(F.col(spec.date).isNotNull()).select(*needed)
+    dated = [F.year(spec.date).alias("year"), F.month(spec.date).alias("month")]
+    touched = rows.select(spec.entity, *dated).groupBy(*month).agg(F.count("*").alias("n_corrected"))
+    panel = clean.select(*needed, *dated).join(touched, month, "left_semi").select(*needed)
+
+    def index(of: DataFrame, name: str) -> DataFrame:
+        return monthly_severity_index(of, spec).select(*month, F.col("severity_index").alias(name))
+
+    both = touched.join(index(panel, "index_before"), month, "left").join(
+        index(apply_winners(panel, rows, spec), "index_after"), month, "left")
+    change = F.round(F.col("index_after") - F.col("index_before"), 6) + F.lit(0.0)
+    return both.select(*month, "n_corrected", "index_before", "index_after", change.alias("change"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevpanel.functions.ordering import top_n, with_position
@@ -157,3 +157,28 @@ def weighted_mean_by_date(rows: DataFrame, areas: DataFrame, weight: str, spec:
     w = F.when(F.col(spec.share).isNotNull(), F.col("__w"))
     means = rows.select(spec.entity, spec.date, spec.share).join(known, spec.entity, "left").groupBy(spec.date)
     return means.agg((F.sum(F.col(spec.share) * w) / F.sum(w)).alias(f"weighted_mean_{spec.share}"))
+
+
+def level_duration(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per entity and non-baseline level, its longest run of consecutive weeks at or above that level.
+
+    A week counts if any of its rows at the level or a higher one has a share
+    above 0. Weeks of a run lie exactly 7 days apart; of equally long runs the
+    earliest is given. Entities that never reach a level have 0 ``weeks`` and
+    NULL dates. Rows without a date are left out.
+    """
+    levels = spec.drought_levels
+    reached = F.coalesce(*[F.when((F.col(spec.level) == lv) & (F.col(spec.share) > 0), F.lit(i + 1))
+                           for i, lv in reversed(list(enumerate(levels)))], F.lit(0))
+    weeks = rows.where(F.col(spec.date).isNotNull()).groupBy(spec.entity, spec.date).agg(F.max(reached).alias("top"))
+    level = F.explode(F.array(*[F.struct(F.lit(i + 1).alias("at"), F.lit(lv).alias("name")) for i, lv in enumerate(levels)]))
+    cells = weeks.withColumn("lv", level).select(
+        spec.entity, F.col("lv.name").alias(spec.level), spec.date, (F.col("top") >= F.col("lv.at")).alias("on"))
+    # Among dates of one weekday, date less 7 days per position stays the same exactly along a run.
+    order = Window.partitionBy(spec.entity, spec.level, "on", F.dayofweek(spec.date)).orderBy(spec.date)
+    runs = cells.withColumn("run", F.date_sub(spec.date, 7 * F.row_number().over(order))).groupBy(
+        spec.entity, spec.level, "on", F.dayofweek(spec.date), "run").agg(
+        F.count("*").cast("int").alias("weeks"), F.min(spec.date).alias("first_week"), F.max(spec.date).alias("last_week"))
+    longest = F.max(F.when(F.col("on"), F.struct("weeks", (-F.unix_date("first_week")).alias("early"), "first_week", "last_week")))
+    return runs.groupBy(spec.entity, spec.level).agg(longest.alias("best")).select(
+        spec.entity, spec.level, F.coalesce("best.weeks", F.lit(0)).alias("weeks"), "best.first_week", "best.last_week")

@@ -144,6 +144,21 @@ class ModelRun:
                 out = part if out is None else out.unionByName(part)
         return out
 
+    def seed_centers(self, seeds=SEEDS) -> DataFrame:
+        """Size and standardised centre of every run's clusters, with the run's silhouette."""
+        rows = []
+        for v in VARIANTS.values():
+            for s in seeds:
+                fit, score = self.fit(v, v.k, s), self.silhouette(v, v.k, s)
+                for cluster, (n, center) in enumerate(zip(fit.sizes, fit.centers)):
+                    cells = dict(zip(v.columns, center))
+                    rows.append((v.name, s, cluster, n, *(cells.get(c) for c in ALL_FEATURES), score))
+        names = [f"c_{c}" for c in ALL_FEATURES]
+        table = self.spark.createDataFrame(
+            rows, "variant string, seed int, cluster int, n_areas bigint, "
+                  + ", ".join(f"{c} double" for c in names) + ", silhouette double")
+        return table.withColumns({c: F.round(c, 4) + F.lit(0.0) for c in names})
+
     def agreement(self, seeds=SEEDS) -> DataFrame:
         runs = self.seed_assignments(seeds)
         ari = evaluation.adjusted_rand_index(runs, ["seed"], self.key, ["variant"])

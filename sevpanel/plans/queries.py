@@ -189,6 +189,11 @@ def state_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.state_rank(non_baseline(spark, data_dir), SPEC)
 
 
+def level_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's longest run of consecutive weeks at or above each level D0 to D4."""
+    return summaries.level_duration(clean(spark, data_dir), SPEC)
+
+
 # --- severity index ----------------------------------------------------------
 
 def monthly_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,6 +353,11 @@ def latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.latest_revisions(_tables(data_dir).revisions(spark), SPEC)
 
 
+def revision_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much pending corrections would change each area's monthly severity index."""
+    return revisions.revision_impact(clean(spark, data_dir), _tables(data_dir).revisions(spark), SPEC)
+
+
 def revised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel with the winning corrections applied, without writing it."""
     t = _tables(data_dir)
@@ -414,6 +424,12 @@ def radar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.radar_profile(profiles, modeling.ALL_LEVELS.columns)
 
 
+def radar_profile_no_d0(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of the three clusters found without D0 in long form, for a radar chart."""
+    profiles = _models(spark, data_dir).profiles(modeling.NO_D0)
+    return clustering.radar_profile(profiles, modeling.NO_D0.columns)
+
+
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of the four-cluster assignment."""
     run = _models(spark, data_dir)
@@ -440,6 +456,11 @@ def seed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).seed_assignments()
 
 
+def seed_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster centres reached under each seed, with and without D0."""
+    return _models(spark, data_dir).seed_centers()
+
+
 def assignment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted Rand index between every pair of seeds, per variant."""
     return _models(spark, data_dir).agreement()

@@ -459,6 +459,34 @@ UNION ALL
 SELECT * FROM wr
 """)
 
+REVISION_IMPACT = _with_clean(f"""
+, merged AS ({REVISION_MERGE}),
+k AS (SELECT DISTINCT area_id, map_date, drought_lvl, CAST(try_strptime(CAST(map_date AS VARCHAR), '%Y%m%d') AS DATE) AS d
+      FROM drought_revisions WHERE map_date BETWEEN 10000000 AND 99999999),
+t AS (SELECT area_id, year(d) AS y, month(d) AS m, count(*) AS n FROM k WHERE d IS NOT NULL GROUP BY 1, 2, 3),
+b AS (SELECT area_id, year(obs_date) AS y, month(obs_date) AS m, sum(area_pct * {WEIGHT}) / 100.0 AS v FROM clean GROUP BY 1, 2, 3),
+c AS (SELECT area_id, year(obs_date) AS y, month(obs_date) AS m, sum(area_pct * {WEIGHT}) / 100.0 AS v FROM merged GROUP BY 1, 2, 3)
+SELECT t.area_id, CAST(t.y AS INT) AS year, CAST(t.m AS INT) AS month, t.n AS n_corrected,
+  b.v AS index_before, c.v AS index_after, round(c.v - b.v, 6) AS change
+FROM t LEFT JOIN b USING (area_id, y, m) LEFT JOIN c USING (area_id, y, m)
+""")
+
+# A run goes from a week without a predecessor to the next week without a successor.
+LEVEL_DURATION = _with_clean("""
+, lv AS (SELECT * FROM (VALUES ('D0', 1), ('D1', 2), ('D2', 3), ('D3', 4), ('D4', 5)) AS t(drought_lvl, step)),
+d AS (SELECT DISTINCT coalesce(c.area_id, -1) AS a, lv.drought_lvl AS l, c.obs_date AS w
+      FROM clean c JOIN lv o ON c.drought_lvl = o.drought_lvl JOIN lv ON lv.step <= o.step
+      WHERE c.obs_date IS NOT NULL AND c.area_pct > 0),
+f AS (SELECT d.* FROM d LEFT JOIN d p ON p.a = d.a AND p.l = d.l AND p.w = d.w - 7 WHERE p.a IS NULL),
+e AS (SELECT d.* FROM d LEFT JOIN d p ON p.a = d.a AND p.l = d.l AND p.w = d.w + 7 WHERE p.a IS NULL),
+r AS (SELECT f.a, f.l, f.w AS first_week, min(e.w) AS last_week
+      FROM f JOIN e ON e.a = f.a AND e.l = f.l AND e.w >= f.w AND (e.w - f.w) % 7 = 0 GROUP BY 1, 2, 3),
+b AS (SELECT *, row_number() OVER (PARTITION BY a, l ORDER BY last_week - first_week DESC, first_week) AS rn FROM r)
+SELECT x.area_id, lv.drought_lvl, CAST(coalesce((last_week - first_week) // 7 + 1, 0) AS INT) AS weeks, first_week, last_week
+FROM (SELECT DISTINCT area_id FROM clean WHERE obs_date IS NOT NULL) x CROSS JOIN lv
+LEFT JOIN b ON b.a = coalesce(x.area_id, -1) AND b.l = lv.drought_lvl AND b.rn = 1
+""")
+
 STATE_AREA_MONTHS = f"""
   SELECT state_abb, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
     CAST(year(obs_date) AS VARCHAR) || '-' || lpad(CAST(month(obs_date) AS VARCHAR), 2, '0') AS year_month,

@@ -56,6 +56,8 @@ PAIRS = {
     "area_reference_check": (q.area_reference_check, sql.AREA_REFERENCE_CHECK),
     "quarantine_rows": (q.quarantine_rows, sql.QUARANTINE_INVALID_ROWS),
     "latest_revisions": (q.latest_revisions, sql.LATEST_REVISIONS),
+    "revision_impact_report": (q.revision_impact_report, sql.REVISION_IMPACT),
+    "level_duration": (q.level_duration, sql.LEVEL_DURATION),
     "revised_panel": (q.revised_panel, sql.REVISION_MERGE),
     "state_monthly_severity_index": (q.state_monthly_severity_index, sql.STATE_MONTHLY_SEVERITY_INDEX),
     "state_severity_frames": (q.state_severity_frames, sql.STATE_SEVERITY_FRAMES),
