@@ -15,14 +15,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import count
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import count
+from operator import and_
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sevpanel.operators.features import Scaler
 from sevpanel.session import materialize
 from sevpanel.spec import CLUSTER_NAMES
 
@@ -61,7 +64,6 @@ class Clustering:
     assigned: DataFrame  # key, feature columns, cluster (severity-ordered)
     centers: list[list[float]]  # standardised means, by severity-ordered cluster id
     wcss: float
-    model: KMeansModel | None = None
     sizes: list[int] = field(default_factory=list)
 
 
@@ -163,7 +165,36 @@ def kmeans_cluster(
     assigned = fitted.withColumn("cluster", relabel.cast("int")).drop(_C)
     ordered_means = [means[r[_C]] for r in ranked]
     wcss = sum(r["__wcss"] or 0.0 for r in ranked)
-    return Clustering(assigned, ordered_means, float(wcss), model, [r["__n"] for r in ranked])
+    return Clustering(assigned, ordered_means, float(wcss), [r["__n"] for r in ranked])
+
+
+def model_table(spark: SparkSession, scaler: Scaler, centers: Sequence[Sequence[float]]) -> DataFrame:
+    """A clustering as a table for :func:`score`: one row per cluster and feature.
+
+    It holds what standardises the feature and the cluster's standardised
+    centre, under the published cluster numbers.
+    """
+    rows = [(cluster, i, name, mean, std, center[i]) for cluster, center in enumerate(centers)
+            for i, (name, mean, std) in enumerate(zip(scaler.columns, scaler.means, scaler.stds))]
+    return spark.createDataFrame(rows, "cluster int, position int, feature string, mean double, std double, center double")
+
+
+def score(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``cluster``, the one whose centre is nearest to a row's raw features.
+
+    ``model`` comes from :func:`model_table`; its few rows (clusters times
+    features) become literals. Ties go to the lower number, and rows with a
+    NULL feature get NULL.
+    """
+    rows = model.orderBy("cluster", "position").collect()
+    features = [r for r in rows if r["cluster"] == 0]
+    names = [r["feature"] for r in features]
+    scaler = Scaler(tuple(names), tuple(r["mean"] for r in features), tuple(r["std"] for r in features))
+    centers = [[r["center"] for r in rows[i:i + len(names)]] for i in range(0, len(rows), len(names))]
+    scaled = [f"__z_{name}" for name in names]
+    complete = reduce(and_, [F.col(name).isNotNull() for name in names])
+    return (scaler.transform(points, keep=points.columns, prefix="__z_")
+            .withColumn("cluster", F.when(complete, nearest(scaled, centers)).cast("int")).drop(*scaled))
 
 
 def severity_score(cols: Sequence[str], weights: Sequence[float]) -> Column:

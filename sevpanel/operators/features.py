@@ -12,8 +12,8 @@ from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
 
 def feature_matrix(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
-                   levels: Sequence[str] | None = None, key: str | None = None) -> DataFrame:
-    """One row per entity with its mean area share at each listed level.
+                   levels: Sequence[str] | None = None, key: str | list[str] | None = None) -> DataFrame:
+    """One row per entity (or other ``key``) with its mean area share at each listed level.
 
     ``rows`` are the non-baseline rows. Rows at other level strings add no
     feature value but still make the entity appear, with NULL features. The
@@ -49,13 +49,6 @@ class Scaler:
             out.append(z.cast("double").alias(prefix + c))
         return df.select(*[F.col(k) for k in keep], *out)
 
-    def to_frame(self, spark) -> DataFrame:
-        """The fitted statistics as a small table, for saving next to a model."""
-        return spark.createDataFrame(
-            [(c, float(m), None if s is None else float(s)) for c, m, s in
-             zip(self.columns, self.means, self.stds)],
-            "feature string, mean double, std double")
-
 
 def fit_scaler(features: DataFrame, columns: Sequence[str], fill: float | None = None) -> Scaler:
     """Fit means and sample standard deviations in one aggregate.

@@ -10,8 +10,10 @@ it is in ``D4``. Monthly and annual values sum the weeks, so a month can reach
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevpanel.functions.dates import year_month_label
@@ -22,6 +24,31 @@ from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 YEARS = tuple(range(2001, 2022))
 
 
+def weekly_status(clean: DataFrame, areas: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
+                  land: str = "land_area_sqmi") -> DataFrame:
+    """Per state, week and level: the percent of land at that level or a higher one.
+
+    The land of each area that reports in a week counts once; a level without
+    a row is 0 and repeated rows count as their mean. ``change_1w`` and
+    ``change_52w`` compare with the weeks exactly 7 and 364 days earlier, and
+    are NULL where the state has no rows for those.
+    """
+    level, share, levels = F.col(spec.level), F.col(spec.share), spec.drought_levels
+    rows = clean.where(F.col(spec.date).isNotNull() & share.isNotNull() & level.isin(list(spec.levels)))
+    shares = rows.groupBy(spec.entity, spec.date).agg(
+        *[F.coalesce(F.avg(F.when(level == name, share)), F.lit(0.0)).alias(name) for name in levels])
+    register = areas.where(F.col(land) > 0).select(spec.entity, spec.state, land)
+    at_least = dict(zip(levels[::-1], accumulate(map(F.col, levels[::-1]), add)))
+    states = shares.join(register, spec.entity).groupBy(spec.state, spec.date).agg(
+        *[(F.sum(F.col(land) * at_least[name]) / F.sum(land)).alias(name) for name in levels])
+    weeks = Window.partitionBy(spec.state).orderBy(F.unix_date(spec.date))  # one row a week
+    earlier = {f"{name}_{days}": F.max(name).over(weeks.rangeBetween(-days, -days)) for name in levels for days in (7, 364)}
+    cells = [F.struct(F.lit(name).alias(spec.level), F.round(name, 4).alias("pct_land"),
+                      F.round(F.col(name) - F.col(f"{name}_7"), 4).alias("change_1w"),
+                      F.round(F.col(name) - F.col(f"{name}_364"), 4).alias("change_52w")) for name in levels]
+    return states.withColumns(earlier).select(spec.state, spec.date, F.inline(F.array(*cells)))
+
+
 def _weighted(spec: PanelSpec):
     return F.col(spec.share) * level_weight(F.col(spec.level), spec)
 

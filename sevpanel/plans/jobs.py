@@ -17,8 +17,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevpanel.operators import cleaning, clustering, evaluation, profiling, revisions, severity
-from sevpanel.operators import statistics, summaries
+from sevpanel.operators import cleaning, clustering, companions, evaluation, features, profiling, revisions
+from sevpanel.operators import severity, statistics, summaries
 from sevpanel.plans import modeling
 from sevpanel.session import materialize, new_run_dir, path_exists
 from sevpanel.sources import partitioned
@@ -78,7 +78,8 @@ def monthly_index_export(spark: SparkSession, data_dir: str, out_dir: str,
     """
     raw = PanelTables(data_dir).long(spark)
     monthly = severity.monthly_severity_index(cleaning.clean_panel(raw, spec), spec)
-    path = write_result(monthly.repartition("year"), _t(out_dir, "monthly_severity_index"),
+    # Rebalancing keeps a year's rows together but splits a year too large for one task.
+    path = write_result(monthly.hint("rebalance", F.col("year")), _t(out_dir, "monthly_severity_index"),
                         partition_by=["year"])
     back = read_result(spark, path)
     return back.select(spec.entity, F.col("year").cast("int"), "month", "year_month", "severity_index")
@@ -95,11 +96,12 @@ def period_change_report(spark: SparkSession, data_dir: str, out_dir: str,
 
 def publish_clusters(run: modeling.ModelRun, variant: modeling.Variant, areas: DataFrame,
                      out_dir: str) -> DataFrame:
-    """Write one variant's area clusters, profiles, centres, silhouette and models.
+    """Write one variant's area clusters, profiles, centres, silhouette and model.
 
     Tables: ``assignments`` (area, state, cluster, name, raw features),
-    ``profiles``, ``centers``, ``silhouette``, ``scaler``; the fitted Spark
-    k-means model is saved under ``model`` for reuse.
+    ``profiles``, ``centers``, ``silhouette`` and ``model``, with which
+    :func:`sevpanel.operators.clustering.score` gives other profiles the
+    published cluster numbers.
     """
     spark = run.spark
     spec = run.spec
@@ -115,9 +117,7 @@ def publish_clusters(run: modeling.ModelRun, variant: modeling.Variant, areas: D
     write_result(spark.createDataFrame([(variant.name, score, n, k, fit.wcss)],
                                        "variant string, silhouette double, n_areas bigint, "
                                        "n_clusters int, wcss double"), _t(base, "silhouette"))
-    write_result(run.scaler(variant).to_frame(spark), _t(base, "scaler"))
-    if fit.model is not None:
-        fit.model.write().overwrite().save(_t(base, "model"))
+    write_result(clustering.model_table(spark, run.scaler(variant), fit.centers), _t(base, "model"))
     return read_result(spark, _t(base, "assignments"))
 
 
@@ -129,6 +129,43 @@ def cluster_profiles_variant(spark: SparkSession, data_dir: str, out_dir: str, v
     return publish_clusters(run, modeling.VARIANTS[variant_name], tables.areas(spark), out_dir)
 
 
+def yearly_cluster_moves(spark: SparkSession, data_dir: str, out_dir: str,
+                         spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write the cluster that each area's profile of each year falls into.
+
+    The D0-D4 clusters are published first, from whole-period profiles; the
+    years are scored with that saved model, so their clusters compare with the
+    area's own (``home_cluster``).
+    """
+    variant = modeling.ALL_LEVELS
+    home = cluster_profiles_variant(spark, data_dir, out_dir, variant.name, spec)
+    rows = cleaning.drop_baseline(shared_clean_panel(spark, data_dir, spec), spec)
+    dated = rows.where(F.col(spec.date).isNotNull()).withColumn(YEAR, F.year(spec.date).cast("int"))
+    yearly = features.feature_matrix(dated, spec, variant.levels, key=[spec.entity, YEAR])
+    scored = clustering.score(yearly, read_result(spark, _t(_t(out_dir, variant.name), "model")))
+    moves = scored.join(home.select(spec.entity, F.col("cluster").alias("home_cluster")), spec.entity, "left").select(
+        spec.entity, YEAR, *variant.columns, "cluster", clustering.cluster_name(variant.k).alias("cluster_name"),
+        "home_cluster", (F.col("cluster") != F.col("home_cluster")).alias("moved"))
+    return read_result(spark, write_result(moves, _t(out_dir, "yearly_cluster_moves")))
+
+
+def repair_panel_gaps(spark: SparkSession, data_dir: str, out_dir: str,
+                      spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write the clean panel with its gaps filled from the companion tables."""
+    tables = PanelTables(data_dir)
+    clean = shared_clean_panel(spark, data_dir, spec)
+    repaired = companions.repair_gaps(clean, tables.wide(spark), tables.areas(spark), spec)
+    return write_clean_panel(repaired, _t(out_dir, "repaired_panel"), spec)
+
+
+def weekly_drought_status(spark: SparkSession, data_dir: str, out_dir: str,
+                          spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write each state's percent of land at or above each level, week by week, with its changes."""
+    areas = PanelTables(data_dir).areas(spark)
+    status = severity.weekly_status(shared_clean_panel(spark, data_dir, spec), areas, spec)
+    return read_result(spark, write_result(status, _t(out_dir, "weekly_drought_status")))
+
+
 def revision_merge(spark: SparkSession, data_dir: str, table_dir: str,
                    spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Apply the winning corrections to the stored clean panel at ``table_dir``.
@@ -264,6 +301,21 @@ def cluster_profiles_no_d0_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_profiles_variant(spark, data_dir, new_run_dir(spark, "clusters"), "no_d0")
 
 
+def yearly_cluster_moves_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the D0-D4 clusters and score every year with them; returns the yearly clusters."""
+    return yearly_cluster_moves(spark, data_dir, new_run_dir(spark, "yearly_cluster_moves"))
+
+
+def repair_panel_gaps_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the clean panel from its companions in a fresh folder; returns the repaired panel."""
+    return repair_panel_gaps(spark, data_dir, new_run_dir(spark, "repair_panel_gaps"))
+
+
+def weekly_drought_status_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the weekly status of the states into a fresh folder; returns it."""
+    return weekly_drought_status(spark, data_dir, new_run_dir(spark, "weekly_drought_status"))
+
+
 def revision_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a clean panel table and merge the corrections into it; returns the table."""
     return revision_merge(spark, data_dir, f"{new_run_dir(spark, 'revision_merge')}/clean_panel")

@@ -570,3 +570,59 @@ SELECT area_id, {", ".join(
     f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE 0.0 END AS z_{c}" for c in ("d0", "d1", "d2", "d3", "d4"))}
 FROM fm CROSS JOIN s
 """)
+
+# Each state's land at or above each level, in percent, and its changes.
+WEEKLY_DROUGHT_STATUS = _with_clean("""
+, cells AS (
+  SELECT area_id, obs_date, drought_lvl, avg(area_pct) AS share FROM clean
+  WHERE obs_date IS NOT NULL AND area_pct IS NOT NULL AND drought_lvl IN ('None', 'D0', 'D1', 'D2', 'D3', 'D4')
+  GROUP BY ALL
+), land AS (
+  SELECT area_id, state_abb, land_area_sqmi AS land FROM areas WHERE land_area_sqmi > 0
+), levels AS (
+  SELECT unnest(['D0', 'D1', 'D2', 'D3', 'D4']) AS drought_lvl
+), reporting AS (
+  SELECT state_abb, obs_date, sum(land) AS land
+  FROM (SELECT DISTINCT area_id, obs_date FROM cells) JOIN land USING (area_id) GROUP BY ALL
+), dry AS (
+  SELECT state_abb, obs_date, v.drought_lvl, sum(land * share) AS land
+  FROM cells c JOIN land USING (area_id) JOIN levels v ON c.drought_lvl <> 'None' AND c.drought_lvl >= v.drought_lvl
+  GROUP BY ALL
+), status AS (
+  SELECT state_abb, obs_date, drought_lvl, coalesce(d.land, 0) / r.land AS pct
+  FROM reporting r CROSS JOIN levels LEFT JOIN dry d USING (state_abb, obs_date, drought_lvl)
+)
+SELECT s.state_abb, s.obs_date, s.drought_lvl, round(s.pct, 4) AS pct_land,
+  round(s.pct - w.pct, 4) AS change_1w, round(s.pct - y.pct, 4) AS change_52w
+FROM status s
+LEFT JOIN status w ON w.state_abb = s.state_abb AND w.drought_lvl = s.drought_lvl AND w.obs_date = s.obs_date - 7
+LEFT JOIN status y ON y.state_abb = s.state_abb AND y.drought_lvl = s.drought_lvl AND y.obs_date = s.obs_date - 364
+""")
+
+# The clean panel with missing measures and rows taken from the companions.
+REPAIR_PANEL_GAPS = _with_clean("""
+, cells AS (
+  SELECT measure, area_id,
+    CASE WHEN map_date BETWEEN 10000000 AND 99999999
+         THEN CAST(try_strptime(CAST(map_date AS VARCHAR), '%Y%m%d') AS DATE) END AS obs_date,
+    unnest(['None', 'D0', 'D1', 'D2', 'D3', 'D4']) AS drought_lvl,
+    unnest([lvl_none, lvl_d0, lvl_d1, lvl_d2, lvl_d3, lvl_d4]) AS value
+  FROM drought_wide
+), known AS (
+  SELECT area_id, obs_date, drought_lvl,
+    max(value) FILTER (measure = 'area_pct') AS area_pct, max(value) FILTER (measure = 'area_total') AS area_total,
+    max(CASE WHEN value > 100 THEN 100 ELSE value END) FILTER (measure = 'pop_pct') AS pop_pct,
+    max(value) FILTER (measure = 'pop_total') AS pop_total
+  FROM cells
+  WHERE value IS NOT NULL AND area_id IS NOT NULL AND obs_date IS NOT NULL
+    AND measure IN ('area_pct', 'area_total', 'pop_pct', 'pop_total')
+  GROUP BY ALL
+)
+SELECT c.area_id, c.state_abb, c.obs_date, c.drought_lvl, coalesce(c.area_pct, k.area_pct) AS area_pct,
+  coalesce(c.area_total, k.area_total) AS area_total, coalesce(c.pop_pct, k.pop_pct) AS pop_pct,
+  coalesce(c.pop_total, k.pop_total) AS pop_total
+FROM clean c LEFT JOIN known k USING (area_id, obs_date, drought_lvl)
+UNION
+SELECT k.area_id, a.state_abb, k.obs_date, k.drought_lvl, k.area_pct, k.area_total, k.pop_pct, k.pop_total
+FROM (FROM known ANTI JOIN clean USING (area_id, obs_date, drought_lvl)) k LEFT JOIN areas a USING (area_id)
+""")
