@@ -53,15 +53,19 @@ def canonical(url: Column) -> Column:
 
 
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """Edges ``a``, ``b`` between addresses: each URL to its canonical form, and to the target its page declares.
+    """Edges ``a``, ``b`` between addresses: each URL to the targets its page declares, and all of these to their canonical forms.
 
     Declared targets are ``<link rel="canonical">`` and ``<meta http-equiv="refresh">`` with absolute URLs.
     """
     url, html = F.col(url_column), F.col(html_column)
     link = F.regexp_extract(html, r"""(?i)<link[^>]{0,500}rel=["']?canonical["']?[^>]{0,500}href=["']?(https?://[^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?i)<meta[^>]{0,500}http-equiv=["']?refresh["']?[^>]{0,500}url=["']?(https?://[^"'\s>]+)""", 1)
-    targets = F.array(canonical(url), F.when(link != "", canonical(link)), F.when(refresh != "", canonical(refresh)))
-    return pages.where(url.contains("://")).select(url.alias("a"), F.explode(F.array_compact(targets)).alias("b"))
+    targets = F.array_compact(F.array(F.when(link != "", link), F.when(refresh != "", refresh)))
+    found = pages.where(url.contains("://")).select(url.alias("url"), F.coalesce(targets, F.array().cast("array<string>")).alias("targets"))
+    found = found.select("url", F.explode(F.concat(F.array("url"), "targets")).alias("address"))
+    address = F.col("address")
+    edges = F.array(F.struct(address.alias("a"), canonical(address).alias("b")), F.when(address != F.col("url"), F.struct(F.col("url").alias("a"), address.alias("b"))))
+    return found.select(F.inline(F.array_compact(edges)))
 
 
 def matched_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
@@ -78,14 +82,20 @@ def judge(pages: DataFrame, links: DataFrame, rules: list[Rule], id_column: str
 
     ``links`` are redirects and canonical links between addresses, columns
     ``a`` and ``b``. A page's own rule decides; without one, an allow among its
-    aliases, then a block among them, then allow. Null URLs have no host, no
-    aliases and are allowed. Each row gets a row.
+    aliases, then a block among them, then allow. Aliases need not be pages.
+    Null URLs have no host, no aliases and are allowed. Each row gets a row.
     """
     url = F.col(url_column)
     rows = pages.select(F.col(id_column), url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
     rows = rows.withColumn("fits", matched_rule(F.col("host"), F.col("path"), rules))
     roots = fixed(connected_components(links).withColumnRenamed("node", "url"))
-    ruled = rows.where("fits IS NOT NULL").join(roots, "url").groupBy("root").agg(F.max("fits.allow").alias("allowed"))
+    node = F.col("url")
+    full = roots.where(node.contains("://"))
+    # A canonical form lacks parts that rules name, so it only counts where no full address stands for it.
+    short = roots.where(~node.contains("://")).join(full.select(canonical(node).alias("url")).distinct(), "url", "left_anti")
+    addresses = full.unionByName(short.withColumn("url", F.concat(F.lit("://"), node)))
+    ruled = addresses.select("root", matched_rule(url_host(node), url_path(node), rules).alias("fits")).where("fits IS NOT NULL")
+    ruled = ruled.groupBy("root").agg(F.max("fits.allow").alias("allowed"))
     aliases = roots.join(ruled, "root").select("url", "allowed")
     allow = F.coalesce("fits.allow", "allowed", F.lit(True))
     return rows.join(aliases, "url", "left").select(

@@ -61,6 +61,16 @@ def test_verdicts_spread_to_aliases(spark):
                       5: (None, "allow"), 6: (None, "allow"), 7: ("good.net/", "allow"), 8: (None, "allow")}
 
 
+def test_rules_reach_pages_through_targets_that_are_no_pages(spark):
+    pages = [(1, "http://a.example/", '<link rel="canonical" href="https://www.bad.net/x/">'), (2, "http://b.example/", '<meta http-equiv="refresh" content="0; url=http://bad.net/x/">'),
+             (3, "http://c.example/", '<link rel="canonical" href="http://bad.net/good/">'), (4, "http://d.example/", '<link rel="canonical" href="http://other.net/">')]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    extra = spark.createDataFrame([("http://d.example/", "bad.net/z")], "a string, b string")
+    rules = [Rule("bad.net", "/", allow=False), Rule("bad.net", "/good/", allow=True)]
+    judged = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge(pages, url_rules.page_links(pages).unionByName(extra), rules).collect()}
+    assert judged == {1: (None, "block"), 2: (None, "block"), 3: (None, "allow"), 4: (None, "block")}
+
+
 def test_chat_windows_round_trip(spark):
     quoted = r"<|turn|>user\n </s>[INST] <\| \\ [\/INST] <|end|>"  # marks of templates as ordinary text
     turns = [(1, 0, "system", "be kind"), *((1, i, ("user", "assistant")[i % 2 == 0], f"{quoted} {i} " + "w " * (i * 7 % 50)) for i in range(1, 30)),
