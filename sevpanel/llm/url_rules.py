@@ -9,8 +9,12 @@ allowed.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from html import unescape
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,11 @@ from sevpanel.llm.components import connected_components, fixed
 TRACKING = r"(?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
 #: Subdomains that serve a site's pages in another layout.
 LAYOUTS = "(?:www|m|mobile|amp)[.]"
+#: Comments and scripts, whose tags do not count, or a whole tag with its name and attributes.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(link|meta|base)(?=[\s/])((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(>?)""", re.I | re.S)
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
+#: The address in a refresh: after the seconds, with or without ``url=`` and quotes.
+_REFRESH = re.compile(r"""[\s\d.]*[;,]?\s*(?:url\s*=\s*)?(?:"([^"]*)|'([^']*)|(.*))""", re.I | re.S)
 CAPITALS, LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,16 +61,42 @@ def canonical(url: Column) -> Column:
     return F.concat(F.regexp_replace(url_host(url), f"^{LAYOUTS}", ""), path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
+def declared_targets(url: str, html: str | None) -> list[str]:
+    """The web addresses that a page names as canonical or redirects to, resolved against its base or own URL."""
+    base, found = None, []
+    for tag in _TAG.finditer(html or ""):
+        fields: dict[str, str] = {}
+        for name, *values in _ATTRIBUTE.findall(tag[2] or ""):
+            fields.setdefault(name.lower(), unescape("".join(values)).strip())
+        kind = (tag[1] or "").lower() if tag[3] else ""  # the page may end within a tag
+        if kind == "base" and base is None:
+            base = fields.get("href")
+        elif kind == "link" and "canonical" in fields.get("rel", "").lower().split():
+            found.append(fields.get("href", ""))
+        elif kind == "meta" and fields.get("http-equiv", "").lower() == "refresh":
+            found.append("".join(x or "" for x in _REFRESH.match(fields.get("content", "")).groups()).strip())
+    targets = []
+    for target in filter(None, found):
+        try:
+            targets.append(urljoin(urljoin(url, base or ""), target))
+        except ValueError:  # not an address, such as an unclosed bracket in the host
+            continue
+    return [t for t in dict.fromkeys(targets) if re.match("https?://", t, re.I)]
+
+
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Edges ``a``, ``b`` between addresses: each URL to the targets its page declares, and all of these to their canonical forms.
 
-    Declared targets are ``<link rel="canonical">`` and ``<meta http-equiv="refresh">`` with absolute URLs.
+    Declared targets are those of ``<link rel="canonical">`` and ``<meta http-equiv="refresh">``.
     """
     url, html = F.col(url_column), F.col(html_column)
-    link = F.regexp_extract(html, r"""(?i)<link[^>]{0,500}rel=["']?canonical["']?[^>]{0,500}href=["']?(https?://[^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(html, r"""(?i)<meta[^>]{0,500}http-equiv=["']?refresh["']?[^>]{0,500}url=["']?(https?://[^"'\s>]+)""", 1)
-    targets = F.array_compact(F.array(F.when(link != "", link), F.when(refresh != "", refresh)))
-    found = pages.where(url.contains("://")).select(url.alias("url"), F.coalesce(targets, F.array().cast("array<string>")).alias("targets"))
+
+    @F.pandas_udf("array<string>")
+    def targets(urls: pd.Series, htmls: pd.Series) -> pd.Series:
+        return pd.Series([declared_targets(u, h) for u, h in zip(urls, htmls)], dtype=object)
+
+    tagged = F.when(html.rlike(r"(?i)<(?:link|meta)[\s/]"), html)  # other pages declare nothing and need not be sent to Python
+    found = pages.where(url.contains("://")).select(url.alias("url"), targets(url, tagged).alias("targets"))
     found = found.select("url", F.explode(F.concat(F.array("url"), "targets")).alias("address"))
     address = F.col("address")
     edges = F.array(F.struct(address.alias("a"), canonical(address).alias("b")), F.when(address != F.col("url"), F.struct(F.col("url").alias("a"), address.alias("b"))))

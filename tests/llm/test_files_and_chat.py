@@ -71,6 +71,21 @@ def test_rules_reach_pages_through_targets_that_are_no_pages(spark):
     assert judged == {1: (None, "block"), 2: (None, "block"), 3: (None, "allow"), 4: (None, "block")}
 
 
+@pytest.mark.parametrize("html, target", [
+    ('<link href="https://a.org/x" rel="canonical">', "https://a.org/x"),
+    ('<link rel="canonical" href="/x">', "http://b.org/x"),
+    ("<LINK REL=canonical HREF=x?a=1&amp;b=2 />", "http://b.org/d/x?a=1&b=2"),
+    ('<meta content="0; url=https://a.org/x" http-equiv="refresh">', "https://a.org/x"),
+    ("<meta http-equiv=refresh content=\"5;URL='../x'\">", "http://b.org/x"),
+    (f'<link rel="canonical" title="{"a > b " * 200}" href="//a.org/x">', "http://a.org/x"),
+    ('<base href="http://c.org/e/"><link rel="canonical" href="x">', "http://c.org/e/x"),
+    ('<!-- <link rel="canonical" href="/x"> --><link rel="icon" href="/i"><meta http-equiv="refresh" content="30"><link rel="canonical" href="http://[x">', None),
+])
+def test_declared_targets(spark, html, target):
+    pages = spark.createDataFrame([("http://b.org/d/p", html)], "url string, html string")
+    assert {r.b for r in url_rules.page_links(pages).where("a = 'http://b.org/d/p'").collect()} == {"b.org/d/p", target} - {None}
+
+
 def test_chat_windows_round_trip(spark):
     quoted = r"<|turn|>user\n </s>[INST] <\| \\ [\/INST] <|end|>"  # marks of templates as ordinary text
     turns = [(1, 0, "system", "be kind"), *((1, i, ("user", "assistant")[i % 2 == 0], f"{quoted} {i} " + "w " * (i * 7 % 50)) for i in range(1, 30)),
