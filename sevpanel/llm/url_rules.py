@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sevpanel.llm.components import connected_components, fixed
 
 #: Query parameters that only say where a visitor came from.
-TRACKING = r"(?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
+TRACKING = r"(?<![^&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
 #: Subdomains that serve a site's pages in another layout.
 LAYOUTS = "(?:www|m|mobile|amp)[.]"
 #: Comments and scripts, whose tags do not count, or a whole tag with its name and attributes.

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sevpanel.llm import chat_windows, token_shards, url_rules, warc
 from sevpanel.llm.bpe import word_coder
@@ -86,6 +87,12 @@ def test_declared_targets(spark, html, target):
     assert {r.b for r in url_rules.page_links(pages).where("a = 'http://b.org/d/p'").collect()} == {"b.org/d/p", target} - {None}
 
 
+def test_only_whole_tracking_parameters_are_dropped(spark):
+    urls = ["http://a.org/h?href=one", "http://a.org/h?pref=1&x=2", "http://a.org/h?ref=1&x=2&utm_source=z"]
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_rules.canonical(F.col("url"))).collect()
+    assert dict(map(tuple, found)) == dict(zip(urls, ["a.org/h?href=one", "a.org/h?pref=1 x=2", "a.org/h?x=2"]))
+
+
 def test_chat_windows_round_trip(spark):
     quoted = r"<|turn|>user\n </s>[INST] <\| \\ [\/INST] <|end|>"  # marks of templates as ordinary text
     turns = [(1, 0, "system", "be kind"), *((1, i, ("user", "assistant")[i % 2 == 0], f"{quoted} {i} " + "w " * (i * 7 % 50)) for i in range(1, 30)),
