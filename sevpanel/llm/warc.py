@@ -121,9 +121,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, id_colum
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column), F.lit("")).alias("url"),
                         F.coalesce(F.col(payload_column).cast("string"), F.lit("")).alias("payload"))
-    sums = rows.where(F.col("id").isNotNull() & (F.octet_length("payload") >= least_bytes)).select("id", F.sha1("payload").alias("sum"))
+    rows = rows.withColumn("sum", F.sha1("payload"))
+    sums = rows.where(F.col("id").isNotNull() & (F.octet_length("payload") >= least_bytes)).select("id", "sum")
     first = sums.groupBy("sum").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").select("sum", "refers_to")
-    copies = sums.join(first, "sum").where("id > refers_to").select("id", "refers_to").distinct()
+    copies = sums.join(first, "sum").where("id > refers_to").select("id", "sum", "refers_to").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, parts, held, written = TaskContext.get().partitionId(), [], 0, 0
@@ -143,7 +144,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, id_colum
         if parts:
             yield close()
 
-    joined = rows.join(copies, "id", "left").select(F.col("id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
+    joined = rows.join(copies, ["id", "sum"], "left").select(F.col("id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
     paths = joined.mapInArrow(run, "path string").collect()  # one short row for each archive
     return pages.sparkSession.createDataFrame([tuple(p) for p in paths], "path string").repartition(max(1, len(paths)))
 

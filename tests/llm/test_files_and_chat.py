@@ -40,6 +40,12 @@ def test_archives_store_equal_payloads_once(spark, scratch_dir):
     assert rows["4"].payload == b"other\r\n\r\n" and rows["2"].payload_digest == warc.digest(b"same")
 
 
+def test_an_id_with_two_payloads_keeps_both(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "http://a", "same"), (2, "http://b", "same"), (2, "http://b", "unique")], "page_id long, url string, html string")
+    rows = warc.read_archives(warc.write_archives(pages, scratch_dir)).collect()
+    assert sorted((r.id, r.record_type, bytes(r.payload or b"")) for r in rows) == [("1", "response", b"same"), ("2", "response", b"unique"), ("2", "revisit", b"")]
+
+
 def test_reader_skips_damage():
     """Deliberately corrupted archive: cut, overwritten and foreign bytes between good records."""
     good = [warc.record(str(i), "http://x/", b"p%d" % i * 50, None, "2020-01-01T00:00:00Z") for i in range(4)]
