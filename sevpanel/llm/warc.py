@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ ARCHIVE_BYTES = 64_000_000
 CHUNK = 16_384
 NAME = "urn:x-page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
 RECORDS = pa.schema([
@@ -60,22 +62,22 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _unpack(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """The content of the gzip member that starts at a place, and its end; None if it is damaged."""
+    unpack = zlib.decompressobj(31)
+    parts = []
+    try:
+        while not unpack.eof and at < len(data):
+            parts.append(unpack.decompress(data[at : at + CHUNK]))
+            at = min(at + CHUNK, len(data))
+    except zlib.error:
+        return None
+    return (b"".join(parts), at - len(unpack.unused_data)) if unpack.eof else None
+
+
 def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
-    """The good record that starts at a place, and its end; None if there is none."""
-    start, end = at, None
-    if data[at : at + 2] == b"\x1f\x8b":
-        unpack = zlib.decompressobj(31)
-        parts = []
-        try:
-            while not unpack.eof and at < len(data):
-                parts.append(unpack.decompress(data[at : at + CHUNK]))
-                at = min(at + CHUNK, len(data))
-        except zlib.error:
-            return None
-        if not unpack.eof:
-            return None
-        end, data, at = at - len(unpack.unused_data), b"".join(parts), 0
-    if not re.compile(rb"WARC/1\.[01]\r\n").match(data, at):
+    """The good unpacked record that starts at a place, and its end; None if there is none."""
+    if not _VERSION.match(data, at):
         return None
     body = data.find(b"\r\n\r\n", at) + 4
     fields = _fields(data[at : body - 4]) if body > 3 else {}
@@ -89,23 +91,40 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
         return None
     size = int(_fields(head).get("content-length") or 0) if kind == "revisit" else len(payload)
     name = lambda field: unquote(fields[field].strip("<>").removeprefix(NAME)) if field in fields else None
-    return {"offset": start, "record_type": kind, "id": name("warc-record-id"), "url": fields.get("warc-target-uri"),
+    return {"offset": at, "record_type": kind, "id": name("warc-record-id"), "url": fields.get("warc-target-uri"),
             "refers_to": name("warc-refers-to"), "payload_bytes": size, "payload_digest": said or digest(payload),
-            "payload": None if kind == "revisit" else payload}, end or body + int(length) + 4
+            "payload": None if kind == "revisit" else payload}, body + int(length) + 4
+
+
+def _good(data: bytes, at: int, members: bool) -> tuple[Iterator[dict], int] | None:
+    """Rows of the record or gzip member that starts at a place, and its end; None if it has no good record."""
+    if not members or data[at : at + 2] != b"\x1f\x8b":
+        found = _parse(data, at)
+        return found and (iter([found[0]]), found[1])
+    content, end = _unpack(data, at) or (b"", at)
+    rows = salvage(content, members=False)
+    first = next(rows, None)
+    if first is None or first.get("gap_bytes") == len(content):
+        return None
+    return (row | {"offset": at} for row in chain([first], rows)), end
+
 
+def salvage(data: bytes, members: bool = True) -> Iterator[dict]:
+    """All good records of an archive, and a ``gap`` row for each stretch of bytes that belongs to none.
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """All good records of an archive, and a ``gap`` row for each stretch of bytes that belongs to none."""
+    What lies in a gzip member has the member's offset; gaps between its records
+    are counted in unpacked bytes. Without ``members``, only unpacked records are read.
+    """
     at = lost = 0
     while at < len(data):
-        found = _parse(data, at)
+        found = _good(data, at, members)
         if found:
             if lost < at:
                 yield {"offset": lost, "record_type": "gap", "gap_bytes": at - lost}
-            yield found[0]
+            yield from found[0]
             at = lost = found[1]
         else:
-            later = _START.search(data, at + 1)
+            later = (_START if members else _VERSION).search(data, at + 1)
             at = later.start() if later else len(data)
     if lost < at:
         yield {"offset": lost, "record_type": "gap", "gap_bytes": at - lost}

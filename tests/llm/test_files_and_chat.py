@@ -1,5 +1,6 @@
 """Archives, token shards, URL rules and chat windows on small made-up rows."""
 
+import gzip
 import os
 import zlib
 
@@ -57,6 +58,16 @@ def test_reader_skips_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_reader_finds_all_records_of_a_member():
+    """Several records in one gzip member, with deliberately corrupted bytes between them."""
+    good = [warc.record(str(i), "http://x/", b"p%d" % i * 50, None, "2020-01-01T00:00:00Z") for i in range(4)]
+    plain = [zlib.decompress(g, 31) for g in good]
+    data = good[0] + gzip.compress(plain[1] + b"junk" + plain[2] + plain[3][:-9]) + good[3]
+    found = [(r["offset"], r.get("id"), r.get("gap_bytes")) for r in warc.salvage(data)]
+    start = len(good[0])
+    assert found == [(0, "0", None), (start, "1", None), (start, None, 4), (start, "2", None), (start, None, len(plain[3]) - 9), (len(data) - len(good[3]), "3", None)]
+
+
 def test_verdicts_spread_to_aliases(spark):
     pages = [(1, "http://bad.net/x"), (2, "https://m.bad.net/x/"), (3, "http://copy.example/y"), (4, "http://fine.net/"), (5, None), (6, "no url"),
              (7, "http://good.net/p"), (8, "http://mirror.net/p"), (9, "http://BAD.net/x?utm_source=z")]
