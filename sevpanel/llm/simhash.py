@@ -189,3 +189,20 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, id_colum
     least = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     of_code = roots.select("code", "root").join(least, "root").select("code", "component_id")
     return rows.join(of_code, "code").select(F.col("id").alias(id_column), F.col("code").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, words: int = 4, distance: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The row with the smallest id of each group of near duplicates, with all its columns.
+
+    Groups are those of ``near_duplicates``. Rows count by id and text together,
+    so ids may repeat: of equal rows one stays, and other texts of an id belong
+    to their own groups. Null ids come last.
+    """
+    id_, text = F.col(id_column), F.col(text_column)
+    key = F.concat(F.sha1(F.coalesce(text, F.lit(""))), F.coalesce(id_.cast("string"), F.lit("")))
+    rows = with_fingerprint(docs.select(id_.alias("id"), text.alias("text"), key.alias("key")), words, name="code")
+    least = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "key")).alias("least")
+    codes = fixed(rows.groupBy("code").agg(least))
+    roots = connected_components(fingerprint_links(codes.select("code"), distance)).withColumnRenamed("node", "code")
+    kept = codes.join(roots, "code", "left").groupBy(F.coalesce("root", "code")).agg(F.min("least")["key"].alias("key")).select("key")
+    return docs.withColumn("key", key).dropDuplicates(["key"]).join(kept, "key", "left_semi").select(*docs.columns)

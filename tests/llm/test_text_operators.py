@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sevpanel.llm import decontaminate, quality_rules, repeated_passages, simhash, toxicity, word_table
 from sevpanel.llm.bpe import TextCoder, word_coder
 from sevpanel.llm.components import connected_components
@@ -77,6 +78,13 @@ def test_simhash_groups(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    a, b, c = (" ".join(random.Random(i).choices("abcdefghijklmnop", k=80)) for i in range(3))
+    docs = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (3, c), (None, c), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (3, c), (None, None)], key=str)
+
+
 def test_a_split_node_links_like_a_whole_one(spark):
     codes = np.unique(np.random.default_rng(1).integers(0, 1 << 14, 400)) * 0x10001
     frame = spark.createDataFrame([(int(c),) for c in codes], "code long")
