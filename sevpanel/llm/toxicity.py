@@ -13,10 +13,12 @@ text weighs as much as in a short one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ BEGINNINGS = (4, 5, 6)
 #: Positive texts that a feature must occur in.
 LEAST = 4
 SURE = 3.0
+#: Occurrences of features that a task counts at once.
+AT_ONCE = 1 << 20
 #: ASCII characters other than letters and digits end a word.
 _BREAKS = np.ones(256, dtype=bool)
 _BREAKS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -53,20 +57,23 @@ def _within(found: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Weights of known features, which are sorted."""
+    """Weights of known features, and the log-odds that the surest ``rare`` one gives a text at least; both kinds are sorted."""
 
     known: np.ndarray
     weights: np.ndarray
     bias: float
+    rare: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    odds: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probabilities that texts are toxic."""
         out = np.full(len(texts), self.bias)
-        if len(self.known):
+        if len(self.known) or len(self.rare):
             for i, text in enumerate(texts):
                 found = features(text)
-                at = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
-                out[i] += self.weights[at[self.known[at] == found]].sum()
+                out[i] += self.weights[np.searchsorted(self.known, found[_within(found, self.known)])].sum()
+                if len(self.rare):
+                    out[i] = self.odds[np.searchsorted(self.rare, found[_within(found, self.rare)])].max(initial=out[i])
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
@@ -112,18 +119,43 @@ def held_out(id_column: str = "doc_id", folds: int = 5):
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % folds == 0
 
 
+def feature_counts(texts: DataFrame) -> DataFrame:
+    """Features ``f`` of a column of texts and the number ``n`` of texts that have them, in parts to be summed."""
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        values, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_pydict({"f": values.view(np.int64), "n": n})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(features(text.as_py()))
+                size += len(held[-1])
+                if size >= AT_ONCE:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
+
+    return texts.mapInArrow(run, "f long, n long")
+
+
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           most_positive: int = 4_000, most_unlabelled: int = 10_000) -> Model:
     """Learn from the labels that are not held out.
 
-    The model is fitted on at most ``most_positive`` confirmed toxic texts and
-    about ``most_unlabelled`` others, drawn by a hash of their ids from all
-    documents. Spark counts their features and picks those that mark toxic
-    text; only these reach the driver. A feature that none but toxic texts have
-    is ``1 / prior`` times as common among positives as in unlabelled text: half
-    of that is asked for, and a count ``SURE`` standard deviations above what the
-    unlabelled rate explains. The class prior is the toxic share of the
-    labelled rows. Null ids, labels and texts teach nothing.
+    Spark counts the features of all confirmed toxic texts and of all documents
+    that are not held out, and picks those that mark toxic text; only these
+    reach the driver. Their weights are fitted on at most ``most_positive``
+    confirmed toxic texts and about ``most_unlabelled`` others, drawn by a hash
+    of their ids. Marks in fewer than ``LEAST`` of the drawn toxic texts are too
+    rare there to get a weight: for them, the counts say how many of the texts
+    that have one are toxic, less a standard deviation. A feature that none but
+    toxic texts have is ``1 / prior`` times as common among positives as in
+    unlabelled text: half of that is asked for, and a count ``SURE`` standard
+    deviations above what the unlabelled rate explains. The class prior is the
+    toxic share of the labelled rows. Null ids, labels and texts teach nothing.
     """
 
     @F.pandas_udf("array<long>")
@@ -132,19 +164,24 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     learned = labels.select(F.col(id_column), F.col("toxic")).where(f"`{id_column}` IS NOT NULL AND toxic IS NOT NULL").where(~held_out(id_column))
     prior = learned.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = learned.where("toxic = 1").select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(most_positive)
+    confirmed = learned.where("toxic = 1").select(id_column).distinct()
+    toxic = confirmed.orderBy(F.xxhash64(id_column), id_column).limit(most_positive)
     texts = docs.select(id_column, text_column).where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
     among = texts.where(~held_out(id_column))
-    share = min(1.0, most_unlabelled / max(1, among.select(id_column).count()))
+    n_among, positives = among.select(id_column).count(), among.join(confirmed, id_column)
+    share = min(1.0, most_unlabelled / max(1, n_among))
     drawn = among.where(F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
     of_text = found(F.col(text_column)).alias("features")
     sample = fixed(texts.join(F.broadcast(toxic), id_column).select(F.lit(1).alias("positive"), of_text)  # at most ``most_positive`` ids
                    .unionAll(drawn.select(F.lit(0), of_text)))
-    sizes = {r.positive: r["count"] for r in sample.groupBy("positive").count().collect()}
-    counts = sample.select("positive", F.explode("features").alias("f")).groupBy("f").agg(F.sum("positive").alias("toxic"), F.count("*").alias("n"))
-    expected = (F.col("n") - F.col("toxic")) * (sizes.get(1, 0) / max(1, sizes.get(0, 0)))
-    marks = (F.col("toxic") >= LEAST) & (F.col("toxic") * (2 * prior) >= expected) & (F.col("toxic") - expected > SURE * F.sqrt(expected + 1))
-    known = np.sort(np.array([r.f for r in counts.where(marks).select("f").collect()], np.int64).view(np.uint64))
+    common = fixed(feature_counts(positives.select(text_column)).groupBy("f").agg(F.sum("n").alias("toxic")).where(F.col("toxic") >= LEAST))
+    counts = feature_counts(among.select(text_column)).join(common, "f").groupBy("f", "toxic").agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("expected", F.col("n") * (positives.select(id_column).count() / max(1, n_among)))
+    expected = F.col("expected")
+    marks = (F.col("toxic") * (2 * prior) >= expected) & (F.col("toxic") - expected > SURE * F.sqrt(expected + 1))
+    marked = np.array([(r.f, r.toxic, r.expected) for r in counts.where(marks).collect()], [("f", np.int64), ("toxic", float), ("expected", float)])
+    marked = marked[np.argsort(marked["f"].copy().view(np.uint64))]
+    known = marked["f"].copy().view(np.uint64)
 
     @F.pandas_udf("array<long>")
     def chosen(found: pd.Series) -> pd.Series:
@@ -152,7 +189,13 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         return pd.Series([x[_within(x, known)].view(np.int64) for x in sets])
 
     rows = [(r.positive, np.array(r.f, np.int64).view(np.uint64)) for r in sample.select("positive", chosen("features").alias("f")).collect()]
-    return fit(known, [f for p, f in rows if p], [f for p, f in rows if not p], prior)
+    positive, unlabelled = ([f for p, f in rows if p == kind] for kind in (1, 0))
+    drawn_in = np.bincount(np.searchsorted(known, np.concatenate([np.empty(0, np.uint64), *positive])), minlength=len(known))
+    rare = drawn_in < LEAST
+    model = fit(known[~rare], positive, unlabelled, prior)
+    toxic_share = np.clip(prior * (marked["toxic"] - np.sqrt(marked["toxic"])) / marked["expected"], 1e-4, 0.99)[rare]
+    model.rare, model.odds = known[rare], np.log(toxic_share / (1 - toxic_share))
+    return model
 
 
 def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:

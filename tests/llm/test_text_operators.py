@@ -194,3 +194,16 @@ def test_toxicity_finds_held_out_examples(spark, none):
     scored = toxicity.score(docs, toxicity.train(docs, labels)).join(frame.select("doc_id", "toxic"), "doc_id").where(toxicity.held_out()).collect()
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in scored]) > 0.97 and all(0 <= r.score <= 1 for r in scored)
     assert toxicity.score(none, toxicity.train(none, labels)).count() == 0
+
+
+def test_rare_marks_of_toxicity_count_beyond_the_fitting_sample(spark):
+    rnd = random.Random(4)
+    rows = []
+    for i in range(3000):
+        slur = [] if i % 5 else ["grubnax" if i % 100 == 0 else "vileness"]  # invented slurs
+        rows.append((i, " ".join(["".join(rnd.choices("abcdefgh", k=5)) for _ in range(30)] + slur), int(i % 5 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.select("doc_id", "text"), frame.where("doc_id % 4 < 3").select("doc_id", "toxic"), most_positive=20, most_unlabelled=300)
+    scored = toxicity.score(frame, model).where(toxicity.held_out()).collect()
+    assert all(r.score >= 0.5 for r in scored if "grubnax" in r.text) and any("grubnax" in r.text for r in scored)
+    assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in scored]) > 0.97
