@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevpanel.llm import decontaminate, quality_rules, repeated_passages, simhash, token_shards, toxicity, url_rules, warc, word_table
+from sevpanel.llm import collocations, decontaminate, filter_audit, license_scan, quality_rules, repeated_passages, simhash, token_shards, toxicity
+from sevpanel.llm import url_rules, warc, word_table
 from sevpanel.llm.url_rules import Rule
 from sevpanel.session import new_run_dir
 
@@ -107,3 +108,31 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = quality_rules.judge_quality(table(spark, sf_dir, "documents").select("doc_id", "text"))
     counts = [F.col(f"metrics.{x}").alias(x) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *counts, "base_failed", "kept")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from each source's documents, in every order of the filters."""
+    counts = filter_audit.failure_counts(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    return filter_audit.audit_filters(counts)
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licenses that every document names, by exact phrases and by text close to a known notice."""
+    found = license_scan.scan_licenses(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    exact, close = F.col("licenses.phrases"), F.col("licenses.notices")
+    best = F.coalesce(F.array_max(close["containment"]), F.lit(0.0))
+    return found.select(
+        "doc_id", "licenses.n_words", F.size(exact).cast("long").alias("n_base"),
+        F.array_min(exact["word"]).alias("first_word"), F.array_max(exact["word"]).alias("last_word"),
+        _listed(exact["label"]).alias("base_labels"), _listed(F.concat(exact["label"], close["label"])).alias("labels"),
+        F.when(F.size(exact) > 0, 1.0).otherwise(best).alias("score"))
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, of phrases that occur 100 times or more."""
+    found = collocations.mine_collocations(table(spark, sf_dir, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
