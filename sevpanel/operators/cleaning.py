@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevpanel.functions.dates import parse_date_key, valid_date_key
@@ -59,7 +59,7 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     This is an aggregate on every column: Spark removes repeats inside each
     partition before the shuffle, so only distinct rows cross the network.
     """
-    return df.distinct()
+    return df.dropDuplicates()
 
 
 def clean_panel(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, strict: bool = False) -> DataFrame:
@@ -147,6 +147,23 @@ def stratified_sample(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, fraction: f
     return df.filter(levels_in(F.col(spec.level), chosen) & (row_draw(df, seed) < rate))
 
 
+def sample_exactly(df: DataFrame, n: int, weight: Column | None = None, spec: PanelSpec = DEFAULT_SPEC,
+                   seed: int = 42, levels: Iterable[str] | None = None) -> DataFrame:
+    """Exactly ``n`` rows of each listed level, or all where there are fewer.
+
+    Rows with a higher ``weight`` are likelier, in proportion while the sample is
+    small against its level; those without a positive one are never drawn. Each
+    row gets a priority from its own values, and Spark keeps the first ``n`` of
+    every level in each task before any row is shuffled.
+    """
+    chosen = list(levels) if levels is not None else list(spec.drought_levels)
+    weight = F.lit(1.0) if weight is None else weight
+    wait = F.try_divide(-F.ln(F.greatest(row_draw(df, seed), F.lit(1e-300))), weight)
+    rows = df.where(levels_in(F.col(spec.level), chosen) & (weight > 0)).withColumn("__wait", wait)
+    place = F.row_number().over(Window.partitionBy(spec.level).orderBy("__wait", *df.columns))
+    return rows.withColumn("__place", place).where(F.col("__place") <= n).select(*df.columns)
+
+
 def invalid_reason(spec: PanelSpec = DEFAULT_SPEC) -> Column:
     """Why a raw row cannot be analysed, or NULL when it can.
 

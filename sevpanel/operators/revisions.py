@@ -9,6 +9,7 @@ gives the same result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -26,9 +27,11 @@ def revision_key(spec: PanelSpec = DEFAULT_SPEC) -> list[str]:
     return [spec.entity, spec.date_key, spec.level]
 
 
-def latest_revisions(revs: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def latest_revisions(revs: DataFrame, spec: PanelSpec = DEFAULT_SPEC, by: Sequence[str] = ()) -> DataFrame:
     """One row per key: the winning correction and the number of distinct ids received.
 
+    ``by`` replaces the key; it must contain the usual one.
+
     The winner is the maximum of a struct that starts with (revised_at,
     revision_id); Spark keeps a running maximum per key in each partition, so
     a key corrected many times costs one row per partition in the shuffle.
@@ -36,7 +39,7 @@ def latest_revisions(revs: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     key = revision_key(spec)
     payload = F.struct(F.col("revised_at"), F.col("revision_id"), F.col("source"),
                        *[F.col(m) for m in spec.measures])
-    best = revs.groupBy(*key).agg(
+    best = revs.groupBy(*(by or key)).agg(
         F.max(payload).alias("__w"),
         F.count_distinct("revision_id").alias("n_received"),
     )
@@ -47,8 +50,9 @@ def latest_revisions(revs: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     )
 
 
-def winners_as_panel_rows(winners: DataFrame, areas: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Winning corrections shaped as clean-panel rows.
+def winners_as_panel_rows(winners: DataFrame, areas: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
+                          keep: Sequence[str] = ()) -> DataFrame:
+    """Winning corrections shaped as clean-panel rows, plus the columns to ``keep``.
 
     The state comes from the area register, the week key is parsed and the
     population share capped as in cleaning.
@@ -60,9 +64,9 @@ def winners_as_panel_rows(winners: DataFrame, areas: DataFrame, spec: PanelSpec
         parse_date_key(F.col(spec.date_key), spec.date_format).alias(spec.date),
         spec.level, spec.share, "area_total",
         F.when(pop > spec.cap, F.lit(float(spec.cap))).otherwise(pop).cast("double").alias(spec.pop_share),
-        "pop_total",
+        "pop_total", *keep,
     )
-    return rows.select(*spec.clean_columns)
+    return rows.select(*spec.clean_columns, *keep)
 
 
 def apply_winners(clean: DataFrame, rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

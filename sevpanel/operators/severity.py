@@ -101,13 +101,14 @@ def annual_index_matrix(annual: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
                         years: Sequence[int] = YEARS) -> DataFrame:
     """Areas by years: one column per listed year, the mean and a rank.
 
-    The mean skips missing years instead of counting them as 0. The pivot is
+    The mean is over the listed years and skips missing ones instead of counting them as 0. The pivot is
     a conditional aggregate with the years listed, so no job runs to discover
     them, and the rank is computed without a single-task window.
     """
     rows = annual.filter(F.col("year").isNotNull())
+    listed = F.when(F.col("year").isin(list(years)), F.col("severity_index"))
     cells = [F.max(F.when(F.col("year") == y, F.col("severity_index"))).alias(f"y{y}") for y in years]
-    wide = rows.groupBy(spec.entity).agg(*cells, F.avg("severity_index").alias("mean_index"))
+    wide = rows.groupBy(spec.entity).agg(*cells, F.avg(listed).alias("mean_index"))
     order = [F.col("mean_index").desc_nulls_last(), F.col(spec.entity).asc()]
     return with_position(wide, order)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sevpanel.functions.ordering import with_running_total
 from sevpanel.functions.stats import pair_count, pearson
+from sevpanel.session import materialize
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -149,3 +150,49 @@ def box_stats_approx(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, measure: s
     ).select(spec.level, "n", *[F.col("__q")[i].alias(name)
                                 for i, name in enumerate(("q1", "median", "q3"))])
     return _fences_and_whiskers(values, quartiles, spec, None)
+
+
+def rank_correlation_by_level(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, x: str | None = None, y: str | None = None) -> DataFrame:
+    """Spearman correlation of two measures within each level: Pearson r of their ranks, ties averaged.
+
+    Equal pairs of values are counted first. Ranks come from running counts over
+    the distinct values, computed in parallel, so no level is sorted in one task.
+    A level whose values do not vary has NULL ``rho``.
+    """
+    names = (x or spec.share, y or spec.pop_share)
+    known = rows.where(F.col(names[0]).isNotNull() & F.col(names[1]).isNotNull())
+    pairs = materialize(known.groupBy(spec.level, F.col(names[0]).alias("x"), F.col(names[1]).alias("y")).agg(F.count("*").alias("n")))
+    ranked = pairs
+    for name in ("x", "y"):
+        values = pairs.groupBy(spec.level, name).agg(F.sum("n").alias("held"))
+        running = with_running_total(values, [F.col(spec.level).asc(), F.col(name).asc()], "held")
+        # Ranks count on from level to level; r does not change when a constant is added.
+        rank = (F.col("cum_before") + F.col("cum_through") + 1) / 2
+        ranked = ranked.join(running.select(spec.level, name, rank.alias(f"rank_{name}")), [spec.level, name])
+    middle = ranked.groupBy(spec.level).agg(F.sum("n").alias("n_pairs"), *[
+        (F.sum(F.col("n") * F.col(f"rank_{name}")) / F.sum("n")).alias(f"mid_{name}") for name in ("x", "y")])
+    far = {name: F.col(f"rank_{name}") - F.col(f"mid_{name}") for name in ("x", "y")}
+    moments = ranked.join(middle, spec.level).groupBy(spec.level, "n_pairs").agg(
+        F.sum(F.col("n") * far["x"] * far["y"]).alias("xy"), F.sum(F.col("n") * far["x"] * far["x"]).alias("xx"),
+        F.sum(F.col("n") * far["y"] * far["y"]).alias("yy"))
+    varies = (F.col("xx") > 0) & (F.col("yy") > 0)
+    return moments.select(spec.level, "n_pairs", F.when(varies, F.col("xy") / F.sqrt(F.col("xx")) / F.sqrt(F.col("yy"))).alias("rho"))
+
+
+def monthly_sketches(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, measure: str | None = None, k: int = 800) -> DataFrame:
+    """A mergeable KLL sketch of a measure for each level and month, with the number of values ``n``.
+
+    A sketch has a bounded size, whatever the number of values. Its ranks are
+    off by about ``2.3 / k ** 0.9`` of ``n`` at most in 99 of 100 cases.
+    """
+    value, day = F.col(measure or spec.share), F.col(spec.date)
+    known = rows.where(value.isNotNull() & day.isNotNull())
+    return known.groupBy(spec.level, F.year(day).cast("int").alias("year"), F.month(day).cast("int").alias("month")).agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double(value, F.lit(k)).alias("sketch"))
+
+
+def period_quartiles(sketches: DataFrame, by: Sequence[str], k: int = 800) -> DataFrame:
+    """Approximate quartiles of any period, from the sketches of its months; ``by`` are columns such as level and year."""
+    merged = sketches.groupBy(*by).agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", F.lit(k)).alias("__sketch"))
+    return merged.select(*by, "n", *[F.kll_sketch_get_quantile_double("__sketch", F.lit(p)).alias(name)
+                                     for p, name in zip(QUARTILES, ("q1", "median", "q3"))])

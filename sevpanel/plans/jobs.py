@@ -12,19 +12,22 @@ output folder under the session's shared work folder
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevpanel.operators import cleaning, clustering, companions, evaluation, features, profiling, revisions
+from sevpanel.operators import cleaning, clustering, companions, evaluation, features, history, outlook, profiling, revisions
 from sevpanel.operators import severity, statistics, summaries
 from sevpanel.plans import modeling
 from sevpanel.session import materialize, new_run_dir, path_exists
-from sevpanel.sources import partitioned
+from sevpanel.sources import corrected_panel, partitioned
 from sevpanel.sources.partitioned import YEAR
 from sevpanel.sources.clean_store import read_clean_panel, stored_clean_panel, write_clean_panel
-from sevpanel.sources.schemas import CLEAN_SCHEMA
+from sevpanel.sources.delivery import read_delivery
+from sevpanel.sources.schemas import CLEAN_SCHEMA, RAW_SCHEMA, WIDE_SCHEMA
 from sevpanel.sources.sinks import read_result, write_result
 from sevpanel.sources.tables import PanelTables
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
@@ -189,6 +192,61 @@ def revision_merge(spark: SparkSession, data_dir: str, table_dir: str,
     return read_clean_panel(spark, table_dir)
 
 
+def panel_history(spark: SparkSession, data_dir: str, out_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write every value the panel has had as ``panel_history``, partitioned by year."""
+    tables = PanelTables(data_dir)
+    values = history.panel_history(shared_clean_panel(spark, data_dir, spec), tables.revisions(spark), tables.areas(spark), spec)
+    dated = values.withColumn(YEAR, F.year(spec.date).cast("int")).hint("rebalance", F.col(YEAR))
+    path = write_result(dated, _t(out_dir, "panel_history"), partition_by=[YEAR])
+    return read_result(spark, path).drop(YEAR)
+
+
+def corrections_on_read(spark: SparkSession, data_dir: str, table: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Store the panel and its corrections side by side; returns the panel with all of them applied.
+
+    Each source's corrections are a batch. All but the last are folded into
+    the stored years, which changes nothing for readers.
+    """
+    tables = PanelTables(data_dir)
+    revs, areas = tables.revisions(spark), tables.areas(spark)
+    corrected_panel.create(shared_clean_panel(spark, data_dir, spec), table, spec)
+    sources = sorted(r[0] for r in revs.select("source").distinct().collect())  # a handful of kinds
+    for i, source in enumerate(sources):
+        if i and i == len(sources) - 1:
+            corrected_panel.compact(spark, table, spec)
+        corrected_panel.add_corrections(revs.where(F.col("source") == source), areas, table, source, spec)
+    return corrected_panel.read_corrected(spark, table, spec)
+
+
+def drought_outlook(spark: SparkSession, data_dir: str, out_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write every area's four-week forecasts as ``outlook``, and their errors as ``skill``."""
+    forecasts = outlook.drought_outlook(shared_clean_panel(spark, data_dir, spec), spec)
+    written = read_result(spark, write_result(forecasts, _t(out_dir, "outlook")))
+    write_result(outlook.forecast_skill(written), _t(out_dir, "skill"))
+    return written
+
+
+def yearly_quartiles(spark: SparkSession, data_dir: str, out_dir: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write a quantile sketch for each level and month as ``sketches``; returns the quartiles of each level and year."""
+    rows = cleaning.filter_levels(shared_clean_panel(spark, data_dir, spec), spec)
+    path = write_result(statistics.monthly_sketches(rows, spec), _t(out_dir, "sketches"))
+    return statistics.period_quartiles(read_result(spark, path), [spec.level, "year"])
+
+
+def load_deliveries(spark: SparkSession, panel: str, companions_: Mapping[str, str], out_dir: str,
+                    spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Read the panel and its companions from CSV deliveries and write ``clean_panel``.
+
+    ``companions_`` maps each measure to its delivery. Whether their counts
+    match the panel is written as ``companion_counts``; it never stops the run.
+    """
+    raw = read_delivery(spark, panel, RAW_SCHEMA)
+    wide = reduce(DataFrame.unionByName, [
+        read_delivery(spark, path, WIDE_SCHEMA).withColumn("measure", F.lit(name)) for name, path in companions_.items()])
+    write_result(profiling.reconcile_counts(raw, wide, spec), _t(out_dir, "companion_counts"))
+    return write_clean_panel(cleaning.clean_panel(raw, spec), _t(out_dir, "clean_panel"), spec)
+
+
 FULL_RUN_RESULTS = (
     "ingest_clean_panel", "raw_panel_audit", "reconcile_companion_counts", "null_counts",
     "describe_measures", "duplicate_report", "distinct_levels", "date_coverage", "mean_by_date",
@@ -316,6 +374,26 @@ def weekly_drought_status_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_drought_status(spark, data_dir, new_run_dir(spark, "weekly_drought_status"))
 
 
+def panel_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the panel's history into a fresh folder; returns it."""
+    return panel_history(spark, data_dir, new_run_dir(spark, "panel_history"))
+
+
+def corrections_on_read_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store panel and corrections side by side in a fresh folder; returns the corrected panel."""
+    return corrections_on_read(spark, data_dir, new_run_dir(spark, "corrections_on_read"))
+
+
+def drought_outlook_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write forecasts and their errors into a fresh folder; returns the forecasts."""
+    return drought_outlook(spark, data_dir, new_run_dir(spark, "drought_outlook"))
+
+
+def yearly_quartiles_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write monthly quantile sketches into a fresh folder; returns yearly quartiles."""
+    return yearly_quartiles(spark, data_dir, new_run_dir(spark, "yearly_quartiles"))
+
+
 def revision_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a clean panel table and merge the corrections into it; returns the table."""
     return revision_merge(spark, data_dir, f"{new_run_dir(spark, 'revision_merge')}/clean_panel")
@@ -352,6 +430,14 @@ def streaming_monthly_index_run(spark: SparkSession, data_dir: str) -> DataFrame
                                    _t(run, "clean_panel"), _t(run, "monthly_index"), _t(run, "_progress"))
 
 
+def index_change_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw panel into changes of the monthly index; returns the current index."""
+    from sevpanel.streaming.index_changes import stream_index_changes
+
+    run = new_run_dir(spark, "index_change_stream")
+    return stream_index_changes(spark, PanelTables(data_dir).path("drought_long"), _t(run, "changes"), _t(run, "_progress"))
+
+
 def revision_stream_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean panel table, then stream the corrections into it; returns the table."""
     from sevpanel.streaming.revisions import revision_stream_upsert

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevpanel.operators import clustering, evaluation, features
+from sevpanel.operators.consensus import consensus_clusters
 from sevpanel.session import materialize
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
@@ -159,6 +160,18 @@ class ModelRun:
                   + ", ".join(f"{c} double" for c in names) + ", silhouette double")
         return table.withColumns({c: F.round(c, 4) + F.lit(0.0) for c in names})
 
+    def consensus(self, seeds=SEEDS, least: int = 3) -> DataFrame:
+        """Groups of entities that at least ``least`` of the seeds' runs put together, for both variants."""
+        names, out = [f"c_{s}" for s in seeds], []
+        for v in VARIANTS.values():
+            severity = clustering.severity_score(v.columns, [self.spec.weight_of[lv] for lv in v.levels])
+            runs = self.features(v).select(self.key, severity.alias("severity"))
+            for s, name in zip(seeds, names):
+                runs = runs.join(self.clusters(v, v.k, s).withColumnRenamed("cluster", name), self.key)
+            groups = consensus_clusters(materialize(runs), self.key, names, "severity", least)
+            out.append(groups.select(F.lit(v.name).alias("variant"), "*"))
+        return out[0].unionByName(out[1])
+
     def agreement(self, seeds=SEEDS) -> DataFrame:
         runs = self.seed_assignments(seeds)
         ari = evaluation.adjusted_rand_index(runs, ["seed"], self.key, ["variant"])

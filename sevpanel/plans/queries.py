@@ -18,12 +18,15 @@ from sevpanel.operators import (
     cleaning,
     clustering,
     evaluation,
+    exposure,
     features,
     profiling,
     revisions,
     severity,
+    spatial,
     statistics,
     summaries,
+    trends,
 )
 from sevpanel.plans import modeling
 from sevpanel.sources.clean_store import stored_clean_panel
@@ -474,10 +477,23 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """States clustered into four by their mean share at D0 to D4."""
     run = modeling.ModelRun(non_baseline(spark, data_dir), SPEC, key=SPEC.state)
-    assigned = run.assignment(modeling.ALL_LEVELS)
-    return assigned.select(SPEC.state, F.col("cluster").cast("int"),
-                           clustering.cluster_name(4).alias("cluster_name"),
-                           *modeling.ALL_LEVELS.columns)
+    return _named_states(run, modeling.ALL_LEVELS)
+
+
+def state_clusters_no_d0(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States clustered into three by their mean share at D1 to D4."""
+    run = modeling.ModelRun(non_baseline(spark, data_dir), SPEC, key=SPEC.state)
+    return _named_states(run, modeling.NO_D0)
+
+
+def _named_states(run: modeling.ModelRun, variant: modeling.Variant) -> DataFrame:
+    return run.assignment(variant).select(SPEC.state, F.col("cluster").cast("int"),
+                                          clustering.cluster_name(variant.k).alias("cluster_name"), *variant.columns)
+
+
+def consensus_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas grouped by how often five seeds put them together, with and without D0."""
+    return _models(spark, data_dir).consensus()
 
 
 def state_monthly_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,3 +529,36 @@ def state_annual_index_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_mean_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean affected share per week, every row weighted by its area's land."""
     return summaries.weighted_mean_by_date(non_baseline(spark, data_dir), _tables(data_dir).areas(spark), "land_area_sqmi", SPEC)
+
+
+# --- trends, neighbours and people ------------------------------------------------
+
+def monthly_index_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's normalised index against the same calendar month of the area's other years."""
+    return trends.index_anomalies(monthly_severity_index_normalized(spark, data_dir), SPEC)
+
+
+def state_break_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods between which each state's drought level shifted, found from its yearly means."""
+    return trends.break_years(non_baseline(spark, data_dir), SPEC)
+
+
+def drought_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severe areas among severe neighbours, month by month (local Moran statistic)."""
+    return spatial.hot_spots(monthly_severity_index_normalized(spark, data_dir), _tables(data_dir).areas(spark), spec=SPEC)
+
+
+def population_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People in drought by year and level, for the nation, its regions and states."""
+    t = _tables(data_dir)
+    return exposure.population_exposure(clean(spark, data_dir), t.areas(spark), t.states(spark), SPEC)
+
+
+def rank_correlation_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman correlation of area and population share within each level D0 to D4."""
+    return statistics.rank_correlation_by_level(drought_rows(spark, data_dir), SPEC)
+
+
+def level_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """200 rows of each level D0 to D4, larger land areas likelier."""
+    return cleaning.sample_exactly(drought_rows(spark, data_dir), 200, F.col("area_total"), SPEC)

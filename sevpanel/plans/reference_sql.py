@@ -626,3 +626,69 @@ UNION
 SELECT k.area_id, a.state_abb, k.obs_date, k.drought_lvl, k.area_pct, k.area_total, k.pop_pct, k.pop_total
 FROM (FROM known ANTI JOIN clean USING (area_id, obs_date, drought_lvl)) k LEFT JOIN areas a USING (area_id)
 """)
+
+# Equal issue times leave the correction with the largest id.
+PANEL_HISTORY = _with_clean("""
+, r AS (SELECT DISTINCT * EXCLUDE (note) FROM drought_revisions),
+w AS (SELECT *, lead(revised_at) OVER (PARTITION BY area_id, map_date, drought_lvl ORDER BY revised_at) AS known_to
+      FROM (SELECT *, row_number() OVER (PARTITION BY area_id, map_date, drought_lvl, revised_at ORDER BY revision_id DESC) AS rn FROM r)
+      WHERE rn = 1),
+wr AS (SELECT w.area_id, a.state_abb, CAST(try_strptime(CAST(w.map_date AS VARCHAR), '%Y%m%d') AS DATE) AS obs_date,
+         w.drought_lvl, w.area_pct, w.area_total, CASE WHEN w.pop_pct > 100 THEN 100.0 ELSE w.pop_pct END AS pop_pct, w.pop_total,
+         w.revised_at AS known_from, w.known_to
+       FROM w LEFT JOIN areas a ON a.area_id = w.area_id),
+f AS (SELECT area_id, obs_date, drought_lvl, min(known_from) AS known_to FROM wr GROUP BY 1, 2, 3)
+SELECT c.*, NULL AS known_from, f.known_to FROM clean c LEFT JOIN f
+  ON f.area_id = c.area_id AND f.obs_date = c.obs_date AND f.drought_lvl = c.drought_lvl
+UNION ALL SELECT * FROM wr
+""")
+
+# The normalised monthly index with a known year and value, to six decimals.
+_KNOWN_MONTHS = f"""
+, i AS (SELECT area_id, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+    round(sum(area_pct * {WEIGHT}) / 100.0 / count(DISTINCT obs_date), 6) AS severity_index
+  FROM clean WHERE obs_date IS NOT NULL GROUP BY 1, 2, 3 HAVING sum(area_pct * {WEIGHT}) IS NOT NULL)
+"""
+
+MONTHLY_INDEX_ANOMALIES = _with_clean(_KNOWN_MONTHS + """
+SELECT area_id, year, month, severity_index, CAST(count(*) OVER w AS INT) AS n_years, avg(severity_index) OVER w AS normal,
+  round(severity_index - avg(severity_index) OVER w, 9) AS anomaly,
+  CAST(rank() OVER (PARTITION BY area_id, month ORDER BY severity_index DESC) AS INT) AS severity_rank
+FROM i WINDOW w AS (PARTITION BY area_id, month)
+""")
+
+HOT_SPOTS = _with_clean(_KNOWN_MONTHS + """
+, d AS (SELECT a.area_id, b.area_id AS neighbour, 2 * asin(sqrt(least(1.0, pow(sin(radians(b.centroid_lat - a.centroid_lat) / 2), 2)
+    + cos(radians(a.centroid_lat)) * cos(radians(b.centroid_lat)) * pow(sin(radians(b.centroid_lon - a.centroid_lon) / 2), 2)))) AS far
+  FROM areas a JOIN areas b ON a.area_id <> b.area_id),
+n AS (SELECT area_id, neighbour FROM (SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY far, neighbour) AS place FROM d) WHERE place <= 8),
+x AS (SELECT * FROM i WHERE area_id IN (SELECT area_id FROM areas)),
+s AS (SELECT year, month, avg(severity_index) AS m, var_pop(severity_index) AS v, min(severity_index) < max(severity_index) AS varies FROM x GROUP BY 1, 2),
+o AS (SELECT x.area_id, x.year, x.month, x.severity_index, CAST(count(y.area_id) AS INT) AS n_neighbours, avg(y.severity_index) AS neighbour_index
+  FROM x LEFT JOIN n ON n.area_id = x.area_id LEFT JOIN x y ON y.area_id = n.neighbour AND y.year = x.year AND y.month = x.month GROUP BY 1, 2, 3, 4)
+SELECT o.*, CASE WHEN varies THEN (severity_index - m) * (neighbour_index - m) / v END AS local_moran,
+  CASE WHEN NOT varies OR neighbour_index IS NULL THEN NULL WHEN severity_index > m AND neighbour_index > m THEN 'hot'
+    WHEN severity_index < m AND neighbour_index < m THEN 'cold' ELSE 'mixed' END AS spot
+FROM o JOIN s USING (year, month)
+""")
+
+POPULATION_EXPOSURE = _with_clean("""
+, r AS (SELECT area_id, obs_date, drought_lvl, avg(pop_total) AS people FROM clean
+  WHERE obs_date IS NOT NULL AND pop_total IS NOT NULL AND drought_lvl IN ('D0', 'D1', 'D2', 'D3', 'D4') GROUP BY 1, 2, 3),
+p AS (SELECT r.*, a.state_abb, s.climate_region FROM r JOIN areas a USING (area_id) JOIN states s ON s.state_abb = a.state_abb WHERE climate_region IS NOT NULL),
+q AS (SELECT 'nation' AS scope, 'nation' AS place, * FROM p UNION ALL SELECT 'region', climate_region, * FROM p UNION ALL SELECT 'state', state_abb, * FROM p),
+l AS (SELECT unnest(['D0', 'D1', 'D2', 'D3', 'D4']) AS at_least),
+t AS (SELECT scope, place, obs_date, at_least, coalesce(sum(people) FILTER (WHERE drought_lvl >= at_least), 0) AS people
+  FROM q CROSS JOIN l GROUP BY 1, 2, 3, 4)
+SELECT scope, place, CAST(year(obs_date) AS INT) AS year, at_least AS drought_lvl, sum(people) AS person_weeks, max(people) AS peak_people,
+  CASE WHEN max(people) > 0 THEN (list(obs_date ORDER BY people DESC, obs_date))[1] END AS peak_date
+FROM t GROUP BY 1, 2, 3, 4
+""")
+
+RANK_CORRELATION_BY_LEVEL = _with_clean("""
+, p AS (SELECT drought_lvl, area_pct AS x, pop_pct AS y FROM clean
+  WHERE area_pct IS NOT NULL AND pop_pct IS NOT NULL AND drought_lvl IN ('D0', 'D1', 'D2', 'D3', 'D4')),
+k AS (SELECT drought_lvl, rank() OVER (PARTITION BY drought_lvl ORDER BY x) + (count(*) OVER (PARTITION BY drought_lvl, x) - 1) / 2.0 AS rx,
+  rank() OVER (PARTITION BY drought_lvl ORDER BY y) + (count(*) OVER (PARTITION BY drought_lvl, y) - 1) / 2.0 AS ry FROM p)
+SELECT drought_lvl, count(*) AS n_pairs, CASE WHEN min(rx) < max(rx) AND min(ry) < max(ry) THEN corr(rx, ry) END AS rho FROM k GROUP BY 1
+""")
