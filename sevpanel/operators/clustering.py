@@ -122,9 +122,12 @@ def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centers: Sequence[
 
 
 def prepare_points(points: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by key, sort within partitions and fix the result in place."""
-    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(points.repartition(parts, key).sortWithinPartitions(key))
+    """Hash-partition by key, sort within partitions and fix the result in place.
+
+    Adaptive execution joins small partitions, so a table of a few thousand
+    entities is one task and a large one many.
+    """
+    return materialize(points.repartition(key).sortWithinPartitions(key))
 
 
 def kmeans_cluster(

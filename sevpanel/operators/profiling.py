@@ -257,19 +257,22 @@ def companion_value_check(raw: DataFrame, wide: DataFrame, spec: PanelSpec = DEF
                           rel_tol: float = 1e-4) -> DataFrame:
     """Cells where a companion disagrees with the long panel's raw value.
 
-    Each side is first reduced to distinct rows (combined per partition before
-    the shuffle), so repeated rows cannot multiply in the join. Long rows then
-    meet the companion rows of the same (area, week key), one per measure,
+    Each side is reduced to the distinct rows of every (area, week key),
+    combined per partition before its only shuffle, so repeated rows cannot
+    multiply and the join moves nothing again. Long rows then meet the
+    companion rows of their area and week, one per measure,
     and the long column named by the measure is compared with the companion
     cell of the row's level. Values differing by more than ``rel_tol`` times
     max(1, |companion value|) are reported once each.
     """
-    long_rows = (raw.filter(levels_in(F.col(spec.level), spec.levels))
-                 .select(spec.entity, spec.date_key, spec.level, *spec.measures).distinct())
+    key = [spec.entity, spec.date_key]
+    long_rows = (raw.filter(levels_in(F.col(spec.level), spec.levels)).groupBy(*key)
+                 .agg(F.collect_set(F.struct(spec.level, *spec.measures)).alias("__long")))
     lvl_cols = [f"lvl_{name.lower()}" for name in spec.levels]
-    wide_rows = (wide.filter(F.col("measure").isin(list(spec.measures)))
-                 .select("measure", spec.entity, spec.date_key, *lvl_cols).distinct())
-    joined = long_rows.join(wide_rows, [spec.entity, spec.date_key])
+    wide_rows = (wide.filter(F.col("measure").isin(list(spec.measures))).groupBy(*key)
+                 .agg(F.collect_set(F.struct("measure", *lvl_cols)).alias("__wide")))
+    joined = long_rows.join(wide_rows, key).select(*key, "__wide", F.inline("__long")).select(
+        *key, spec.level, *spec.measures, F.inline("__wide"))
     out = joined.select("measure", spec.entity, spec.date_key, spec.level,
                         _long_cell(spec).alias("long_value"), _wide_cell(spec).alias("wide_value"))
     lv, wv = F.col("long_value"), F.col("wide_value")

@@ -119,20 +119,22 @@ def clamp(col, low: float = 0.0, high: float = 5.0):
 
 
 def severity_frames(monthly: DataFrame, areas: DataFrame | None, spec: PanelSpec = DEFAULT_SPEC,
-                    key: str | None = None) -> DataFrame:
+                    key: str | None = None, dates: DataFrame | None = None) -> DataFrame:
     """The table behind an animated monthly map.
 
     Each (area, month) gets its state from the area register, a frame number
     shared by all areas in that month, the index clamped to the 0 to 5 scale
     and the legend level nearest to it. With ``areas=None`` the rows are keyed
-    by ``key`` (for example the state) and no register is joined. Frames are
+    by ``key`` (for example the state) and no register is joined. ``dates``, the
+    weeks that the index was made from, save computing it twice. Frames are
     numbered over the distinct
     months present, a set bounded by the calendar span of the panel (twelve rows a
     year), so Spark broadcasts it by its own size threshold.
     """
     rows = monthly.filter(F.col("year").isNotNull())
-    months = rows.select("year", "month").distinct()
-    frames = with_position(months, [F.col("year").asc(), F.col("month").asc()], "frame")
+    months = rows.select("year", "month") if dates is None else dates.where(F.col(spec.date).isNotNull()).select(
+        F.year(spec.date).cast("int").alias("year"), F.month(spec.date).cast("int").alias("month"))
+    frames = with_position(months.distinct(), [F.col("year").asc(), F.col("month").asc()], "frame")
     clamped = clamp(F.col("severity_index"))
     legend = None
     for name, weight in zip(spec.levels, spec.weights):

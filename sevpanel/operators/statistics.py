@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -100,27 +101,22 @@ def box_stats(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, measure: str | No
     no group's values are ever gathered in one task.
     """
     m = measure or spec.share
-    values = (rows.filter(F.col(m).isNotNull())
-              .groupBy(spec.level, F.col(m).alias("__v")).agg(F.count(F.lit(1)).alias("__c")))
+    values = materialize(rows.filter(F.col(m).isNotNull())
+                         .groupBy(spec.level, F.col(m).alias("__v")).agg(F.count(F.lit(1)).alias("__c")))
     ranked = with_running_total(values, [F.col(spec.level).asc(), F.col("__v").asc()], "__c",
                                 "__before", "__through")
-    # Each level's first running count gives its offset in the global order.
-    per_level = ranked.groupBy(spec.level).agg(
-        F.min("__before").alias("__start"), F.sum("__c").cast("long").alias("n"))
-    wanted = []
-    for i, p in enumerate(QUARTILES):
-        pos = F.lit(p) * (F.col("n") - 1)
-        wanted.append(F.struct(F.lit(i).alias("__q"), pos.alias("__pos"),
-                               F.floor(pos).cast("long").alias("__k")))
-        wanted.append(F.struct(F.lit(i).alias("__q"), pos.alias("__pos"),
-                               F.ceil(pos).cast("long").alias("__k")))
-    # At most six target ranks per level, broadcast after a size check.
-    targets = per_level.select(F.col(spec.level).alias("__tl"), "__start", "n",
-                               F.inline(F.array(*wanted)))
-    targets = targets.withColumn("__rank", F.col("__start") + F.col("__k"))
+    # One count for each level reaches the driver; levels follow each other in the running counts.
+    counts = sorted(values.groupBy(spec.level).agg(F.sum("__c").alias("n")).collect(), key=lambda r: (r[0] is not None, r[0] or ""))
+    wanted, start = [], 0
+    for level, n in counts:
+        for q, p in enumerate(QUARTILES):
+            pos = p * (n - 1)
+            wanted += [(level, n, q, pos, k, start + k) for k in sorted({math.floor(pos), math.ceil(pos)})]
+        start += n
+    targets = rows.sparkSession.createDataFrame(wanted, "__tl string, n long, __q int, __pos double, __k long, __rank long")
     hit = ranked.join(
-        targets,
-        (F.col(spec.level) == F.col("__tl"))
+        F.broadcast(targets),  # six ranks for each level at most
+        F.col(spec.level).eqNullSafe(F.col("__tl"))
         & (F.col("__before") <= F.col("__rank")) & (F.col("__rank") < F.col("__through")),
     ).select(F.col("__tl").alias(spec.level), "n", "__q", "__pos", "__k", "__v")
     lo_hi = hit.groupBy(spec.level, "n", "__q", "__pos").agg(

@@ -79,6 +79,24 @@ def rank_entities(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, n: int | None
     return with_position(means, order)
 
 
+def mean_sets(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Mean area and population share by every grouping that the summaries use, in one pass over the rows.
+
+    ``by`` names the grouping: ``date``, ``date_level``, ``level``, ``entity`` or
+    ``entity_level``; columns outside it are NULL. A mean of one value is that
+    value, so the rows of a grouping can stand in for the panel in
+    :func:`mean_by_date`, :func:`level_stack`, :func:`compare_measures`,
+    :func:`rank_entities` and :func:`profile_matrix`.
+    """
+    keys = [spec.date, spec.level, spec.entity]
+    sets = {"date": keys[:1], "date_level": keys[:2], "level": keys[1:2], "entity": keys[2:], "entity_level": keys[1:]}
+    numbers = {name: sum((key not in own) << (2 - i) for i, key in enumerate(keys)) for name, own in sets.items()}
+    name = F.coalesce(*[F.when(F.col("__set") == number, F.lit(name)) for name, number in numbers.items()])
+    means = rows.groupingSets(list(sets.values()), *keys).agg(
+        F.grouping_id(*keys).alias("__set"), F.avg(spec.share).alias(spec.share), F.avg(spec.pop_share).alias(spec.pop_share))
+    return means.select(name.alias("by"), *keys, spec.share, spec.pop_share)
+
+
 def state_rank(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """States by the mean area share of all their areas' rows.
 

@@ -13,7 +13,6 @@ output folder under the session's shared work folder
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -257,13 +256,14 @@ FULL_RUN_RESULTS = (
 
 
 def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
-                  spec: PanelSpec = DEFAULT_SPEC, parallel_steps: int = 4) -> DataFrame:
+                  spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Run the whole analysis from the raw tables and write every result.
 
     The raw panel is cleaned once and written; every later step reads that
     table, so the deduplication shuffle happens once. The audit is written
     next, and the NULL counts and duplicate report are read off it instead of
-    scanning the raw panel again. Each result is written
+    scanning the raw panel again; the plain means share one pass too. The steps
+    run in order. Each result is written
     with overwrite under ``out_dir/<result>``, so a rerun after a stop
     replaces partial output. Returns a manifest of (result, row count).
     """
@@ -273,6 +273,7 @@ def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
     clean = write_clean_panel(cleaning.clean_panel(raw, spec), _t(out_dir, "ingest_clean_panel"), spec)
     non_base = cleaning.drop_baseline(clean, spec)
     drought = cleaning.filter_levels(clean, spec)
+    means = materialize(summaries.mean_sets(non_base, spec))
     areas = tables.areas(spark)
     monthly = severity.monthly_severity_index(clean, spec)
     audit_path = write_result(profiling.raw_panel_audit(raw, spec).coalesce(1),
@@ -285,11 +286,11 @@ def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
         "duplicate_report": lambda: profiling.duplicate_report_from_audit(audit),
         "distinct_levels": lambda: profiling.distinct_levels(clean, spec),
         "date_coverage": lambda: profiling.date_coverage(clean, spec),
-        "mean_by_date": lambda: summaries.mean_by_date(non_base, spec),
-        "level_stack": lambda: summaries.level_stack(drought, spec),
-        "rank_entities": lambda: summaries.rank_entities(non_base, spec),
-        "compare_measures": lambda: summaries.compare_measures(non_base, spec),
-        "profile_matrix": lambda: summaries.profile_matrix(drought, spec),
+        "mean_by_date": lambda: summaries.mean_by_date(means.where("by = 'date'"), spec),
+        "level_stack": lambda: summaries.level_stack(cleaning.filter_levels(means.where("by = 'date_level'"), spec), spec),
+        "rank_entities": lambda: summaries.rank_entities(means.where("by = 'entity'"), spec),
+        "compare_measures": lambda: summaries.compare_measures(means.where("by = 'level'"), spec),
+        "profile_matrix": lambda: summaries.profile_matrix(cleaning.filter_levels(means.where("by = 'entity_level'"), spec), spec),
         "correlation_by_level": lambda: statistics.correlation_by_level(drought, spec),
         "correlation_matrix": lambda: statistics.correlation_matrix(clean, spec=spec),
         "box_stats": lambda: statistics.box_stats(drought, spec),
@@ -297,25 +298,16 @@ def full_analysis(spark: SparkSession, data_dir: str, out_dir: str,
         "monthly_severity_index": lambda: monthly,
         "annual_index_matrix": lambda: severity.annual_index_matrix(
             severity.annual_severity_index(clean, spec), spec),
-        "severity_frames": lambda: severity.severity_frames(monthly, areas, spec),
+        "severity_frames": lambda: severity.severity_frames(
+            read_result(spark, _t(out_dir, "monthly_severity_index")), areas, spec),
     }
     counts = {"ingest_clean_panel": clean.count(), "raw_panel_audit": audit.count()}
-
+    for name, step in steps.items():
+        counts[name] = read_result(spark, write_result(step(), _t(out_dir, name))).count()
     run = modeling.ModelRun(non_base, spec)
-    variants = {"cluster_profiles_all_levels": modeling.ALL_LEVELS,
-                "cluster_profiles_no_d0": modeling.NO_D0}
-
-    def run_step(name: str) -> tuple[str, int]:
-        if name in variants:
-            return name, publish_clusters(run, variants[name], areas, _t(out_dir, name)).count()
-        path = write_result(steps[name](), _t(out_dir, name))
-        return name, read_result(spark, path).count()
-
-    # The steps are independent (each variant has its own features and fits);
-    # submitting them from a few threads lets Spark's scheduler run their
-    # small jobs side by side. The clusterings go first: they take longest.
-    with ThreadPoolExecutor(max_workers=parallel_steps) as pool:
-        counts.update(dict(pool.map(run_step, [*variants, *steps])))
+    for variant in modeling.VARIANTS.values():
+        name = f"cluster_profiles_{variant.name}"
+        counts[name] = publish_clusters(run, variant, areas, _t(out_dir, name)).count()
     manifest = spark.createDataFrame([(name, int(counts[name])) for name in FULL_RUN_RESULTS],
                                      "result string, n_rows bigint")
     write_result(manifest.coalesce(1), _t(out_dir, "manifest"))

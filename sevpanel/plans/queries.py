@@ -152,6 +152,11 @@ def level_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.level_stack(drought_rows(spark, data_dir), SPEC)
 
 
+def mean_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean shares by week, level and area, alone and combined, from one pass over the panel."""
+    return summaries.mean_sets(non_baseline(spark, data_dir), SPEC)
+
+
 def rank_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """All areas ranked by mean affected area share."""
     return summaries.rank_entities(non_baseline(spark, data_dir), SPEC)
@@ -221,14 +226,14 @@ def annual_index_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The animated monthly map's table: clamped index, legend level, frame."""
-    return severity.severity_frames(monthly_severity_index(spark, data_dir),
-                                    _tables(data_dir).areas(spark), SPEC)
+    return severity.severity_frames(monthly_severity_index(spark, data_dir), _tables(data_dir).areas(spark), SPEC,
+                                    dates=clean(spark, data_dir).select(SPEC.date))
 
 
 def severity_frames_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The animated map's table from the normalised monthly index."""
     monthly = monthly_severity_index_normalized(spark, data_dir).drop("n_dates")
-    return severity.severity_frames(monthly, _tables(data_dir).areas(spark), SPEC)
+    return severity.severity_frames(monthly, _tables(data_dir).areas(spark), SPEC, dates=clean(spark, data_dir).select(SPEC.date))
 
 
 # --- statistics ----------------------------------------------------------------
@@ -504,7 +509,7 @@ def state_monthly_severity_index(spark: SparkSession, data_dir: str) -> DataFram
 def state_severity_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The animated state map's table: each state's monthly index clamped, with legend and frame."""
     monthly = state_monthly_severity_index(spark, data_dir).drop("n_areas")
-    return severity.severity_frames(monthly, None, SPEC, key=SPEC.state)
+    return severity.severity_frames(monthly, None, SPEC, key=SPEC.state, dates=clean(spark, data_dir).select(SPEC.date))
 
 
 BY_STATE = replace(SPEC, entity=SPEC.state)

@@ -692,3 +692,9 @@ k AS (SELECT drought_lvl, rank() OVER (PARTITION BY drought_lvl ORDER BY x) + (c
   rank() OVER (PARTITION BY drought_lvl ORDER BY y) + (count(*) OVER (PARTITION BY drought_lvl, y) - 1) / 2.0 AS ry FROM p)
 SELECT drought_lvl, count(*) AS n_pairs, CASE WHEN min(rx) < max(rx) AND min(ry) < max(ry) THEN corr(rx, ry) END AS rho FROM k GROUP BY 1
 """)
+
+MEAN_SETS = _with_rows("""
+SELECT CASE grouping(obs_date, drought_lvl, area_id) WHEN 3 THEN 'date' WHEN 1 THEN 'date_level' WHEN 5 THEN 'level'
+    WHEN 6 THEN 'entity' ELSE 'entity_level' END AS by_, obs_date, drought_lvl, area_id, avg(area_pct) AS area_pct, avg(pop_pct) AS pop_pct
+FROM rows GROUP BY GROUPING SETS ((obs_date), (obs_date, drought_lvl), (drought_lvl), (area_id), (drought_lvl, area_id))
+""")

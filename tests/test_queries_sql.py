@@ -68,6 +68,7 @@ PAIRS = {
     "feature_matrix_all_levels": (q.feature_matrix_all_levels, sql.FEATURE_MATRIX_ALL_LEVELS),
     "feature_matrix_no_d0": (q.feature_matrix_no_d0, sql.FEATURE_MATRIX_NO_D0),
     "table_shape": (q.table_shape, sql.TABLE_SHAPE),
+    "mean_sets": (q.mean_sets, sql.MEAN_SETS),
     "monthly_index_anomalies": (q.monthly_index_anomalies, sql.MONTHLY_INDEX_ANOMALIES),
     "drought_hot_spots": (q.drought_hot_spots, sql.HOT_SPOTS),
     "population_exposure": (q.population_exposure, sql.POPULATION_EXPOSURE),
