@@ -12,6 +12,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 
@@ -52,6 +53,9 @@ class WordCoder:
         # A special token may swallow or end a run of spaces, so no cut goes right before one.
         guard = "".join(f"(?!{re.escape(x)})" for x in added)
         self.cut = re.compile(rf" (?=\S){guard}")
+        # Between two visible characters, a line break is a piece of its own.
+        ended = "".join(f"(?<!{re.escape(x)})" for x in added)
+        self.cut_lines = re.compile(rf" (?=\S){guard}|(?<=\S){ended}(?=\n\S)" + "".join(rf"(?!\n{re.escape(x)})" for x in added))
         self.special = re.compile("|".join(map(re.escape, added))) if added else None
 
     def split(self, text: str) -> list[str]:
@@ -59,19 +63,19 @@ class WordCoder:
         return self.cut.split(text)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words that each follow a space: one flat array, and where each word's ids end."""
+        """Ids of words that each follow a space, or begin with a line break: one flat array, and where each word's ids end."""
         runs, run, size = [], [], 0
         for word in words:
-            run.append(word)
-            size += len(word) + 1
+            run.append(word if word[:1] == "\n" else " " + word)
+            size += len(run[-1])
             if size >= RUN_CHARS:
                 runs.append(run)
                 run, size = [], 0
         if run:
             runs.append(run)
-        coded = self.tokenizer.encode_batch_fast([" " + " ".join(r) for r in runs], add_special_tokens=False)
+        coded = self.tokenizer.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)
         ids = np.concatenate([np.array(x.ids, dtype=np.int32) for x in coded]) if coded else np.empty(0, np.int32)
-        ends = np.cumsum(np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words)))
+        ends = np.cumsum(np.fromiter(map(len, map(str.encode, chain.from_iterable(runs))), np.int64, len(words)))
         return ids, np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="left") + 1
 
     def encode_text(self, text: str) -> np.ndarray:
@@ -84,43 +88,60 @@ class WordCoder:
         return b"".join([pieces[i] for i in ids.tolist()]).decode("utf-8", "replace")
 
 
+class _Numbers(dict):
+    """Numbers words as they are looked up for the first time."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class TextCoder:
-    """Encodes batches of texts; remembers the ids of up to ``most`` words."""
+    """Encodes batches of texts; remembers the ids of up to about ``most`` words.
+
+    Beyond that it forgets the words that it has met least, at least half of all.
+    """
 
     def __init__(self, coder: WordCoder, most: int = 500_000):
         self.coder, self.most = coder, most
-        self.forget()
+        self.numbers, self.met = _Numbers(), np.zeros(0, np.int64)
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        least = 2
+        while np.count_nonzero(self.met >= least) > self.most // 2:
+            least *= 2
+        kept, words = np.flatnonzero(self.met >= least), list(self.numbers)
+        self.ids, sizes = self._ids_of(kept)
+        self.ends, self.met = np.concatenate([[0], np.cumsum(sizes)]), self.met[kept]
+        self.numbers = _Numbers((words[i], n) for n, i in enumerate(kept.tolist()))
+
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known words one after the other, and how many each has."""
+        sizes = self.ends[numbers + 1] - self.ends[numbers]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(sizes.sum()) + np.repeat(self.ends[numbers] - (ends - sizes), sizes)], sizes
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each text has."""
         if len(self.numbers) > self.most:
             self.forget()
-        numbers, new, found, heads = self.numbers, [], [], []
+        known, heads, found = len(self.numbers), [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for text in texts:
-            head, *words = self.coder.split(text or "")
-            try:
-                found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-            except KeyError:
-                for word in words:
-                    if word not in numbers:
-                        numbers[word] = len(numbers)
-                        new.append(word)
-                found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-            heads.append(self.coder.encode_text(head) if head else np.empty(0, np.int32))
+            head, *words = self.coder.cut_lines.split(text or "")
+            found.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+            heads.append(self.coder.encode_text(head) if head else heads[0])
+        new = list(islice(self.numbers, known, None))
         if new:
             ids, ends = self.coder.encode_words(new)
             self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + ends])
-        out = []
-        for head, at in zip(heads, found):
-            sizes = self.ends[at + 1] - self.ends[at]
-            ends = np.cumsum(sizes)
-            out += [head, self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[at] - (ends - sizes), sizes)]]
-        lengths = np.array([len(a) + len(b) for a, b in zip(out[::2], out[1::2])], np.int64)
-        return np.concatenate([np.empty(0, np.int32), *out]), lengths
+        numbers = np.concatenate(found)
+        self.met = np.bincount(numbers, minlength=len(self.numbers)) + np.pad(self.met, (0, len(new)))
+        ids, sizes = self._ids_of(numbers)
+        # Where the ids of each text begin; those of its first word go in front of them.
+        begins = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([len(f) for f in found])]
+        first = np.array([len(h) for h in heads[1:]], np.int64)
+        return np.insert(ids, np.repeat(begins[:-1], first), np.concatenate(heads)), np.diff(begins) + first
 
 
 @lru_cache(maxsize=2)
