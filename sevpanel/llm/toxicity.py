@@ -13,15 +13,17 @@ text weighs as much as in a short one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sevpanel.llm.bit_maps import bit_map, may_hold
 from sevpanel.llm.components import fixed
 from sevpanel.llm.rolling import word_bounds, word_hashes
 
@@ -30,8 +32,10 @@ BEGINNINGS = (4, 5, 6)
 #: Positive texts that a feature must occur in.
 LEAST = 4
 SURE = 3.0
-#: Occurrences of features that a task counts at once.
-AT_ONCE = 1 << 20
+#: Rows of the fitting sample that every mark keeps at least, if it has them.
+PER_MARK = 10
+#: Occurrences of features that a task counts at once, and different features that it holds.
+AT_ONCE, MOST_HELD = 1 << 20, 1 << 21
 #: ASCII characters other than letters and digits end a word.
 _BREAKS = np.ones(256, dtype=bool)
 _BREAKS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -57,60 +61,61 @@ def _within(found: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Weights of known features, and the log-odds that the surest ``rare`` one gives a text at least; both kinds are sorted."""
+    """Weights of known features, which are sorted."""
 
     known: np.ndarray
     weights: np.ndarray
     bias: float
-    rare: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    odds: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probabilities that texts are toxic."""
         out = np.full(len(texts), self.bias)
-        if len(self.known) or len(self.rare):
+        if len(self.known):
             for i, text in enumerate(texts):
                 found = features(text)
                 out[i] += self.weights[np.searchsorted(self.known, found[_within(found, self.known)])].sum()
-                if len(self.rare):
-                    out[i] = self.odds[np.searchsorted(self.rare, found[_within(found, self.rare)])].max(initial=out[i])
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def fit(known: np.ndarray, positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-        steps: int = 400, rate: float = 0.05, decay: float = 3e-4) -> Model:
-    """Weigh the ``known`` features, given those of positive and of unlabelled texts; without any, every score is the prior."""
+def risk_slope(z: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """How the non-negative positive-unlabelled risk changes with each text's log-odds ``z``.
+
+    The weights of the ``positive`` texts, which come first, add up to 1, and so
+    do those of the ``unlabelled`` ones.
+    """
+    toxic = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    as_negative = -np.log1p(-np.minimum(toxic, 1 - 1e-12))
+    pos, other = toxic[: len(positive)], toxic[len(positive) :]
+    if unlabelled @ as_negative[len(positive) :] >= prior * (positive @ as_negative[: len(positive)]):
+        return np.concatenate([prior * positive * (pos - 1) - prior * positive * pos, unlabelled * other])
+    # The estimated loss on negatives went below zero, which only overfitting explains: step back.
+    return np.concatenate([prior * positive * pos, -unlabelled * other])
+
+
+def fit(known: np.ndarray, positive: Sequence[np.ndarray], unlabelled: Sequence[np.ndarray], prior: float,
+        positive_n: np.ndarray | None = None, unlabelled_n: np.ndarray | None = None, steps: int = 400, rate: float = 0.05, decay: float = 5e-3) -> Model:
+    """Weigh the ``known`` features, given those of positive and of unlabelled texts; without any, every score is the prior.
+
+    ``positive_n`` and ``unlabelled_n`` say how many texts each entry stands for.
+    Weights are held back in proportion to how common a feature is, so rare and
+    common ones follow the same rule.
+    """
     prior = min(max(prior, 1e-4), 0.9)
     bias = float(np.log(prior / (1 - prior)))
-    if not len(known) or not positive or not unlabelled:
+    if not len(known) or not len(positive) or not len(unlabelled):
         return Model(np.empty(0, np.uint64), np.empty(0), bias)
-    rows, columns = [], []
-    for i, found in enumerate([*positive, *unlabelled]):
-        at = np.searchsorted(known, found[_within(found, known)])
-        rows.append(np.full(len(at), i))
-        columns.append(at)
-    rows, columns = np.concatenate(rows), np.concatenate(columns)
-    n, n_pos = len(positive) + len(unlabelled), len(positive)
-    weights = np.zeros(len(known) + 1)
-    weights[-1] = bias
+    shares = [np.ones(len(x)) if n is None else np.asarray(n, float) for x, n in ((positive, positive_n), (unlabelled, unlabelled_n))]
+    shares = [s / s.sum() for s in shares]
+    found = [np.searchsorted(known, f[_within(f, known)]) for f in (*positive, *unlabelled)]
+    rows, columns = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
+    common = np.bincount(columns, (np.concatenate([prior * shares[0], shares[1]]))[rows], minlength=len(known))
+    weights = np.append(np.zeros(len(known)), bias)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        z = weights[-1] + np.bincount(rows, weights[columns], minlength=n)
-        toxic = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        pos, other = toxic[:n_pos], toxic[n_pos:]
-        as_negative = -np.log1p(-np.minimum(toxic, 1 - 1e-12))
-        negatives = as_negative[n_pos:].mean() - prior * as_negative[:n_pos].mean()
-        slope = np.zeros(n)
-        if negatives >= 0:  # gradient of the whole risk
-            slope[:n_pos] = prior * (pos - 1) / n_pos - prior * pos / n_pos
-            slope[n_pos:] = other / len(other)
-        else:  # the estimate went below zero, which only overfitting explains: step back
-            slope[:n_pos] = prior * pos / n_pos
-            slope[n_pos:] = -other / len(other)
-        gradient = np.append(np.bincount(columns, slope[rows], minlength=len(known)), slope.sum())
-        gradient[:-1] += decay * weights[:-1]
+        slope = risk_slope(weights[-1] + np.bincount(rows, weights[columns], minlength=len(found)), *shares, prior)
+        gradient = np.append(np.bincount(columns, slope[rows], minlength=len(known)) + decay * common * weights[:-1], slope.sum())
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-12)
     return Model(known, weights[:-1], float(weights[-1]))
 
 
@@ -119,83 +124,104 @@ def held_out(id_column: str = "doc_id", folds: int = 5):
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % folds == 0
 
 
-def feature_counts(texts: DataFrame) -> DataFrame:
-    """Features ``f`` of a column of texts and the number ``n`` of texts that have them, in parts to be summed."""
+def feature_counts(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """Features ``f`` of a column of texts and the number ``n`` of texts that have them, in parts to be summed.
 
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        values, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_pydict({"f": values.view(np.int64), "n": n})
+    With a bitmap of ``wanted`` features, most others are left out. A task adds
+    up its counts before it sends them on.
+    """
+
+    def added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        values, at = np.unique(np.concatenate([v for v, _ in held]), return_inverse=True)
+        return values, np.bincount(at, np.concatenate([n for _, n in held]), len(values)).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        total, held, size = (np.empty(0, np.uint64), np.empty(0, np.int64)), [], 0
         for batch in batches:
             for text in batch.column(0):
-                held.append(features(text.as_py()))
+                found = features(text.as_py())
+                held.append(found if wanted is None else found[may_hold(wanted.value, found)])
                 size += len(held[-1])
                 if size >= AT_ONCE:
-                    yield counted(held)
-                    held, size = [], 0
+                    total, held, size = added([total, np.unique(np.concatenate(held), return_counts=True)]), [], 0
+                    if len(total[0]) > MOST_HELD:
+                        yield pa.RecordBatch.from_pydict({"f": total[0].view(np.int64), "n": total[1]})
+                        total = total[0][:0], total[1][:0]
         if held:
-            yield counted(held)
+            total = added([total, np.unique(np.concatenate(held), return_counts=True)])
+        yield pa.RecordBatch.from_pydict({"f": total[0].view(np.int64), "n": total[1]})
 
     return texts.mapInArrow(run, "f long, n long")
 
 
+def _rows_of(texts: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """Rows with one of the given ids. A bitmap sorts out most others before the join, so few texts are shuffled."""
+    listed = texts.sparkSession.sparkContext.broadcast(bit_map(ids.select(F.xxhash64(id_column))))
+
+    @F.pandas_udf("boolean")
+    def likely(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(listed.value, hashes.to_numpy(np.int64)))
+
+    return texts.where(likely(F.xxhash64(id_column))).join(ids, id_column)
+
+
+def _drawn(patterns: DataFrame, most: int, size: int) -> DataFrame:
+    """About ``most`` of ``size`` rows of mark lists, each standing for ``n`` texts, besides ``PER_MARK`` rows for every mark."""
+    order = F.xxhash64("marks")
+    share = min(1.0, most / max(1, size))
+    by_mark = patterns.select("marks", F.explode("marks").alias("mark"))
+    place = F.row_number().over(Window.partitionBy("mark").orderBy(order, "marks"))
+    sure = by_mark.withColumn("place", place).where(F.col("place") <= PER_MARK).select("marks", F.lit(True).alias("sure")).distinct()
+    weight = F.when(F.col("sure"), F.col("n")).when(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000), F.col("n") / share)
+    return patterns.join(sure, "marks", "left").select("marks", weight.alias("n")).where("n > 0")
+
+
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          most_positive: int = 4_000, most_unlabelled: int = 10_000) -> Model:
+          most_positive: int = 100_000, most_unlabelled: int = 100_000, most_marks: int = 20_000) -> Model:
     """Learn from the labels that are not held out.
 
     Spark counts the features of all confirmed toxic texts and of all documents
-    that are not held out, and picks those that mark toxic text; only these
-    reach the driver. Their weights are fitted on at most ``most_positive``
-    confirmed toxic texts and about ``most_unlabelled`` others, drawn by a hash
-    of their ids. Marks in fewer than ``LEAST`` of the drawn toxic texts are too
-    rare there to get a weight: for them, the counts say how many of the texts
-    that have one are toxic, less a standard deviation. A feature that none but
-    toxic texts have is ``1 / prior`` times as common among positives as in
-    unlabelled text: half of that is asked for, and a count ``SURE`` standard
-    deviations above what the unlabelled rate explains. The class prior is the
-    toxic share of the labelled rows. Null ids, labels and texts teach nothing.
+    that are not held out, and picks those that mark toxic text, the
+    ``most_marks`` surest at most. A feature that none but toxic texts have is
+    ``1 / prior`` times as common among positives as in unlabelled text: half of
+    that is asked for, and a count ``SURE`` standard deviations above what the
+    unlabelled rate explains.
+
+    What the fit sees of a text is its list of marks, so texts with equal lists
+    count as one row, and those without marks too. All marks are weighed
+    together on these rows. Of more than about ``most_positive`` and
+    ``most_unlabelled`` different lists a sample is drawn, in which every mark
+    keeps ``PER_MARK`` rows. The class prior is the toxic share of the labelled
+    rows. Null ids, labels and texts teach nothing.
     """
-
-    @F.pandas_udf("array<long>")
-    def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t).view(np.int64) for t in texts])
-
     learned = labels.select(F.col(id_column), F.col("toxic")).where(f"`{id_column}` IS NOT NULL AND toxic IS NOT NULL").where(~held_out(id_column))
     prior = learned.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = learned.where("toxic = 1").select(id_column).distinct()
-    toxic = confirmed.orderBy(F.xxhash64(id_column), id_column).limit(most_positive)
     texts = docs.select(id_column, text_column).where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
     among = texts.where(~held_out(id_column))
-    n_among, positives = among.select(id_column).count(), among.join(confirmed, id_column)
-    share = min(1.0, most_unlabelled / max(1, n_among))
-    drawn = among.where(F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
-    of_text = found(F.col(text_column)).alias("features")
-    sample = fixed(texts.join(F.broadcast(toxic), id_column).select(F.lit(1).alias("positive"), of_text)  # at most ``most_positive`` ids
-                   .unionAll(drawn.select(F.lit(0), of_text)))
+    positives = fixed(_rows_of(among, confirmed, id_column))
+    n_among, n_positive = among.count(), positives.count()
     common = fixed(feature_counts(positives.select(text_column)).groupBy("f").agg(F.sum("n").alias("toxic")).where(F.col("toxic") >= LEAST))
-    counts = feature_counts(among.select(text_column)).join(common, "f").groupBy("f", "toxic").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("expected", F.col("n") * (positives.select(id_column).count() / max(1, n_among)))
-    expected = F.col("expected")
-    marks = (F.col("toxic") * (2 * prior) >= expected) & (F.col("toxic") - expected > SURE * F.sqrt(expected + 1))
-    marked = np.array([(r.f, r.toxic, r.expected) for r in counts.where(marks).collect()], [("f", np.int64), ("toxic", float), ("expected", float)])
-    marked = marked[np.argsort(marked["f"].copy().view(np.uint64))]
-    known = marked["f"].copy().view(np.uint64)
+    counts = feature_counts(among.select(text_column), docs.sparkSession.sparkContext.broadcast(bit_map(common.select("f"))))
+    counts = counts.groupBy("f").agg(F.sum("n").alias("n")).join(common, "f")
+    expected = F.col("n") * (n_positive / max(1, n_among))
+    above = (F.col("toxic") - expected) / F.sqrt(expected + 1)
+    marks = counts.where((F.col("toxic") * (2 * prior) >= expected) & (above > SURE)).orderBy(above.desc(), "f").limit(most_marks)
+    known = np.sort(np.array([r.f for r in marks.select("f").collect()], np.int64).view(np.uint64))
 
     @F.pandas_udf("array<long>")
-    def chosen(found: pd.Series) -> pd.Series:
-        sets = (np.asarray(f, np.int64).view(np.uint64) for f in found)
-        return pd.Series([x[_within(x, known)].view(np.int64) for x in sets])
-
-    rows = [(r.positive, np.array(r.f, np.int64).view(np.uint64)) for r in sample.select("positive", chosen("features").alias("f")).collect()]
-    positive, unlabelled = ([f for p, f in rows if p == kind] for kind in (1, 0))
-    drawn_in = np.bincount(np.searchsorted(known, np.concatenate([np.empty(0, np.uint64), *positive])), minlength=len(known))
-    rare = drawn_in < LEAST
-    model = fit(known[~rare], positive, unlabelled, prior)
-    toxic_share = np.clip(prior * (marked["toxic"] - np.sqrt(marked["toxic"])) / marked["expected"], 1e-4, 0.99)[rare]
-    model.rare, model.odds = known[rare], np.log(toxic_share / (1 - toxic_share))
-    return model
+    def chosen(texts: pd.Series) -> pd.Series:
+        return pd.Series([x[_within(x, known)].view(np.int64) for x in map(features, texts)])
+
+    rows = []
+    for some, n, most in ((positives, n_positive, most_positive), (among, n_among, most_unlabelled)):
+        patterns = fixed(some.select(chosen(F.col(text_column)).alias("marks")).groupBy("marks").agg(F.count("*").alias("n")))
+        found = _drawn(patterns.where(F.size("marks") > 0), most, patterns.count()).toArrow()
+        lists = [f.values.to_numpy().view(np.uint64) for f in found["marks"]]
+        held = patterns.where(F.size("marks") > 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        rows.append(([*lists, known[:0]], np.append(found["n"].to_numpy(), n - held)) if n else ([], np.empty(0)))
+    (positive, positive_n), (unlabelled, unlabelled_n) = rows
+    return fit(known, positive, unlabelled, prior, positive_n, unlabelled_n)
 
 
 def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:

@@ -207,3 +207,25 @@ def test_rare_marks_of_toxicity_count_beyond_the_fitting_sample(spark):
     scored = toxicity.score(frame, model).where(toxicity.held_out()).collect()
     assert all(r.score >= 0.5 for r in scored if "grubnax" in r.text) and any("grubnax" in r.text for r in scored)
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in scored]) > 0.97
+
+
+@pytest.mark.parametrize("overfitted", [False, True])
+def test_slope_of_the_toxicity_risk(overfitted):
+    """Against small steps of the risk; where the loss on negatives is below zero, the slope leads back up."""
+    rng = np.random.default_rng(3)
+    z = rng.normal(size=12)
+    z[5:] -= 6 * overfitted
+    z[:5] += 3 * overfitted
+    positive, unlabelled = (w / w.sum() for w in (rng.random(5), rng.random(7)))
+
+    def losses(z):
+        as_toxic, as_clean = np.log1p(np.exp(-z)), np.log1p(np.exp(z))
+        return 0.3 * positive @ as_toxic[:5], unlabelled @ as_clean[5:] - 0.3 * positive @ as_clean[:5]
+
+    def risk(z):
+        toxic, clean = losses(z)
+        return -clean if overfitted else toxic + clean
+
+    assert (losses(z)[1] < 0) == overfitted
+    steps = [(risk(z + 1e-6 * unit) - risk(z - 1e-6 * unit)) / 2e-6 for unit in np.eye(12)]
+    assert toxicity.risk_slope(z, positive, unlabelled, 0.3) == pytest.approx(steps, abs=1e-7)
