@@ -12,12 +12,13 @@ import json
 import os
 import re
 from functools import lru_cache
-from itertools import chain, islice
 
 import numpy as np
 
-#: Words are handed to the tokenizer in strings of about this many characters.
-RUN_CHARS = 20_000
+from sevpanel.llm.rolling import word_hashes
+
+#: Words are handed to the tokenizer in strings of about this many characters or words.
+RUN_CHARS, RUN_WORDS = 20_000, 2_000
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -53,9 +54,7 @@ class WordCoder:
         # A special token may swallow or end a run of spaces, so no cut goes right before one.
         guard = "".join(f"(?!{re.escape(x)})" for x in added)
         self.cut = re.compile(rf" (?=\S){guard}")
-        # Between two visible characters, a line break is a piece of its own.
-        ended = "".join(f"(?<!{re.escape(x)})" for x in added)
-        self.cut_lines = re.compile(rf" (?=\S){guard}|(?<=\S){ended}(?=\n\S)" + "".join(rf"(?!\n{re.escape(x)})" for x in added))
+        self.special_tokens = list(added)
         self.special = re.compile("|".join(map(re.escape, added))) if added else None
 
     def split(self, text: str) -> list[str]:
@@ -63,19 +62,19 @@ class WordCoder:
         return self.cut.split(text)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words that each follow a space, or begin with a line break: one flat array, and where each word's ids end."""
+        """Ids of words that each follow a space: one flat array, and where each word's ids end."""
         runs, run, size = [], [], 0
         for word in words:
-            run.append(word if word[:1] == "\n" else " " + word)
-            size += len(run[-1])
+            run.append(word)
+            size += len(word) + 1
             if size >= RUN_CHARS:
                 runs.append(run)
                 run, size = [], 0
         if run:
             runs.append(run)
-        coded = self.tokenizer.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)
+        coded = self.tokenizer.encode_batch_fast([" " + " ".join(r) for r in runs], add_special_tokens=False)
         ids = np.concatenate([np.array(x.ids, dtype=np.int32) for x in coded]) if coded else np.empty(0, np.int32)
-        ends = np.cumsum(np.fromiter(map(len, map(str.encode, chain.from_iterable(runs))), np.int64, len(words)))
+        ends = np.cumsum(np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words)))
         return ids, np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="left") + 1
 
     def encode_text(self, text: str) -> np.ndarray:
@@ -88,33 +87,53 @@ class WordCoder:
         return b"".join([pieces[i] for i in ids.tolist()]).decode("utf-8", "replace")
 
 
-class _Numbers(dict):
-    """Numbers words as they are looked up for the first time."""
-
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        return number
-
-
 class TextCoder:
     """Encodes batches of texts; remembers the ids of up to about ``most`` words.
 
-    Beyond that it forgets the words that it has met least, at least half of all.
+    Texts are cut before a single space or line break between two visible
+    characters, and the ids of each word, with what it was cut at, are looked up
+    by its 64-bit hash. When there are too many words, those met least go, at
+    least half of all.
     """
 
     def __init__(self, coder: WordCoder, most: int = 500_000):
         self.coder, self.most = coder, most
-        self.numbers, self.met = _Numbers(), np.zeros(0, np.int64)
+        self.bits = (4 * most).bit_length()
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
-
-    def forget(self) -> None:
-        least = 2
-        while np.count_nonzero(self.met >= least) > self.most // 2:
-            least *= 2
-        kept, words = np.flatnonzero(self.met >= least), list(self.numbers)
-        self.ids, sizes = self._ids_of(kept)
-        self.ends, self.met = np.concatenate([[0], np.cumsum(sizes)]), self.met[kept]
-        self.numbers = _Numbers((words[i], n) for n, i in enumerate(kept.tolist()))
+        self.hashes, self.met = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self._index(self.hashes, 0)
+        # Bytes that surely begin or end a visible character and no special token; a cut needs one on either side.
+        special = coder.special_tokens
+        visible = np.ones(256, bool)
+        visible[[*range(0x21), 0x7F]] = False
+        self.opens, self.closes = visible.copy(), visible & (np.arange(256) < 0x80)
+        self.opens[[0xC2, 0xE1, 0xE2, 0xE3, *(x.encode()[0] for x in special)]] = False  # some of these begin wide spaces
+        self.closes[[x.encode()[-1] for x in special]] = False
+
+    def _index(self, hashes: np.ndarray, first: int) -> None:
+        """Enter new words, numbered from ``first``, into the hash table; with 0, start it afresh."""
+        if not first:
+            self.keys, self.numbers = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.int32)
+        left, numbers = hashes, np.arange(first, first + len(hashes), dtype=np.int32)
+        slot = (left >> np.uint64(64 - self.bits)).astype(np.int64)
+        while len(left):
+            free = self.keys[slot] == 0
+            self.keys[slot[free]] = left[free]
+            placed = self.keys[slot] == left
+            self.numbers[slot[placed]] = numbers[placed]
+            left, numbers, slot = left[~placed], numbers[~placed], (slot[~placed] + 1) & ((1 << self.bits) - 1)
+
+    def _numbers_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of words, -1 for new ones."""
+        out = np.full(len(hashes), -1, np.int64)
+        at, slot = np.arange(len(hashes)), (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        while len(at):
+            keys = self.keys[slot]
+            found = keys == hashes[at]
+            out[at[found]] = self.numbers[slot[found]]
+            on = ~found & (keys != 0)
+            at, slot = at[on], (slot[on] + 1) & ((1 << self.bits) - 1)
+        return out
 
     def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of known words one after the other, and how many each has."""
@@ -122,26 +141,63 @@ class TextCoder:
         ends = np.cumsum(sizes)
         return self.ids[np.arange(sizes.sum()) + np.repeat(self.ends[numbers] - (ends - sizes), sizes)], sizes
 
+    def forget(self) -> None:
+        """Keep the words met most, half of ``most`` at the most."""
+        least = 2
+        while np.count_nonzero(self.met >= least) > self.most // 2:
+            least *= 2
+        kept = np.flatnonzero(self.met >= least)
+        self.ids, sizes = self._ids_of(kept)
+        self.ends, self.met, self.hashes = np.concatenate([[0], np.cumsum(sizes)]), self.met[kept], self.hashes[kept]
+        self._index(self.hashes, 0)
+
+    def _learn(self, data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
+        """Encode new words, each with the space or line break before it."""
+        words = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        runs = [b"".join(words[i : i + RUN_WORDS]).decode() for i in range(0, len(words), RUN_WORDS)]
+        coded = self.coder.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.int32) for x in coded])
+        last = np.searchsorted(np.cumsum(self.coder.lengths[ids]), np.cumsum(ends - starts), side="left") + 1
+        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + last])
+        known, self.hashes, self.met = len(self.hashes), np.concatenate([self.hashes, hashes]), np.pad(self.met, (0, len(hashes)))
+        if 2 * len(self.hashes) > 1 << self.bits:
+            self.bits = (2 * len(self.hashes)).bit_length()
+            hashes, known = self.hashes, 0
+        self._index(hashes, known)
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each text has."""
-        if len(self.numbers) > self.most:
+        if len(self.hashes) > self.most:
             self.forget()
-        known, heads, found = len(self.numbers), [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for text in texts:
-            head, *words = self.coder.cut_lines.split(text or "")
-            found.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
-            heads.append(self.coder.encode_text(head) if head else heads[0])
-        new = list(islice(self.numbers, known, None))
-        if new:
-            ids, ends = self.coder.encode_words(new)
-            self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + ends])
-        numbers = np.concatenate(found)
-        self.met = np.bincount(numbers, minlength=len(self.numbers)) + np.pad(self.met, (0, len(new)))
+        whole = [(t or "").encode() for t in texts]
+        # Every text gets a line break in front, whose id is dropped again. Those that begin otherwise than with a visible character are encoded whole.
+        apart = {i: self.coder.encode_text(texts[i]) for i, t in enumerate(whole) if t and not self.opens[t[0]]}
+        for i in apart:
+            whole[i] = b""
+        data = b"\n" + b"\n".join(whole)
+        array = np.frombuffer(data, np.uint8)
+        firsts = np.cumsum([0, *(len(t) + 1 for t in whole)])[:-1]
+        cut = np.zeros(len(array), bool)
+        cut[1:-1] = ((array[1:-1] == 0x20) | (array[1:-1] == 0x0A)) & self.closes[array[:-2]] & self.opens[array[2:]]
+        cut[firsts] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], len(array))[: len(starts)]
+        hashes = np.maximum(word_hashes(array, starts, ends), np.uint64(1))
+        numbers = self._numbers_of(hashes)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            fresh, at = np.unique(hashes[new], return_index=True)
+            self._learn(data, starts[new[at]], ends[new[at]], fresh)
+            numbers[new] = self._numbers_of(hashes[new])
+        self.met += np.bincount(numbers, minlength=len(self.met))
         ids, sizes = self._ids_of(numbers)
-        # Where the ids of each text begin; those of its first word go in front of them.
-        begins = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([len(f) for f in found])]
-        first = np.array([len(h) for h in heads[1:]], np.int64)
-        return np.insert(ids, np.repeat(begins[:-1], first), np.concatenate(heads)), np.diff(begins) + first
+        edges = np.concatenate([[0], np.cumsum(sizes)])[np.append(np.searchsorted(starts, firsts), len(starts))]
+        ids, lengths = np.delete(ids, edges[:-1]), np.diff(edges) - 1
+        if apart:
+            begins = np.cumsum(lengths) - lengths
+            ids = np.insert(ids, np.concatenate([np.full(len(x), begins[i]) for i, x in apart.items()]), np.concatenate(list(apart.values())))
+            lengths[list(apart)] = [len(x) for x in apart.values()]
+        return ids, lengths
 
 
 @lru_cache(maxsize=2)

@@ -31,7 +31,7 @@ MAGIC = b"WAVTOK01"
 #: A shard is closed at the first document end after this many tokens.
 SHARD_TOKENS = 4_000_000
 #: Documents encoded at once.
-TEXTS = 1_000
+TEXTS = 250
 
 
 def shard_parts(ids: pa.Array, lengths: np.ndarray, tokens: np.ndarray, bits: int) -> Iterator[bytes]:

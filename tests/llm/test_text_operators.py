@@ -164,6 +164,22 @@ def test_word_wise_encoding_of_odd_strings():
     assert ids.tolist() == [i for s in strings for i in coder.encode_text(s).tolist()] and len(lengths) == len(strings)
 
 
+@needs_tokenizer
+@pytest.mark.parametrize("most", [5, 100_000])
+def test_text_coder_forgets_words_and_gives_the_same_ids(most):
+    """Texts made up of words, special tokens and white space of all kinds, in batches that overflow the memory."""
+    coder, rnd = word_coder(TOKENIZER), random.Random(8)
+    parts = ["ab", "Cd,", "é", "don't", "\u4e2d\u6587", "\u201cx\u201d", "x1", "...", *coder.special_tokens]
+    gaps = [" ", " ", " ", "\n", "  ", "\n\n", "\r\n", " \n", "\n ", "\t", "\u00a0", "\u3000", "\x1c", "\u2003 ", ""]
+    texts = [None, "", " ", "\n", *("".join(rnd.choice(parts) + rnd.choice(gaps) for _ in range(rnd.randrange(30))) for _ in range(300)),
+             *(rnd.choice(gaps) + f"w{i} w{i % 7} w{i}\nw{i}" for i in range(300))]
+    text_coder = TextCoder(coder, most)
+    for at in range(0, len(texts), 50):
+        ids, lengths = text_coder.encode(texts[at : at + 50])
+        expected = [coder.encode_text(t or "").tolist() for t in texts[at : at + 50]]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 def test_quality_counts(docs, none):
     for r in quality_rules.judge_quality(docs).collect():
         text = r.text or ""
