@@ -204,5 +204,6 @@ def one_of_each_group(docs: DataFrame, words: int = 4, distance: int = 4, id_col
     least = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "key")).alias("least")
     codes = fixed(rows.groupBy("code").agg(least))
     roots = connected_components(fingerprint_links(codes.select("code"), distance)).withColumnRenamed("node", "code")
-    kept = codes.join(roots, "code", "left").groupBy(F.coalesce("root", "code")).agg(F.min("least")["key"].alias("key")).select("key")
-    return docs.withColumn("key", key).dropDuplicates(["key"]).join(kept, "key", "left_semi").select(*docs.columns)
+    kept = codes.join(roots, "code", "left").groupBy(F.coalesce("root", "code")).agg(F.min("least")["key"].alias("key"))
+    own = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name, so it replaces none
+    return docs.withColumn(own, key).dropDuplicates([own]).join(kept.select(F.col("key").alias(own)), own, "left_semi").select(*docs.columns)

@@ -245,3 +245,9 @@ def test_slope_of_the_toxicity_risk(overfitted):
     assert (losses(z)[1] < 0) == overfitted
     steps = [(risk(z + 1e-6 * unit) - risk(z - 1e-6 * unit)) / 2e-6 for unit in np.eye(12)]
     assert toxicity.risk_slope(z, positive, unlabelled, 0.3) == pytest.approx(steps, abs=1e-7)
+
+
+def test_one_of_each_group_keeps_all_columns(spark):
+    rows = [(i, t, f"own {i}", i) for i, t in enumerate(["one two three four five", "one two three four five", "other words stand here now", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string, code long")
+    assert sorted(map(tuple, simhash.one_of_each_group(docs).collect())) == [rows[0], rows[2], rows[3]]
