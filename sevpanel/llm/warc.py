@@ -31,8 +31,11 @@ ARCHIVE_BYTES = 64_000_000
 CHUNK = 16_384
 NAME = "urn:x-page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+#: Digest algorithms that the reader checks, as headers name them without hyphens.
+HASHES = ("md5", "sha1", "sha256", "sha512")
+_VERSION = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|" + _VERSION.pattern)
+_NUMBER = re.compile(r"[0-9]{1,15}(?![0-9])")
 
 RECORDS = pa.schema([
     ("path", pa.string()), ("offset", pa.int64()), ("record_type", pa.string()), ("id", pa.string()), ("url", pa.string()),
@@ -62,6 +65,18 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _agrees(said: str | None, content: bytes) -> bool:
+    """Whether content has the digest that a header states, in base32 or hex; digests in other forms are taken as right."""
+    name, _, value = (said or "").partition(":")
+    name = name.lower().replace("-", "")
+    if name not in HASHES:
+        return True
+    found = hashlib.new(name, content, usedforsecurity=False).digest()
+    forms = (base64.b32encode(found).decode().rstrip("="), found.hex().upper())
+    value = value.rstrip("=").upper()
+    return value in forms or len(value) not in map(len, forms)
+
+
 def _unpack(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content of the gzip member that starts at a place, and its end; None if it is damaged."""
     unpack = zlib.decompressobj(31)
@@ -81,19 +96,25 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
         return None
     body = data.find(b"\r\n\r\n", at) + 4
     fields = _fields(data[at : body - 4]) if body > 3 else {}
-    length = fields.get("content-length", "")
-    if not length.isdecimal() or data[body + int(length) : body + int(length) + 4] != b"\r\n\r\n":
+    length = _NUMBER.fullmatch(fields.get("content-length", ""))
+    end = body + int(length[0]) if length else 0
+    cut_short = _VERSION.search(data, at + 1, max(body, at + 1))  # the header runs on into that of the next record
+    if not length or cut_short or data[end : end + 4] != b"\r\n\r\n":
         return None
-    block, kind = data[body : body + int(length)], fields.get("warc-type")
-    head, gap, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
-    said = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if kind != "revisit" and said and digest(payload) != said:
+    block, kind = data[body:end], fields.get("warc-type")
+    head, _, payload = block.partition(b"\r\n\r\n") if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
+    http, said = _fields(head), fields.get("warc-payload-digest", "")
+    # Writers differ on whether the payload of a message sent in chunks includes the chunk marks.
+    whole = kind != "revisit" and "transfer-encoding" not in http
+    if not _agrees(fields.get("warc-block-digest"), block) or whole and not _agrees(said, payload):
         return None
-    size = int(_fields(head).get("content-length") or 0) if kind == "revisit" else len(payload)
+    stated = _NUMBER.match(http.get("content-length", ""))
+    size = (int(stated[0]) if stated else None) if kind == "revisit" else len(payload)
     name = lambda field: unquote(fields[field].strip("<>").removeprefix(NAME)) if field in fields else None
     return {"offset": at, "record_type": kind, "id": name("warc-record-id"), "url": fields.get("warc-target-uri"),
-            "refers_to": name("warc-refers-to"), "payload_bytes": size, "payload_digest": said or digest(payload),
-            "payload": None if kind == "revisit" else payload}, body + int(length) + 4
+            "refers_to": name("warc-refers-to"), "payload_bytes": size,
+            "payload_digest": (said.removeprefix("sha1:") or None) if kind == "revisit" else digest(payload),
+            "payload": None if kind == "revisit" else payload}, end + 4
 
 
 def _good(data: bytes, at: int, members: bool) -> tuple[Iterator[dict], int] | None:
@@ -135,7 +156,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, id_colum
     """Write a record for each page and return the archives' ``path``.
 
     Null payloads and URLs count as empty. Payloads under ``least_bytes`` are
-    never shared. Rows with a null id are responses that nothing refers to.
+    never shared. Rows with a null id are responses that nothing refers to, and
+    rows that repeat the response's id are responses too. Other columns are ignored.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column), F.lit("")).alias("url"),
@@ -172,6 +194,8 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
     """Records and gaps of archives: one row each, with the columns of ``RECORDS``.
 
     Rows of type ``gap`` log quarantined bytes: their ``offset`` and ``gap_bytes``.
+    Digests of payloads are SHA-1 in base32. Revisits have the digest and length
+    that their headers state, null without any.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,10 @@
 """Archives, token shards, URL rules and chat windows on small made-up rows."""
 
+import base64
 import gzip
+import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -68,6 +71,58 @@ def test_reader_finds_all_records_of_a_member():
     assert found == [(0, "0", None), (start, "1", None), (start, None, 4), (start, "2", None), (start, None, len(plain[3]) - 9), (len(data) - len(good[3]), "3", None)]
 
 
+def foreign_record(payload: bytes, kind: str = "response", http: str = "Server: x", **headers: str) -> bytes:
+    """A record as other programs write it, unpacked."""
+    block = f"HTTP/1.1 200 OK\r\n{http}\r\n\r\n".encode() + payload
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
+             *(f"{k.replace('_', '-')}: {v}" for k, v in headers.items())]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("said, good", [
+    (f"sha1:{hashlib.sha1(b'page').hexdigest()}", True), (f"SHA-256:{hashlib.sha256(b'page').hexdigest()}", True),
+    (f"sha256:{base64.b32encode(hashlib.sha256(b'page').digest()).decode()}", True), (f"md5:{hashlib.md5(b'page').hexdigest()}", True),
+    ("blake3:abc", True), ("", True), (f"sha256:{hashlib.sha256(b'other').hexdigest()}", False), (f"md5:{hashlib.md5(b'other').hexdigest()}", False)])
+def test_reader_knows_digests_of_other_programs(said, good):
+    found = list(warc.salvage(foreign_record(b"page", WARC_Payload_Digest=said)))
+    assert [r["record_type"] for r in found] == ["response" if good else "gap"]
+    assert not good or (found[0]["payload"], found[0]["payload_digest"]) == (b"page", warc.digest(b"page"))
+
+
+def test_reader_takes_odd_headers():
+    """Header values made up to be malformed."""
+    odd = [foreign_record(b"", "revisit", f"Content-Length: {n}") for n in ("12, 12", "x", "9" * 5000, "\u0663", "")]
+    chunked = foreign_record(b"4\r\npage\r\n0\r\n\r\n", http="Transfer-Encoding: chunked", WARC_Payload_Digest=f"sha1:{warc.digest(b'page')}")
+    assert [r["payload_bytes"] for r in warc.salvage(b"".join([*odd, chunked]))] == [12, None, None, None, None, 14]
+    endless = b"WARC/1.0\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\n"
+    assert [r["gap_bytes"] for r in warc.salvage(endless)] == [len(endless)]
+
+
+@pytest.mark.parametrize("seed", range(25))
+def test_reader_recovers_all_that_random_damage_leaves(seed):
+    """Deliberately corrupted archives: bytes cut out, overwritten or put in at random places."""
+    rnd = random.Random(seed)
+    payloads = {str(i): rnd.randbytes(rnd.choice([0, 10, 3000])) for i in range(30)}
+    records = [warc.record(i, "http://x/", p, None, "2020-01-01T00:00:00Z") for i, p in payloads.items()]
+    if seed % 2:
+        records = [zlib.decompress(r, 31) for r in records]
+    hurt = set(rnd.sample(range(30), 8))
+    for i in hurt:
+        r, at, n = records[i], rnd.randrange(20, len(records[i]) - 12), rnd.randrange(1, 9)
+        records[i] = rnd.choice([r[:at], r[:at] + rnd.randbytes(n) + r[at + n :], r[:at] + r[at + n :], r + rnd.randbytes(n)])
+    data = b"".join(records)
+    found = list(warc.salvage(data))
+    read = {r["id"]: r["payload"] for r in found if r["record_type"] != "gap"}
+    assert {str(i) for i in range(30) if i not in hurt} <= set(read)
+    assert all(read[str(i)] == payloads[str(i)] for i in range(30) if i not in hurt)
+    if seed % 2:  # no checksum covers the header of an unpacked record, so damage may change its id, but never a payload
+        assert set(read.values()) <= set(payloads.values())
+    else:
+        assert all(p == payloads[i] for i, p in read.items())
+    offsets = [r["offset"] for r in found]
+    assert offsets == sorted(offsets) and sum(r.get("gap_bytes", 0) for r in found) <= sum(len(records[i]) for i in hurt)
+
+
 def test_verdicts_spread_to_aliases(spark):
     pages = [(1, "http://bad.net/x"), (2, "https://m.bad.net/x/"), (3, "http://copy.example/y"), (4, "http://fine.net/"), (5, None), (6, "no url"),
              (7, "http://good.net/p"), (8, "http://mirror.net/p"), (9, "http://BAD.net/x?utm_source=z")]
