@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from sevpanel.llm.components import connected_components, fixed
 
-#: Query parameters that only say where a visitor came from.
-TRACKING = r"(?<![^&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
-#: Subdomains that serve a site's pages in another layout.
-LAYOUTS = "(?:www|m|mobile|amp)[.]"
 #: Comments and scripts, whose tags do not count, or a whole tag with its name and attributes.
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(link|meta|base)(?=[\s/])((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(>?)""", re.I | re.S)
 _ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
@@ -53,12 +49,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def canonical(url: Column) -> Column:
-    """The address that a URL's variants share: without scheme, layout subdomain, tracking, fragment and page suffix."""
-    query = F.coalesce(F.regexp_extract(url, r"^[^?#]*[?]([^#]*)", 1), F.lit(""))
-    query = F.trim(F.regexp_replace(F.regexp_replace(query, TRACKING, ""), "&+", " "))
-    path = F.regexp_replace(url_path(url), r"(?:/index)?(?:[.]html?)?/*$", "")
-    return F.concat(F.regexp_replace(url_host(url), f"^{LAYOUTS}", ""), path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+def plain_address(url: Column) -> Column:
+    """A URL without what cannot change its page: the fragment, capitals in scheme and host, the usual port, and a missing first slash."""
+    scheme = F.translate(F.regexp_extract(url, r"^(?s:(.*?))://", 1), CAPITALS, LETTERS)
+    host = F.regexp_replace(F.concat(scheme, F.lit("://"), url_host(url)), "^(http://.*):80$|^(https://.*):443$", "$1$2")
+    path = F.when(url_path(url).startswith("/"), url_path(url)).otherwise(F.concat(F.lit("/"), url_path(url)))
+    return F.concat(host, path, F.regexp_extract(url, r"^[^?#]*([?][^#]*)", 1))
 
 
 def declared_targets(url: str, html: str | None) -> list[str]:
@@ -85,9 +81,10 @@ def declared_targets(url: str, html: str | None) -> list[str]:
 
 
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """Edges ``a``, ``b`` between addresses: each URL to the targets its page declares, and all of these to their canonical forms.
+    """Edges ``a``, ``b`` between addresses: each URL to the targets its page declares, and all of these to their plain forms.
 
     Declared targets are those of ``<link rel="canonical">`` and ``<meta http-equiv="refresh">``.
+    Null URLs and those without ``://`` have no edges.
     """
     url, html = F.col(url_column), F.col(html_column)
 
@@ -99,8 +96,8 @@ def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     found = pages.where(url.contains("://")).select(url.alias("url"), targets(url, tagged).alias("targets"))
     found = found.select("url", F.explode(F.concat(F.array("url"), "targets")).alias("address"))
     address = F.col("address")
-    edges = F.array(F.struct(address.alias("a"), canonical(address).alias("b")), F.when(address != F.col("url"), F.struct(F.col("url").alias("a"), address.alias("b"))))
-    return found.select(F.inline(F.array_compact(edges)))
+    edges = F.array(F.struct(address.alias("a"), plain_address(address).alias("b")), F.struct(F.col("url").alias("a"), address.alias("b")))
+    return found.select(F.inline(edges)).where("a <> b")
 
 
 def matched_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
@@ -115,7 +112,7 @@ def matched_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 def judge(pages: DataFrame, links: DataFrame, rules: list[Rule], id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """Per page: id, ``url``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
-    ``links`` are redirects and canonical links between addresses, columns
+    ``links`` are redirects and canonical links between full addresses, columns
     ``a`` and ``b``. A page's own rule decides; without one, an allow among its
     aliases, then a block among them, then allow. Aliases need not be pages.
     Null URLs have no host, no aliases and are allowed. Each row gets a row.
@@ -125,11 +122,7 @@ def judge(pages: DataFrame, links: DataFrame, rules: list[Rule], id_column: str
     rows = rows.withColumn("fits", matched_rule(F.col("host"), F.col("path"), rules))
     roots = fixed(connected_components(links).withColumnRenamed("node", "url"))
     node = F.col("url")
-    full = roots.where(node.contains("://"))
-    # A canonical form lacks parts that rules name, so it only counts where no full address stands for it.
-    short = roots.where(~node.contains("://")).join(full.select(canonical(node).alias("url")).distinct(), "url", "left_anti")
-    addresses = full.unionByName(short.withColumn("url", F.concat(F.lit("://"), node)))
-    ruled = addresses.select("root", matched_rule(url_host(node), url_path(node), rules).alias("fits")).where("fits IS NOT NULL")
+    ruled = roots.select("root", matched_rule(url_host(node), url_path(node), rules).alias("fits")).where("fits IS NOT NULL")
     ruled = ruled.groupBy("root").agg(F.max("fits.allow").alias("allowed"))
     aliases = roots.join(ruled, "root").select("url", "allowed")
     allow = F.coalesce("fits.allow", "allowed", F.lit(True))

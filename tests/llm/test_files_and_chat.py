@@ -127,7 +127,7 @@ def test_verdicts_spread_to_aliases(spark):
     pages = [(1, "http://bad.net/x"), (2, "https://m.bad.net/x/"), (3, "http://copy.example/y"), (4, "http://fine.net/"), (5, None), (6, "no url"),
              (7, "http://good.net/p"), (8, "http://mirror.net/p"), (9, "http://BAD.net/x?utm_source=z")]
     pages = spark.createDataFrame(pages, "page_id long, url string").selectExpr("*", "cast(null as string) as html")
-    extra = spark.createDataFrame([("http://copy.example/y", "bad.net/x"), ("http://mirror.net/p", "good.net/p"), ("http://mirror.net/p", "evil.net/")], "a string, b string")
+    extra = spark.createDataFrame([("http://copy.example/y", "http://bad.net/x"), ("http://mirror.net/p", "http://good.net/p"), ("http://mirror.net/p", "http://evil.net/")], "a string, b string")
     rules = [Rule("bad.net", "/x", allow=False), Rule("good.net", "/", allow=True), Rule("evil.net", "/", allow=False)]
     judged = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge(pages, url_rules.page_links(pages).unionByName(extra), rules).collect()}
     assert judged == {1: ("bad.net/x", "block"), 2: ("bad.net/x", "block"), 9: ("bad.net/x", "block"), 3: (None, "block"), 4: (None, "allow"),
@@ -138,7 +138,7 @@ def test_rules_reach_pages_through_targets_that_are_no_pages(spark):
     pages = [(1, "http://a.example/", '<link rel="canonical" href="https://www.bad.net/x/">'), (2, "http://b.example/", '<meta http-equiv="refresh" content="0; url=http://bad.net/x/">'),
              (3, "http://c.example/", '<link rel="canonical" href="http://bad.net/good/">'), (4, "http://d.example/", '<link rel="canonical" href="http://other.net/">')]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string")
-    extra = spark.createDataFrame([("http://d.example/", "bad.net/z")], "a string, b string")
+    extra = spark.createDataFrame([("http://d.example/", "http://bad.net/z")], "a string, b string")
     rules = [Rule("bad.net", "/", allow=False), Rule("bad.net", "/good/", allow=True)]
     judged = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge(pages, url_rules.page_links(pages).unionByName(extra), rules).collect()}
     assert judged == {1: (None, "block"), 2: (None, "block"), 3: (None, "allow"), 4: (None, "block")}
@@ -156,13 +156,51 @@ def test_rules_reach_pages_through_targets_that_are_no_pages(spark):
 ])
 def test_declared_targets(spark, html, target):
     pages = spark.createDataFrame([("http://b.org/d/p", html)], "url string, html string")
-    assert {r.b for r in url_rules.page_links(pages).where("a = 'http://b.org/d/p'").collect()} == {"b.org/d/p", target} - {None}
-
-
-def test_only_whole_tracking_parameters_are_dropped(spark):
-    urls = ["http://a.org/h?href=one", "http://a.org/h?pref=1&x=2", "http://a.org/h?ref=1&x=2&utm_source=z"]
-    found = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_rules.canonical(F.col("url"))).collect()
-    assert dict(map(tuple, found)) == dict(zip(urls, ["a.org/h?href=one", "a.org/h?pref=1 x=2", "a.org/h?x=2"]))
+    assert {r.b for r in url_rules.page_links(pages).where("a = 'http://b.org/d/p'").collect()} == {target} - {None}
+
+
+def test_plain_addresses_keep_all_that_can_change_a_page(spark):
+    urls = {"HTTP://A.org:80#top": "http://a.org/", "https://a.org:443/X?b=2&a=1#y": "https://a.org/X?b=2&a=1", "http://a.org:443?q=://z": "http://a.org:443/?q=://z",
+            **{u: u for u in ("http://m.a.org/", "http://www.a.org/index.html", "http://a.org/index", "http://a.org/x/", "http://a.org/?ref=1")}}
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_rules.plain_address(F.col("url"))).collect()
+    assert dict(map(tuple, found)) == urls
+
+
+def test_verdicts_against_a_search_of_the_link_graph(spark):
+    """Random links between pages and addresses that are no pages, with repeated rows and a clashing column."""
+    rnd = random.Random(6)
+    urls = [f"http://{h}.example/{p}" for h in ("a", "b", "c", "www.d") for p in ("", "x", "x/y", "z?q=1") for _ in range(4)]
+    pages = [(i, u, f'<link rel="canonical" href="{rnd.choice(urls)}{rnd.choice(["", "#f"])}">' * (rnd.random() < 0.3), "mine") for i, u in enumerate(urls[::2])]
+    pages += [pages[3], (90, None, '<link rel="canonical" href="http://a.example/x">', None), (91, "", None, "mine"), (None, "http://b.example/z", "", "mine")]
+    rules = [Rule("a.example", "/x", allow=False), Rule("d.example", "/x/", allow=True), Rule("d.example", "/z", allow=False)]
+
+    def fits(url):
+        host, _, path = (url or "").partition("://")[2].partition("/")
+        found = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and ("/" + path.split("?")[0]).startswith(r.path)]
+        return max(found, key=lambda r: len(r.name), default=None) if host else None
+
+    links = {}
+    for _, url, html, _ in pages:
+        if url and html:
+            target = html.split('"')[3].split("#")[0]
+            links.setdefault(url, set()).add(target)
+            links.setdefault(target, set()).add(url)
+    expected = []
+    for i, url, *_ in pages:
+        group, more = {url}, [url]
+        while more:
+            new = links.get(more.pop(), set()) - group
+            group |= new
+            more += new
+        own, others = fits(url), [r for r in map(fits, group) if r]
+        allow = own.allow if own else any(r.allow for r in others) or not others
+        expected.append((i, own and own.name, "allow" if allow else "block"))
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string, verdict string")
+    found = url_rules.judge(frame, url_rules.page_links(frame), rules)
+    assert sorted(map(tuple, found.select("page_id", "rule", "verdict").collect()), key=str) == sorted(expected, key=str)
+    assert {(r[1], r[2]) for r in expected} >= {(None, "block"), (None, "allow"), ("a.example/x", "block")}
+    none = frame.where("false")
+    assert url_rules.judge(none, url_rules.page_links(none), rules).count() == 0
 
 
 def test_chat_windows_round_trip(spark):
