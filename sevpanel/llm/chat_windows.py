@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 START, END = "<|turn|>", "<|end|>\n"
 #: Strings that chat templates use as marks; none may appear in a formatted text.
 CONTROLS = ["<|", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>"]
+#: Turns after which a new window starts in any case.
+STRETCH = 256
 
 
 def escape(text: Column) -> Column:
@@ -39,37 +41,72 @@ def text_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|[^\s\p{L}\p{N}]"))
 
 
+def _role_line(role: Column) -> Column:
+    """A role on one line: line breaks are written as ``<``, a backslash and ``n``, which no escaped text has."""
+    return F.replace(escape(role), F.lit("\n"), F.lit("<\\n"))
+
+
+def _first_turn(sizes: Column, place: Column, room: Column) -> Column:
+    """The place of the first turn in the window of the last one of ``sizes``, filling windows one after the other."""
+    start = F.struct(F.lit(0).alias("first"), F.lit(0).cast("long").alias("filled"), F.lit(0).alias("at"))
+
+    def add(window: Column, size: Column) -> Column:
+        fits = (window["filled"] == 0) | (window["filled"] + size <= room)
+        return F.struct(
+            F.when(fits, window["first"]).otherwise(window["at"]).alias("first"),
+            (F.when(fits, window["filled"]).otherwise(0) + size).cast("long").alias("filled"), (window["at"] + 1).alias("at"))
+
+    return place - F.size(sizes) + 1 + F.aggregate(sizes, start, add)["first"]
+
+
 def format_windows(turns: DataFrame, budget: int = 1024, history: int = 128) -> DataFrame:
     """Windows of conversations: ``conv_id``, ``window``, ``formatted``, ``n_repeated``, ``loss``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``loss`` holds the
-    ``start`` and ``length`` (code points) of the texts to learn; the first
-    ``n_repeated`` turns of a window stand in an earlier one too. A window has
-    at most ``budget`` tokens unless one of its turns has over half of what the
-    system turn and ``history`` leave of it; no turn is ever cut or dropped.
-
-    Turns go by ``turn``, nulls first, ties by role and text; line breaks in a
-    role become spaces. Null roles and texts count as empty, and null
-    ``conv_id`` is a conversation like any other.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
+    ignored. ``window`` is the place of the window's first new turn in its
+    conversation. ``loss`` holds the ``start`` and ``length`` (code points) of
+    the texts to learn; the first ``n_repeated`` turns stand in an earlier
+    window too. Each window takes new turns until the next one would pass
+    ``budget`` less ``history`` and the system turn. Only a single turn longer
+    than that makes a window longer; no turn is ever cut or dropped. A new
+    window also starts after every ``STRETCH`` turns, so that what a turn needs
+    to know of those before it stays small in endless conversations.
+
+    Turns go by ``turn``, nulls first, ties by role and text. Null roles and
+    texts count as empty, null ``conv_id`` is a conversation like any other,
+    and an empty table has no windows.
     """
-    rows = turns.select("conv_id", "turn", F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    rows = rows.withColumns({"place": F.row_number().over(order), "size": text_tokens(F.col("text")) + 4})
-    system = (F.col("place") == 1) & (F.col("role") == "system")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumns({"system": system, "system_size": F.first(F.when(system, F.col("size")).otherwise(0)).over(so_far), "sum": F.sum("size").over(so_far)})
-    room = F.greatest(F.floor((F.lit(budget - history) - F.col("system_size")) / 2), F.lit(1))
-    rows = rows.withColumns({"room": room, "before": F.greatest(F.col("sum") - F.col("size") - F.col("system_size"), F.lit(0))})
-    rows = rows.withColumn("window", F.floor(F.col("before") / F.col("room")))
-    later = Window.partitionBy("conv_id").orderBy(F.desc("window")).rangeBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("conv_id")
-    rows = rows.withColumns({"next": F.min(F.struct("window", "before")).over(later), "windows": F.collect_set("window").over(whole)})
-    near = F.col("next.before") - F.col("before") <= F.least(F.lit(history), F.col("room"))
-    again = F.when(F.col("system"), F.array_except("windows", F.array("window"))).when(near, F.array("next.window")).otherwise(F.array().cast("array<bigint>"))
-    rows = rows.withColumn("in", F.explode(F.concat(F.array("window"), again)))
-    turn = F.struct("place", (F.col("in") != F.col("window")).alias("repeated"), "role", "text")
-    windows = rows.groupBy("conv_id", F.col("in").alias("window")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    heads = F.transform("turns", lambda t: F.concat(F.lit(START), escape(t["role"]), F.lit("\n")))
+    rows = rows.withColumns({"place": F.row_number().over(order), "size": (text_tokens(F.col("text")) + F.lit(4)).cast("long")})
+    system = (F.col("place") == 1) & (F.col("role") == "system")
+    rows = rows.withColumns({"system": system, "new": F.when(system, 0).otherwise(F.col("size")).cast("long")})
+    rows = rows.withColumns({
+        "sizes": F.collect_list("new").over(order.rowsBetween(1 - STRETCH, Window.currentRow)), "sum": F.sum("new").over(so_far),
+        "system_size": F.first(F.col("size") - F.col("new")).over(so_far)})
+    own = (F.col("place") - 1) % STRETCH + 1
+    room = F.lit(budget - history) - F.col("system_size")
+    rows = rows.withColumn("window", _first_turn(F.slice("sizes", -own, own), F.col("place"), room)).drop("sizes")
+    rows = rows.withColumn("before", F.col("sum") - F.col("new"))
+    later = Window.partitionBy("conv_id").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.when(F.col("place") == F.col("window"), F.struct("window", "before"))
+    rows = rows.withColumn("next", F.last(starts, ignorenulls=True).over(later))
+    # The system turn goes to the first turn of each later window, not to all turns.
+    first = F.first(F.when(F.col("system"), F.struct("role", "text"))).over(so_far)
+    rows = rows.withColumn("head", F.when((F.col("place") == F.col("window")) & (F.col("place") > 1), first))
+
+    def entry(window: Column, place: Column, repeated: bool, role: Column, text: Column) -> Column:
+        return F.struct(window.alias("in"), F.struct(place.alias("place"), F.lit(repeated).alias("repeated"), role.alias("role"), text.alias("text")).alias("turn"))
+
+    near = ~F.col("system") & (F.col("next.before") - F.col("before") <= history)
+    entries = F.array(
+        entry(F.col("window"), F.col("place"), False, F.col("role"), F.col("text")),
+        F.when(near, entry(F.col("next.window"), F.col("place"), True, F.col("role"), F.col("text"))),
+        F.when(F.col("head").isNotNull(), entry(F.col("window"), F.lit(1), True, F.col("head.role"), F.col("head.text"))))
+    rows = rows.select("conv_id", F.inline(F.array_compact(entries)))
+    windows = rows.groupBy("conv_id", F.col("in").alias("window")).agg(F.array_sort(F.collect_list("turn")).alias("turns"))
+    heads = F.transform("turns", lambda t: F.concat(F.lit(START), _role_line(t["role"]), F.lit("\n")))
     windows = windows.withColumns({"heads": heads, "texts": F.transform("turns", lambda t: escape(t["text"]))})
     windows = windows.withColumn("pieces", F.zip_with("heads", "texts", lambda h, t: F.concat(h, t, F.lit(END))))
 
@@ -91,7 +128,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
     def parsed(piece: Column) -> Column:
         role = F.substring_index(piece, "\n", 1)
         text = F.substring(piece, F.length(role) + 2, F.length(piece) - F.length(role) - 1 - len(END))
-        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
+        return F.struct(unescape(F.replace(role, F.lit("<\\n"), F.lit("\n"))).alias("role"), unescape(text).alias("text"))
 
     learned = F.transform("loss", lambda s: unescape(F.substring(F.col("formatted"), s["start"] + 1, s["length"])))
     read = windows.select("conv_id", "window", F.length("formatted").alias("chars"), F.transform(fresh, parsed).alias("turns"), learned.alias("learned"))

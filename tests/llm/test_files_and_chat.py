@@ -215,5 +215,39 @@ def test_chat_windows_round_trip(spark):
         rows.sort(key=lambda r: (r.turn is not None, r.turn or 0, r.role or "", r.text or ""))
         assert [tuple(t) for t in read[conv].turns] == [(r.role or "", r.text or "") for r in rows]
         assert "".join(read[conv].learned) == "".join(r.text or "" for r in rows if r.role == "assistant")
+    assert chat_windows.read_windows(chat_windows.format_windows(turns.where("false"))).count() == 0
     own = [r for r in windows.collect() if r.conv_id == 1]
     assert len(own) > 5 and all(r.formatted.startswith("<|turn|>system\nbe kind<|end|>") for r in own)
+
+
+def test_roles_with_line_breaks_come_back(spark):
+    """Roles made up of line breaks, backslashes and marks of templates."""
+    roles = ["user\nx", "a\\nb", "<\n", "<\\n", "<\\\n|>", "\n", "<|turn|>\n<|end|>", ""]
+    turns = spark.createDataFrame([(1, i, r, f"{i}\n") for i, r in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    read = chat_windows.read_windows(chat_windows.format_windows(turns, budget=20, history=5)).first()
+    assert [tuple(t) for t in read.turns] == [(r, f"{i}\n") for i, r in enumerate(roles)]
+
+
+@pytest.mark.parametrize("system", [True, False])
+def test_windows_are_filled_one_after_the_other(spark, monkeypatch, system):
+    monkeypatch.setattr(chat_windows, "STRETCH", 40)
+    rnd = random.Random(9)
+    sizes = [10] * system + [rnd.choice([5, 9, 20, 35, 130]) for _ in range(150)]  # tokens of each turn with its marks
+    rows = [(1, i, "system" if system and i == 0 else "user", " ".join(["w"] * (n - 4)), "mine") for i, n in enumerate(sizes)]
+    found = chat_windows.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, window string"), budget=150, history=30).collect()
+    room, windows = 120 - 10 * system, []
+    for i, n in enumerate(sizes):
+        n *= not (system and i == 0)
+        if i % 40 == 0 or filled and filled + n > room:
+            windows.append([])
+            filled = 0
+        windows[-1].append(i)
+        filled += n
+    expected = []
+    for k, own in enumerate(windows):
+        again = [i for i in windows[k - 1] if sum(sizes[i : own[0]]) <= 30 and not (system and i == 0)] if k else []
+        expected.append((own[0] + 1, [0] * (system and k > 0) + again, own))
+    for r, (window, again, own) in zip(sorted(found, key=lambda r: r.window), expected, strict=True):
+        shown = [len(piece.split("\n", 1)[1].removesuffix("<|end|>\n").split()) + 4 for piece in r.formatted.split("<|turn|>")[1:]]
+        assert (r.window, r.n_repeated, shown) == (window, len(again), [sizes[i] for i in again + own])
+        assert sum(shown) <= 150 or len(own) == 1
