@@ -37,8 +37,8 @@ def unescape(text: Column) -> Column:
 
 
 def text_tokens(text: Column) -> Column:
-    """An estimate of a text's tokens: runs of up to four letters or digits, and other visible characters."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|[^\s\p{L}\p{N}]"))
+    """An estimate of a text's tokens: runs of up to three letters or digits, and other visible characters."""
+    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,3}|[^\s\p{L}\p{N}]"))
 
 
 def _role_line(role: Column) -> Column:
@@ -59,11 +59,12 @@ def _first_turn(sizes: Column, place: Column, room: Column) -> Column:
     return place - F.size(sizes) + 1 + F.aggregate(sizes, start, add)["first"]
 
 
-def format_windows(turns: DataFrame, budget: int = 1024, history: int = 128) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = 1024, history: int = 128, tokens: str | None = None) -> DataFrame:
     """Windows of conversations: ``conv_id``, ``window``, ``formatted``, ``n_repeated``, ``loss``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
-    ignored. ``window`` is the place of the window's first new turn in its
+    ignored, but for one named by ``tokens`` that holds each text's exact number
+    of tokens; null or without it, the number is estimated. ``window`` is the place of the window's first new turn in its
     conversation. ``loss`` holds the ``start`` and ``length`` (code points) of
     the texts to learn; the first ``n_repeated`` turns stand in an earlier
     window too. Each window takes new turns until the next one would pass
@@ -76,10 +77,11 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 128) ->
     texts count as empty, null ``conv_id`` is a conversation like any other,
     and an empty table has no windows.
     """
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+                        F.col(tokens).alias("tokens") if tokens else F.lit(None).cast("long").alias("tokens"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumns({"place": F.row_number().over(order), "size": (text_tokens(F.col("text")) + F.lit(4)).cast("long")})
+    rows = rows.withColumns({"place": F.row_number().over(order), "size": (F.coalesce("tokens", text_tokens(F.col("text"))) + F.lit(4)).cast("long")})
     system = (F.col("place") == 1) & (F.col("role") == "system")
     rows = rows.withColumns({"system": system, "new": F.when(system, 0).otherwise(F.col("size")).cast("long")})
     rows = rows.withColumns({

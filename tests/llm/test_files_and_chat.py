@@ -251,3 +251,9 @@ def test_windows_are_filled_one_after_the_other(spark, monkeypatch, system):
         shown = [len(piece.split("\n", 1)[1].removesuffix("<|end|>\n").split()) + 4 for piece in r.formatted.split("<|turn|>")[1:]]
         assert (r.window, r.n_repeated, shown) == (window, len(again), [sizes[i] for i in again + own])
         assert sum(shown) <= 150 or len(own) == 1
+
+
+def test_exact_token_counts_decide_where_they_are_known(spark):
+    turns = spark.createDataFrame([(1, i, "user", "w", n) for i, n in enumerate([40, 40, None, 1, 50])], "conv_id long, turn long, role string, text string, n long")
+    windows = chat_windows.format_windows(turns, budget=60, history=0, tokens="n").collect()
+    assert sorted(r.window for r in windows) == [1, 2, 5]
