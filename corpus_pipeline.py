@@ -15,17 +15,30 @@ from sevpanel.llm import decontaminate, queries, repeated_passages, simhash, tox
 from sevpanel.session import new_run_dir
 
 
-def _like_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents' own columns, with ``n_chars`` brought up to date if they have it."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select(*columns)
+def _aside(column: str) -> str:
+    return column if column in ("doc_id", "text") else f"own_{column}"
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with columns other than id and text under names that no stage gives to its results."""
+    return docs.select(*(F.col(c).alias(_aside(c)) for c in docs.columns))
+
+
+def _put_back(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    return changed.select(*(F.col(_aside(c)).alias(c) for c in docs.columns))
+
+
+def _like_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents' own columns again, with ``n_chars`` brought up to date if they have it."""
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn(_aside("n_chars"), F.length("text").cast("long"))
+    return _put_back(changed, docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model rates at 0.5 or more."""
     model = toxicity.train(docs, queries.table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    return _put_back(toxicity.score(_set_aside(docs), model).where("score < 0.5"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +48,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 50-word windows that an earlier document has, and drop documents with nothing left."""
-    cut = repeated_passages.remove_repeats(docs, size=50)
-    return _like_documents(cut.where("n_removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'"), docs.columns)
+    cut = repeated_passages.remove_repeats(_set_aside(docs), size=50)
+    return _like_documents(cut.where("n_removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'"), docs)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark phrases from contaminated documents, and drop those with nothing left."""
-    cut = decontaminate.decontaminate(docs, queries.table(spark, sf_dir, "benchmark"), window=13, per_cent=5)
-    return _like_documents(cut.where("NOT contaminated OR n_hit < n_words"), docs.columns)
+    cut = decontaminate.decontaminate(_set_aside(docs), queries.table(spark, sf_dir, "benchmark"), window=13, per_cent=5)
+    return _like_documents(cut.where("NOT contaminated OR n_hit < n_words"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
