@@ -34,8 +34,8 @@ def word_table_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encoded_digests(docs: DataFrame) -> DataFrame:
-    """Per document: token count, digest of its ids, digest of the text decoded from them."""
-    return word_table.encode(docs, tokenizer_file(), decoded=True).select(
+    """Per document of a stored table: token count, digest of its ids, digest of the text decoded from them."""
+    return word_table.encode(docs, tokenizer_file(), decoded=True, stored=True).select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sevpanel.llm.bpe import word_coder
+from sevpanel.llm.components import fixed
 
 #: A task forgets the words it has encoded when it knows this many.
 KNOWN_WORDS = 300_000
@@ -172,17 +173,22 @@ def _joined(id_column: str, owners: int, decoder: str | None):
 
 
 def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text",
-           decoded: bool = False) -> DataFrame:
+           decoded: bool = False, stored: bool = False) -> DataFrame:
     """Token ids of every text: columns ``id_column`` and ``tokens`` (array of int).
 
     With ``decoded``, the same tasks also decode the ids again, as :func:`decode`
     does, into a column ``text``.
 
+    Blocks follow the order of rows, which may change if a lost shuffle is
+    computed again. Rows are therefore written to the checkpoint folder first,
+    unless ``stored`` says that they are read from files as they are.
+
     ``tokenizer`` is a byte-level BPE tokenizer file that every worker can
     read. Ids are those of encoding each whole text, without added special
     tokens.
     """
     rows = docs.select(F.col(id_column), F.col(text_column).cast("string"))
+    rows = rows if stored else fixed(rows)
     owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = rows.schema[0].dataType.simpleString()
     blocks = rows.mapInArrow(
