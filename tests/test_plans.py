@@ -2,6 +2,7 @@
 
 import re
 
+from sevpanel.functions import ranges
 from sevpanel.operators import cleaning, severity
 from sevpanel.plans import queries as q
 from tests.conftest import sf_dir
@@ -27,9 +28,12 @@ def test_cleaning_reads_only_the_columns_it_keeps(spark):
     assert "stat_fmt" not in read and "valid_start" not in read and "valid_end" not in read
 
 
-def test_monthly_index_shuffles_twice(spark):
+def test_monthly_index_shuffles_twice(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "TASK_ROWS", 1000)
     plan = plan_of(severity.monthly_severity_index(cleaned(spark)))
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange rangepartitioning") == 1  # deduplication
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange") == 2
     assert "partial_sum" in plan
 
 
