@@ -3,7 +3,7 @@
 Spark ML's ``KMeans`` (k-means|| initialisation, Spark's default iteration
 limit and tolerance) does the fit. Its last assignment need not be a fixed
 point when it stops on the iteration limit or the tolerance, so Lloyd steps
-follow, written as DataFrame expressions with the centres as literals:
+follow:
 reassign every point to its nearest cluster mean (keeping its cluster on a
 tie) until no point moves, one pass over the points per step. The result satisfies
 the k-means fixed-point condition exactly. Clusters are then renumbered by
@@ -17,9 +17,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import count
 from operator import and_
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ from sevpanel.session import materialize
 from sevpanel.spec import CLUSTER_NAMES
 
 _C = "__cluster"
+_MOVED = "__moved"
 
 
 def _sq_dist(cols: Sequence[str], center: Sequence[float]) -> Column:
@@ -40,21 +42,14 @@ def _sq_dist(cols: Sequence[str], center: Sequence[float]) -> Column:
     return out
 
 
-def nearest(cols: Sequence[str], centers: Sequence[Sequence[float]], current: Column | None = None) -> Column:
-    """Index of the nearest centre by squared Euclidean distance.
-
-    With ``current`` (an index), a point stays where it is unless another
-    centre is strictly nearer.
-    """
+def nearest(cols: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
+    """Index of the nearest centre by squared Euclidean distance."""
     dists = [_sq_dist(cols, c) for c in centers]
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     idx = None
     for i, d in enumerate(dists):
         idx = F.when(d == best, F.lit(i)) if idx is None else idx.when(d == best, F.lit(i))
-    if current is None:
-        return idx
-    own = F.element_at(F.array(*dists), current + 1)
-    return F.when(own <= best, current).otherwise(idx)
+    return idx
 
 
 @dataclass
@@ -67,13 +62,28 @@ class Clustering:
     sizes: list[int] = field(default_factory=list)
 
 
-def _relabel(ids: Sequence[int]) -> Column:
-    """Map the cluster ids present to 0, 1, ... in ascending order."""
-    out = None
-    for pos, old in enumerate(ids):
-        cond = F.col(_C) == old
-        out = F.when(cond, F.lit(pos)) if out is None else out.when(cond, F.lit(pos))
-    return out
+def _placed(points: DataFrame, cols: Sequence[str], centers: Sequence[Sequence[float]],
+            steps: Sequence[tuple[Sequence[int], Sequence[Sequence[float]]]]) -> DataFrame:
+    """Every point with the cluster it reaches from ``centers`` by Lloyd ``steps``, and whether the last one moved it.
+
+    A step is the clusters that still have points, in ascending order, and the
+    centres that the points then choose from.
+    """
+    def distances(x: np.ndarray, to: Sequence[Sequence[float]]) -> np.ndarray:
+        return sum((x[:, i, None] - np.array(to)[None, :, i]) ** 2 for i in range(x.shape[1]))
+
+    @F.pandas_udf(f"{_C} int, {_MOVED} boolean")
+    def place(values: pd.DataFrame) -> pd.DataFrame:
+        x = values.to_numpy(dtype=float)
+        own, moved = distances(x, centers).argmin(axis=1), np.zeros(len(x), dtype=bool)
+        for present, means in steps:
+            own = np.searchsorted(present, own)
+            far = distances(x, means)
+            stays = far[np.arange(len(x)), own] <= far.min(axis=1)
+            own, moved = np.where(stays, own, far.argmin(axis=1)), ~stays
+        return pd.DataFrame({_C: own.astype("int32"), _MOVED: moved})
+
+    return points.withColumn("__at", place(F.struct(*cols))).select(*points.columns, "__at.*")
 
 
 def _group_stats(df: DataFrame, by: str, cols: Sequence[str], extra=()) -> list:
@@ -88,37 +98,31 @@ def lloyd_fixed_point(points: DataFrame, cols: Sequence[str], centers: Sequence[
 
     Each step is one job: points move to their nearest current mean (staying
     on a tie), and one grouped aggregate returns both the new clusters' means
-    and how many points moved. The assignment is a chain of expressions over
-    the fixed input, checkpointed every few steps to keep the plan short.
-    Returns the points with a ``__cluster`` column (0-based, dense) and the
+    and how many points moved. A task finds its points' clusters from the few
+    means of the steps so far, so steps neither store anything nor make the
+    plan longer. Returns the points with a ``__cluster`` column (0-based, dense) and the
     cluster means. Every step lowers the total squared distance and there are
     finitely many assignments, so the loop ends. An emptied cluster is re-seeded with the point farthest
     from its mean while there are more distinct points than clusters.
     """
-    df = points.withColumn(_C, nearest(cols, centers))
-    rows = _group_stats(df, _C, cols)
-    stats = {r[_C]: [r[f"__m{i}"] for i in range(len(cols))] for r in rows}
+    steps: list[tuple[list[int], list[list[float]]]] = []
     distinct_points = None
-    for step in count():
+    while True:
+        placed = _placed(points, cols, centers, steps)
+        rows = _group_stats(placed, _C, cols, [F.count_if(_MOVED).alias("__moves")])
+        if steps and sum(r["__moves"] for r in rows) == 0 and len(steps[-1][1]) == len(steps[-1][0]):
+            return materialize(placed.drop(_MOVED)), steps[-1][1]
+        stats = {r[_C]: [r[f"__m{i}"] for i in range(len(cols))] for r in rows}
         ids = sorted(stats)
         means = [stats[i] for i in ids]
-        df = df.withColumn(_C, _relabel(ids))
         if len(means) < k:
             if distinct_points is None:
                 distinct_points = points.select(*cols).distinct().count()
             if distinct_points > len(means):
-                own = F.element_at(F.array(*[_sq_dist(cols, m) for m in means]), F.col(_C) + 1)
-                far = df.withColumn("__d", own).orderBy(F.col("__d").desc()).limit(1).collect()[0]
+                own = F.element_at(F.array(*[_sq_dist(cols, m) for m in means]), F.array_position(F.lit(ids), F.col(_C)).cast("int"))
+                far = placed.withColumn("__d", own).orderBy(F.col("__d").desc()).limit(1).collect()[0]
                 means = means + [[far[c] for c in cols]]
-        moved = df.withColumn("__next", nearest(cols, means, F.col(_C)))
-        rows = _group_stats(moved, "__next", cols,
-                            [F.count_if(F.col("__next") != F.col(_C)).alias("__moved")])
-        if sum(r["__moved"] for r in rows) == 0 and len(means) == len(ids):
-            return df, means
-        df = moved.withColumn(_C, F.col("__next")).drop("__next")
-        if step % 8 == 7:
-            df = materialize(df)
-        stats = {r["__next"]: [r[f"__m{i}"] for i in range(len(cols))] for r in rows}
+        steps.append((ids, means))
 
 
 def prepare_points(points: DataFrame, key: str) -> DataFrame:

@@ -241,3 +241,14 @@ def test_state_clusters_are_a_fixed_point(spark):
     _check_fixed_point(rows, [f"z_{f}" for f in feats], 4)
     sev = got.assign(s=x @ np.arange(1, 6)).groupby("cluster")["s"].mean()
     assert list(sev) == sorted(sev)
+
+
+def test_many_lloyd_steps_leave_a_short_plan(spark):
+    values = [float(i) ** 1.5 for i in range(300)]
+    points = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, z double")
+    fitted, means = clustering.lloyd_fixed_point(points, ["z"], [[0.0], [1.0], [2.0]], 3)
+    groups = [[r.z for r in fitted.where(f"__cluster = {i}").collect()] for i in range(3)]
+    assert [m[0] for m in means] == pytest.approx([sum(g) / len(g) for g in groups])
+    assert all(abs(v - means[i][0]) <= min(abs(v - m[0]) for m in means) + 1e-9 for i, g in enumerate(groups) for v in g)
+    assert sum(map(len, groups)) == 300
+    assert "CASE" not in fitted._jdf.queryExecution().optimizedPlan().toString()
