@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sevpanel.functions.dates import parse_date_key, valid_date_key
 from sevpanel.functions.levels import levels_in
 from sevpanel.functions.ordering import with_position
+from sevpanel.functions.ranges import exact_columns, in_ranges
 from sevpanel.session import materialize
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
@@ -297,9 +298,8 @@ def raw_panel_audit(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     """One report row per check on the raw panel: sizes, keys, NULLs, bad values.
 
     The raw rows are read once and grouped by the cleaned row plus the stored
-    week key, counting copies and the NULLs of the dropped columns on the way;
-    repeats collapse inside each partition before the one large shuffle, so a
-    huge group of copies costs one row per partition. The grouped table is
+    week key, counting copies and the NULLs of the dropped columns on the way,
+    in tasks of a bounded number of rows. The grouped table is
     fixed in the checkpoint folder (this runs a job when the report is built)
     and every check is an aggregate over it; only the (area, week key) pairs
     need a second, pre-aggregated shuffle.
@@ -309,8 +309,9 @@ def raw_panel_audit(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     capped = F.when(pop > spec.cap, F.lit(float(spec.cap))).otherwise(pop).cast("double")
     cols = [spec.entity, spec.state, spec.date_key, spec.level, spec.share, "area_total", "__pop", "pop_total"]
     dropped = [c for c in raw.columns if c not in cols and c != spec.pop_share]
-    groups = raw.select(*[F.col(c) for c in cols if c != "__pop"], capped.alias("__pop"),
-                        F.col(spec.pop_share).alias("__raw_pop"), *dropped).groupBy(*cols).agg(
+    rows = raw.select(*[F.col(c) for c in cols if c != "__pop"], capped.alias("__pop"),
+                      F.col(spec.pop_share).alias("__raw_pop"), *dropped)
+    groups = in_ranges(rows, [spec.date_key, spec.entity, spec.level, spec.state]).groupBy(*cols).agg(
         F.count(F.lit(1)).alias("__n"),
         F.count_if(F.col("__raw_pop").isNull()).alias("__null_pop"),
         F.count_if(F.col("__raw_pop") > spec.cap).alias("__over"),

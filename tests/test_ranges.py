@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sevpanel.functions import ranges
-from sevpanel.operators import cleaning
+from sevpanel.operators import cleaning, profiling
+from sevpanel.plans import queries as q
+from tests.conftest import sf_dir
 
 
 def test_dedupe_compares_a_bounded_number_of_rows_in_each_task(spark, monkeypatch):
@@ -19,3 +21,21 @@ def test_dedupe_compares_a_bounded_number_of_rows_in_each_task(spark, monkeypatc
 @pytest.mark.parametrize("rows, tasks", [(0, 1), (250_001, 2), (600_000_000, 200), (4_000_000_000, 1000)])
 def test_number_of_tasks(rows, tasks):
     assert ranges.partitions_for(rows) == tasks
+
+
+def is_dealt(df) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Exchange rangepartitioning" in plan and "Exchange hashpartitioning(map_date" not in plan
+
+
+@pytest.fixture
+def panel(monkeypatch):
+    monkeypatch.setattr(ranges, "TASK_ROWS", 1000)
+    return sf_dir("sf0.001")
+
+
+def test_audit_groups_are_dealt(spark, panel, monkeypatch):
+    stored = []
+    monkeypatch.setattr(profiling, "materialize", lambda df: stored.append(df) or df)
+    profiling.raw_panel_audit(q.raw(spark, panel))
+    assert is_dealt(stored[0])
