@@ -154,8 +154,9 @@ def incomplete_level_sets(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> D
 
 def conflicting_keys(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """(entity, date, level) keys that keep several clean rows."""
+    keys = [spec.date, spec.entity, spec.level]
     return (
-        clean.groupBy(spec.entity, spec.date, spec.level)
+        in_ranges(clean.select(*keys, spec.share), keys).groupBy(spec.entity, spec.date, spec.level)
         .agg(F.count(F.lit(1)).alias("n_rows"),
              F.count_distinct(spec.share).alias("n_area_pct_values"))
         .filter(F.col("n_rows") > 1)

@@ -39,3 +39,7 @@ def test_audit_groups_are_dealt(spark, panel, monkeypatch):
     monkeypatch.setattr(profiling, "materialize", lambda df: stored.append(df) or df)
     profiling.raw_panel_audit(q.raw(spark, panel))
     assert is_dealt(stored[0])
+
+
+def test_conflicting_keys_are_dealt(spark, panel):
+    assert is_dealt(q.conflicting_keys(spark, panel))
