@@ -68,7 +68,7 @@ def describe_measures(parsed: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
 
 def duplicate_report(prepared: DataFrame) -> DataFrame:
     """Rows before and after keeping each fully identical row once."""
-    grouped = prepared.groupBy(*prepared.columns).agg(F.count(F.lit(1)).alias("__n"))
+    grouped = in_ranges(prepared, exact_columns(prepared)).groupBy(*prepared.columns).agg(F.count(F.lit(1)).alias("__n"))
     return grouped.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),

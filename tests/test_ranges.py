@@ -43,3 +43,7 @@ def test_audit_groups_are_dealt(spark, panel, monkeypatch):
 
 def test_conflicting_keys_are_dealt(spark, panel):
     assert is_dealt(q.conflicting_keys(spark, panel))
+
+
+def test_duplicate_report_is_dealt(spark, panel):
+    assert is_dealt(q.duplicate_report(spark, panel))
