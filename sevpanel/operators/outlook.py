@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevpanel.functions.levels import level_weight
+from sevpanel.functions.ranges import in_ranges
 from sevpanel.session import materialize
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
@@ -23,6 +24,7 @@ def weekly_index(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Severity index of every area and date, ``index_now``; repeated rows of a level count as their mean."""
     level = F.col(spec.level)
     rows = clean.where(F.col(spec.date).isNotNull() & F.col(spec.share).isNotNull() & level.isin(list(spec.levels)))
+    rows = in_ranges(rows.select(spec.entity, spec.date, spec.level, spec.share), [spec.entity])
     shares = rows.groupBy(spec.entity, spec.date, level).agg((F.avg(spec.share) * level_weight(level, spec)).alias("part"))
     return shares.groupBy(spec.entity, spec.date).agg((F.sum("part") / 100).alias("index_now"))
 

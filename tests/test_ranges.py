@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sevpanel.functions import ranges
 from sevpanel.operators import cleaning, profiling
+from sevpanel.operators.outlook import weekly_index
 from sevpanel.plans import queries as q
 from tests.conftest import sf_dir
 
@@ -47,3 +48,7 @@ def test_conflicting_keys_are_dealt(spark, panel):
 
 def test_duplicate_report_is_dealt(spark, panel):
     assert is_dealt(q.duplicate_report(spark, panel))
+
+
+def test_weekly_index_is_dealt(spark, panel):
+    assert is_dealt(weekly_index(q.clean(spark, panel)))
