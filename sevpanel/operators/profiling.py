@@ -223,16 +223,19 @@ def companion_key_reconcile(raw: DataFrame, wide: DataFrame, spec: PanelSpec = D
                             measures: Sequence[str] | None = None) -> DataFrame:
     """(measure, area, week) keys found in only one of the long panel and a companion."""
     names = list(measures or spec.measures)
-    long_keys = (raw.select(spec.entity, spec.date_key).distinct()
-                 .withColumn("measure", F.explode(F.array(*[F.lit(m) for m in names])))
-                 .withColumn("__in_long", F.lit(True)))
-    wide_keys = (wide.filter(F.col("measure").isin(names))
-                 .select("measure", spec.entity, spec.date_key).distinct()
-                 .withColumn("__in_wide", F.lit(True)))
-    joined = long_keys.join(wide_keys, ["measure", spec.entity, spec.date_key], "full_outer")
-    side = (F.when(F.col("__in_wide").isNull(), F.lit("long_only"))
-            .when(F.col("__in_long").isNull(), F.lit("wide_only")))
-    return (joined.withColumn("side", side).filter(F.col("side").isNotNull())
+    keys = [spec.date_key, spec.entity]
+    long_keys = raw.select(*keys, F.lit(None).cast("string").alias("measure"))
+    wide_keys = wide.filter(F.col("measure").isin(names)).select(*keys, "measure")
+    found = in_ranges(long_keys.unionByName(wide_keys), keys).groupBy(*keys).agg(
+        (F.count_if(F.col("measure").isNull()) > 0).alias("__long"),
+        *[(F.count_if(F.col("measure") == m) > 0).alias(f"__wide{i}") for i, m in enumerate(names)])
+    comparable = F.col(spec.date_key).isNotNull() & F.col(spec.entity).isNotNull()  # NULL equals no key
+    sides = []
+    for i, m in enumerate(names):
+        in_long, in_wide = F.col("__long"), F.col(f"__wide{i}")
+        sides += [F.struct(F.lit(m).alias("measure"), F.when(here & ~(there & comparable), F.lit(side)).alias("side"))
+                  for here, there, side in ((in_long, in_wide, "long_only"), (in_wide, in_long, "wide_only"))]
+    return (found.select(*keys, F.inline(F.array(*sides))).filter(F.col("side").isNotNull())
             .select("measure", spec.entity, spec.date_key, "side"))
 
 

@@ -52,3 +52,8 @@ def test_duplicate_report_is_dealt(spark, panel):
 
 def test_weekly_index_is_dealt(spark, panel):
     assert is_dealt(weekly_index(q.clean(spark, panel)))
+
+
+def test_companion_keys_are_dealt_and_never_joined(spark, panel):
+    found = q.companion_key_reconcile(spark, panel)
+    assert is_dealt(found) and "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
