@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sevpanel.operators.cleaning import cap_upper, dedupe_rows
+from sevpanel.functions.ranges import partitions_for
+from sevpanel.operators.cleaning import cap_upper
 from sevpanel.operators.profiling import companions_to_long
 from sevpanel.spec import DEFAULT_SPEC, PanelSpec
 
@@ -39,4 +40,5 @@ def repair_gaps(clean: DataFrame, wide: DataFrame, areas: DataFrame, spec: Panel
     state = F.when(F.col("__stored"), F.col(spec.state)).otherwise(F.col("__state"))
     filled = both.join(register, spec.entity, "left").withColumns(
         {spec.state: state} | {m: F.coalesce(m, f"__{m}") for m in spec.measures})
-    return dedupe_rows(filled.select(*spec.clean_columns))
+    tasks = partitions_for(clean.count())  # counting the joined rows would join them twice
+    return filled.select(*spec.clean_columns).repartition(tasks, *keys).dropDuplicates()

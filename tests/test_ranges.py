@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from sevpanel.functions import ranges
 from sevpanel.operators import cleaning, profiling
+from sevpanel.operators.companions import repair_gaps
 from sevpanel.operators.outlook import weekly_index
 from sevpanel.plans import queries as q
+from sevpanel.sources.tables import PanelTables
 from tests.conftest import sf_dir
 
 
@@ -57,3 +59,9 @@ def test_weekly_index_is_dealt(spark, panel):
 def test_companion_keys_are_dealt_and_never_joined(spark, panel):
     found = q.companion_key_reconcile(spark, panel)
     assert is_dealt(found) and "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repaired_panel_is_dealt_by_its_number_of_rows(spark, panel):
+    tables = PanelTables(panel)
+    repaired = repair_gaps(q.clean(spark, panel), tables.wide(spark), tables.areas(spark))
+    assert repaired.rdd.getNumPartitions() == ranges.partitions_for(q.clean(spark, panel).count())
