@@ -38,6 +38,6 @@ def read_delivery(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def write_delivery(df: DataFrame, path: str) -> str:
-    """Write rows as a delivery that :func:`read_delivery` reads back unchanged."""
-    df.write.mode("overwrite").options(**_FORMAT, emptyValue='""').csv(path)
+    """Write rows as a delivery of compressed files that :func:`read_delivery` reads back unchanged."""
+    df.write.mode("overwrite").options(**_FORMAT, emptyValue='""', compression="gzip").csv(path)
     return path

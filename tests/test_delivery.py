@@ -24,3 +24,8 @@ def test_columns_go_by_their_names(spark, scratch_dir):
             out.write(text)
     rows = sorted(map(tuple, read_delivery(spark, f"{scratch_dir}/d", SCHEMA).collect()), key=str)
     assert rows == sorted([("D1", 1, 0.5), ("None", 2, None), (None, 3, None)], key=str)
+
+
+def test_deliveries_are_compressed(spark, scratch_dir):
+    path = write_delivery(spark.createDataFrame([("D1", 1, 0.5)] * 5000, SCHEMA).coalesce(1), f"{scratch_dir}/csv")
+    assert sum(os.path.getsize(f"{path}/{name}") for name in os.listdir(path)) < 5000
