@@ -65,13 +65,17 @@ def dedupe_rows(df: DataFrame, first: Sequence[str] = ()) -> DataFrame:
     return (df if df.isStreaming or not keys else in_ranges(df, keys)).dropDuplicates()
 
 
-def clean_panel(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, strict: bool = False) -> DataFrame:
-    """Drop unused columns, parse dates, cap the population share, dedupe."""
+def clean_rows(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, strict: bool = False) -> DataFrame:
+    """Drop unused columns, parse dates, cap the population share; repeated rows stay."""
     out = drop_columns(raw, spec=spec)
     out = parse_dates(out, spec, strict)
     out = cap_upper(out, spec.pop_share, spec.cap)
-    out = out.select(*spec.clean_columns)
-    return dedupe_rows(out, [spec.date, spec.entity])
+    return out.select(*spec.clean_columns)
+
+
+def clean_panel(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, strict: bool = False) -> DataFrame:
+    """The cleaned rows of the raw panel, each once."""
+    return dedupe_rows(clean_rows(raw, spec, strict), [spec.date, spec.entity])
 
 
 def drop_baseline(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevpanel.functions.dates import year_month_label
@@ -49,12 +49,13 @@ def weekly_status(clean: DataFrame, areas: DataFrame, spec: PanelSpec = DEFAULT_
     return states.withColumns(earlier).select(spec.state, spec.date, F.inline(F.array(*cells)))
 
 
-def _weighted(spec: PanelSpec):
+def weighted_share(spec: PanelSpec = DEFAULT_SPEC) -> Column:
+    """What a row adds to its area's index, times 100."""
     return F.col(spec.share) * level_weight(F.col(spec.level), spec)
 
 
 def _index_by(clean: DataFrame, keys: Sequence, spec: PanelSpec, normalize: bool) -> DataFrame:
-    total = F.sum(_weighted(spec)) / F.lit(100.0)
+    total = F.sum(weighted_share(spec)) / F.lit(100.0)
     aggs = [total.alias("severity_index")]
     if normalize:
         aggs.append(F.count_distinct(F.col(spec.date)).alias("n_dates"))
@@ -172,7 +173,7 @@ def state_monthly_severity_index(clean: DataFrame, spec: PanelSpec = DEFAULT_SPE
 
 def _state_means(dated: DataFrame, period: list[str], spec: PanelSpec) -> DataFrame:
     """Per state and period, the mean of its areas' non-NULL indexes and their number."""
-    areas = dated.groupBy(spec.state, spec.entity, *period).agg((F.sum(_weighted(spec)) / F.lit(100.0)).alias("__index"))
+    areas = dated.groupBy(spec.state, spec.entity, *period).agg((F.sum(weighted_share(spec)) / F.lit(100.0)).alias("__index"))
     return areas.groupBy(spec.state, *period).agg(
         F.avg("__index").alias("severity_index"), F.count("__index").alias("n_areas"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sevpanel.operators import cleaning, outlook, spatial, statistics, trends
 from sevpanel.operators.consensus import consensus_clusters
 from sevpanel.plans import jobs, queries
+from sevpanel.spec import DEFAULT_SPEC
 from sevpanel.streaming.index_changes import current_index, stream_index_changes
 from tests.conftest import assert_same_rows, rows_of, sf_dir
 
@@ -133,3 +134,19 @@ def test_index_stream_writes_changed_months_only(spark, scratch_dir):
     touched = queries.monthly_severity_index(spark, sf_dir("odd")).where("area_id % 7 = 0 OR year >= 2020").count()
     assert len(changed) == 2 and changed[1]["count"] <= touched + 1  # and the rows without a date
     assert current_index(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_index_stream_keeps_one_state_entry_a_month(spark, scratch_dir):
+    """Rows that differ only in which measure is missing both count, repeats do not."""
+    schema = spark.read.parquet(f"{sf_dir('odd')}/drought_long.parquet").select("area_id", "state_abb", "map_date", "drought_lvl", "area_pct",
+                                                                                "area_total", "pop_pct", "pop_total").schema
+    rows = [(1, "TX", day, "D1", 10.0, total, pop, None) for day in (20200107, 20200114) for total, pop in ((5.0, None), (None, 5.0))]
+    args = (f"{scratch_dir}/raw", f"{scratch_dir}/changes", f"{scratch_dir}/progress")
+    for part in (rows + rows[:1], rows[2:] + [(2, "TX", 20200107, "D1", None, 1.0, 1.0, 1.0)]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(args[0])
+        index = stream_index_changes(spark, *args)
+    once = 10.0 * DEFAULT_SPEC.weight_of["D1"] / 100
+    found = {r.area_id: r.severity_index for r in index.collect()}
+    assert found == {1: pytest.approx(4 * once), 2: None}
+    operators = [r[0] for r in spark.read.format("state-metadata").load(args[2]).select("operatorId").distinct().collect()]
+    assert sum(spark.read.format("statestore").option("operatorId", i).load(args[2]).count() for i in operators) == 2
