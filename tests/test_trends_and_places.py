@@ -138,8 +138,8 @@ def test_index_stream_writes_changed_months_only(spark, scratch_dir):
 
 def test_index_stream_keeps_one_state_entry_a_month(spark, scratch_dir):
     """Rows that differ only in which measure is missing both count, repeats do not."""
-    schema = spark.read.parquet(f"{sf_dir('odd')}/drought_long.parquet").select("area_id", "state_abb", "map_date", "drought_lvl", "area_pct",
-                                                                                "area_total", "pop_pct", "pop_total").schema
+    schema = ("area_id long, state_abb string, map_date int, drought_lvl string, "
+              "area_pct double, area_total double, pop_pct double, pop_total double")
     rows = [(1, "TX", day, "D1", 10.0, total, pop, None) for day in (20200107, 20200114) for total, pop in ((5.0, None), (None, 5.0))]
     args = (f"{scratch_dir}/raw", f"{scratch_dir}/changes", f"{scratch_dir}/progress")
     for part in (rows + rows[:1], rows[2:] + [(2, "TX", 20200107, "D1", None, 1.0, 1.0, 1.0)]):
