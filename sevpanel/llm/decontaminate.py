@@ -165,7 +165,7 @@ def _cutter(phrases: Broadcast, per_cent: int):
             out.append((left, n, hit, sorted({i for _, _, ids in parts for i in ids})))
         return pd.DataFrame(out, columns=["text", "n_words", "n_hit", "items"])
 
-    return cut
+    return cut.asNondeterministic()  # or a filter on the result would search every text a second time
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 13, per_cent: int = 5, text_column: str = "text",

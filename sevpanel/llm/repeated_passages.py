@@ -143,6 +143,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_column: str = "doc_id", t
         done = [(None, 0) if h is None or t is None else _cut(t, h, size) for t, h in zip(texts, hashes)]
         return pd.DataFrame(done, columns=["text", "n_removed"])
 
+    cut = cut.asNondeterministic()  # or a filter on the result would cut every text a second time
     joined = _with_hashes(docs, id_column, repeated_windows(docs, size, id_column, text_column))
     joined = joined.withColumn("_cut", cut(F.when(F.col("_hashes").isNotNull(), F.col(text_column)), "_hashes"))
     return joined.withColumns({text_column: F.coalesce("_cut.text", text_column), "n_removed": F.coalesce("_cut.n_removed", F.lit(0))}).drop("_hashes", "_cut")

@@ -143,6 +143,14 @@ def test_benchmark_phrases(spark, docs, none, monkeypatch, block_chars):
     assert not decontaminate.decontaminate(docs, items.where("false")).where("contaminated").count()
 
 
+def test_filters_on_the_result_do_not_repeat_the_cut(spark, docs):
+    items = spark.createDataFrame([("a", "lorem ipsum")], "item_id string, text string")
+    repeats = repeated_passages.remove_repeats(docs, size=7).where("n_removed = 0 OR text <> ''")
+    phrases = decontaminate.decontaminate(docs, items, window=2).where("NOT contaminated OR n_hit < n_words")
+    for found in (repeats, phrases):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 @needs_tokenizer
 def test_bpe_ids_and_round_trip(docs, none):
     coder = word_coder(TOKENIZER)
