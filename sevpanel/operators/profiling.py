@@ -359,17 +359,12 @@ def raw_panel_audit(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
         F.max(good_key).alias("last_date"),
         F.count_distinct(good_key).alias("dates"),
     )
-    report = None
-    for part in (row_checks.drop("__clean_valid"), key_checks):
-        part_rows = part.select(*[F.col(c).cast("long").alias(c) for c in part.columns]).unpivot(
-            [], part.columns, "check", "value")
-        report = part_rows if report is None else report.unionByName(part_rows)
-    dup = row_checks.select("rows", "__clean_valid").unionByName(
-        clean_bad.select(F.lit(0).cast("long").alias("rows"), F.col("__clean_bad").alias("__clean_valid")))
-    dup = dup.agg((F.sum("rows") - F.sum("__clean_valid")).cast("long").alias("value")).select(
-        F.lit("duplicates_removed").alias("check"), "value")
-    columns = row_checks.select(F.lit("columns").alias("check"), F.lit(len(raw.columns)).cast("long").alias("value"))
-    return report.unionByName(dup).unionByName(columns)
+    # Each side is one row, so the grouped table is read once for each of the three.
+    one = row_checks.crossJoin(key_checks).crossJoin(clean_bad).withColumns({
+        "columns": F.lit(len(raw.columns)),
+        "duplicates_removed": F.coalesce("rows", F.lit(0)) - F.col("__clean_valid") - F.col("__clean_bad")})
+    checks = [c for c in one.columns if not c.startswith("__")]
+    return one.select(*[F.col(c).cast("long").alias(c) for c in checks]).unpivot([], checks, "check", "value")
 
 
 def null_counts_from_audit(audit: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

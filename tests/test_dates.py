@@ -43,3 +43,13 @@ def test_year_month_label(spark):
     df = spark.createDataFrame([(2011, 3), (2011, 12), (None, 5)], "y int, m int")
     got = [r[0] for r in df.select(year_month_label(F.col("y"), F.col("m"))).collect()]
     assert got == ["2011-03", "2011-12", None]
+
+
+def test_keys_in_another_format(spark):
+    keys = spark.createDataFrame([(20113112,), (20111231,)], "k int")
+    assert [r[0] for r in keys.select(parse_date_key(F.col("k"), "yyyyddMM")).collect()] == [datetime.date(2011, 12, 31), None]
+
+
+def test_keys_are_not_read_as_text(spark):
+    plan = spark.range(1).select(parse_date_key(F.col("id").cast("int")), valid_date_key(F.col("id").cast("int")))
+    assert "string" not in plan._jdf.queryExecution().optimizedPlan().toString()

@@ -3,7 +3,7 @@
 import re
 
 from sevpanel.functions import ranges
-from sevpanel.operators import cleaning, severity
+from sevpanel.operators import cleaning, profiling, severity
 from sevpanel.plans import queries as q
 from tests.conftest import sf_dir
 
@@ -37,6 +37,11 @@ def test_monthly_index_shuffles_twice(spark, monkeypatch):
     assert "partial_sum" in plan
 
 
+def test_audit_reads_its_grouped_rows_three_times(spark):
+    plan = plan_of(profiling.raw_panel_audit(q.raw(spark, sf_dir("sf0.001"))))
+    assert plan.count("Scan ExistingRDD") == 3  # for the row counts, the keys and the rows without a valid week
+
+
 def test_queries_read_the_stored_clean_panel(spark):
     df = q.monthly_severity_index(spark, sf_dir("sf0.001"))
     assert all("/sevpanel/clean_panel/" in f for f in df.inputFiles())
